@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from adtally.functions import expressions as X
 from adtally.operators import ledger as L
 from adtally.operators import reconcile, rollup
-from adtally.plans import build
+from adtally.plans import build, reports
 from adtally.plans.build import LedgerInputs, Options
 from adtally.plans.progress import BackfillProgress
-from adtally.session import new_work_dir, use_utc
+from adtally.session import checkpoint_root, new_work_dir, use_utc
 from adtally.sources.scan import Sources
-from adtally.sources.schemas import LEDGER_COLUMNS, SSP_EXTERNAL, SYNDICATION
-from adtally.sources.store import LedgerTable, hour_slot
+from adtally.sources.schemas import LEDGER, LEDGER_COLUMNS, SSP_EXTERNAL, SYNDICATION
+from adtally.sources.store import LedgerTable, PartitionedTable, hour_slot
+from pyspark.sql import types as T
 
 # The run the jobs default to, and the span of the event data.
 RUN_DATE = dt.date(2026, 5, 16)
@@ -32,6 +33,10 @@ SPAN_START = dt.date(2026, 5, 4)
 SPAN_END = dt.date(2026, 5, 17)
 
 
+# The ledger at daily grain (hour dropped), as ledger_daily_rollup stores it.
+DAILY_LEDGER = T.StructType([f for f in LEDGER.fields if f.name != "rounded_hour"])
+
+
 def inputs_of(spark: SparkSession, tables_dir: str) -> LedgerInputs:
     use_utc(spark)
     return LedgerInputs.from_sources(Sources(spark, tables_dir))
@@ -211,3 +216,141 @@ def rolling_restatement_backfill(spark: SparkSession, tables_dir: str, start=SPA
             ),
         )
     return ledger.read()
+
+
+# --- reports over the backfilled ledger ----------------------------------------------------
+
+
+def _ledger_report(fn):
+    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return fn(backfill_ledger(spark, tables_dir))
+
+    job.__name__ = fn.__name__
+    job.__doc__ = f"{fn.__doc__ or fn.__name__} Over the whole-span backfilled ledger."
+    return job
+
+
+daily_revenue_by_property = _ledger_report(reports.daily_revenue_by_property)
+network_revenue_share = _ledger_report(reports.network_revenue_share)
+advertiser_daily_revenue = _ledger_report(reports.advertiser_daily_revenue)
+top_line_items_daily = _ledger_report(reports.top_line_items_daily)
+domain_daily_revenue = _ledger_report(reports.domain_daily_revenue)
+country_revenue_daily = _ledger_report(reports.country_revenue_daily)
+revenue_rollup_grouping_sets = _ledger_report(reports.revenue_rollup_grouping_sets)
+ledger_quality_checks = _ledger_report(reports.ledger_quality_checks)
+grain_merge_conflicts = _ledger_report(reports.grain_merge_conflicts)
+ledger_row_count = _ledger_report(reports.row_counts)
+
+
+def hourly_revenue_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gap-free hourly revenue per property over the span, with running totals."""
+    inputs = inputs_of(spark, tables_dir)
+    ledger = build.backfill_frame(inputs, SPAN_START, SPAN_END)
+    return reports.hourly_revenue_series(ledger, inputs.events, SPAN_START, SPAN_END)
+
+
+def ledger_control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger totals per date and stream against the totals of their sources."""
+    inputs = inputs_of(spark, tables_dir)
+    ledger = build.backfill_frame(inputs, SPAN_START, SPAN_END)
+    return reports.ledger_control_totals(ledger, inputs.events, inputs.ssp, inputs.syndication, SPAN_START, SPAN_END)
+
+
+def ledger_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compact the backfilled ledger to daily grain and store it partitioned by date."""
+    daily = reports.ledger_daily_rollup(backfill_ledger(spark, tables_dir))
+    table = PartitionedTable(spark, new_work_dir(spark, "ledger-daily"), DAILY_LEDGER, ["date"], "daily")
+    table.overwrite_partitions(daily)
+    return table.read()
+
+
+def restatement_diff(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
+    """Ledger figures a restatement of run_date changed, added or removed."""
+    inputs = inputs_of(spark, tables_dir)
+    checkpoint_root(spark)
+    # Materialise the starting ledger once: both sides of the diff read it.
+    before = build.restatement_before_frame(inputs, run_date).checkpoint(eager=True)
+    after = build.restate_transition(before, inputs, run_date)
+    return reports.restatement_diff(before, after)
+
+
+def _span_hourly_and_corrections(spark, tables_dir):
+    inputs = inputs_of(spark, tables_dir)
+    hourly = build.range_rows(inputs, SPAN_START, SPAN_END)
+    return inputs, hourly
+
+
+def unreconciled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly rows of the backfilled ledger left at their estimate, with the reason."""
+    inputs, hourly = _span_hourly_and_corrections(spark, tables_dir)
+    graded = build.scoped_events(inputs, SPAN_START, SPAN_END, mapping=True).filter(X.gam_events("network"))
+    gam = reconcile.gam_revenue_by_grain(graded, reconcile.actual_prices(inputs.actuals, SPAN_START, SPAN_END))
+    partner = build.partner_corrections(inputs, hourly, SPAN_START, SPAN_END)
+    return reports.unreconciled_rows(hourly, gam, partner)
+
+
+def partner_allocation_conservation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each summed partner report the backfill allocates to ledger rows."""
+    inputs, hourly = _span_hourly_and_corrections(spark, tables_dir)
+    payers = reconcile.payer_groups(build.scoped_events(inputs, SPAN_START, SPAN_END, mapping=False))
+    summed = reconcile.summed_reports(inputs.partner_reports, SPAN_START, SPAN_END)
+    allocations = reconcile.partner_allocations(hourly, payers, summed)
+    return reports.partner_allocation_conservation(hourly, allocations, summed)
+
+
+def partner_report_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summed partner report keys that no payer group (any date) can receive."""
+    inputs = inputs_of(spark, tables_dir)
+    payers = reconcile.payer_groups(rollup.with_grain(inputs.events, None))
+    return reports.partner_report_unmatched(reconcile.summed_reports(inputs.partner_reports), payers)
+
+
+def payer_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partner-paid event groups (all dates) paid by more than one partner."""
+    inputs = inputs_of(spark, tables_dir)
+    return reports.payer_conflicts(rollup.with_grain(inputs.events, None))
+
+
+def _sources_report(fn, *names):
+    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
+        src = Sources(spark, tables_dir)
+        use_utc(spark)
+        return fn(*[src.table(n) for n in names])
+
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+transfer_duplicate_keys = _sources_report(reports.transfer_duplicate_keys, "gam_data_transfer", "ad_events")
+estimate_vs_actual_by_line_item = _sources_report(reports.estimate_vs_actual_by_line_item, "ad_events", "gam_data_transfer")
+gam_match_coverage = _sources_report(reports.gam_match_coverage, "ad_events", "gam_data_transfer")
+mapping_key_check = _sources_report(reports.mapping_key_check, "line_items_mapping")
+advertiser_name_variants = _sources_report(reports.advertiser_name_variants, "line_items_mapping")
+syndication_total_mismatch = _sources_report(reports.syndication_total_mismatch, "syndication_revenue")
+ssp_own_inventory_check = _sources_report(reports.ssp_own_inventory_check, "ssp_report", "ad_events")
+event_duplicates = _sources_report(reports.event_duplicates, "ad_events")
+late_event_profile = _sources_report(reports.late_event_profile, "ad_events")
+ads_per_pageview = _sources_report(reports.ads_per_pageview, "ad_events")
+unmapped_line_items = _sources_report(reports.unmapped_line_items, "ad_events", "line_items_mapping")
+session_summary = _sources_report(reports.session_summary, "ad_events")
+approx_distinct_sessions = _sources_report(reports.approx_distinct_sessions, "ad_events")
+approx_cpm_quantiles = _sources_report(reports.approx_cpm_quantiles, "ad_events")
+sampled_revenue_estimate = _sources_report(reports.sampled_revenue_estimate, "ad_events")
+heavy_hitter_line_items = _sources_report(reports.heavy_hitter_line_items, "ad_events")
+
+
+def source_arrival_status(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
+    """Whether each source has data for run_date and its LOOKBACK."""
+    use_utc(spark)
+    src = Sources(spark, tables_dir)
+    return reports.source_arrival_status(
+        {
+            "ad_events": (src.events, X.event_date("timestamp")),
+            "gam_data_transfer": (src.actuals, X.event_date("timestamp")),
+            "ssp_report": (src.ssp, F.col("report_date")),
+            "demand_partner_reports": (src.partner_reports, F.col("report_date")),
+            "syndication_revenue": (src.syndication, F.col("transaction_date")),
+        },
+        run_date,
+    )

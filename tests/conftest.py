@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
+import time
+
+# Collected Spark timestamps are naive local times; pin the process to UTC so they read as UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
 
 import pytest
 from pyspark.sql import SparkSession
@@ -54,6 +60,8 @@ def duck_over(tables_dir: str):
 
 
 def _norm(v):
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         return round(v, 6) if math.isfinite(v) else v
     if isinstance(v, list):
@@ -78,5 +86,7 @@ def assert_same_rows(actual_rows, expected_rows, rel: float = 1e-9, abs_tol: flo
             if isinstance(x, float) or isinstance(y, float):
                 assert x is not None and y is not None, (a, e)
                 assert math.isclose(x, y, rel_tol=rel, abs_tol=abs_tol), (a, e)
+            elif isinstance(x, list) or isinstance(y, list):
+                assert list(x) == list(y), (a, e)
             else:
                 assert _norm(x) == _norm(y), (a, e)
