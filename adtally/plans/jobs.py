@@ -21,9 +21,11 @@ from adtally.plans import build, reports
 from adtally.plans.build import LedgerInputs, Options
 from adtally.plans.progress import BackfillProgress
 from adtally.session import checkpoint_root, new_work_dir, use_utc
+from adtally.sources import ingest, validate
 from adtally.sources.scan import Sources
 from adtally.sources.schemas import LEDGER, LEDGER_COLUMNS, SSP_EXTERNAL, SYNDICATION
-from adtally.sources.store import LedgerTable, PartitionedTable, hour_slot
+from adtally.sources.schemas import SOURCES as SOURCE_SCHEMAS
+from adtally.sources.store import LedgerTable, PartitionedTable, SnapshotTable, hour_slot
 from pyspark.sql import types as T
 
 # The run the jobs default to, and the span of the event data.
@@ -354,3 +356,98 @@ def source_arrival_status(spark: SparkSession, tables_dir: str, run_date=RUN_DAT
         },
         run_date,
     )
+
+
+# --- loading and storage -------------------------------------------------------------------
+
+
+def _ingest_job(name: str):
+    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
+        use_utc(spark)
+        tables = ingest.ingest_file(spark, tables_dir, name, new_work_dir(spark, f"ingest-{name}"))
+        return tables.table.read()
+
+    job.__name__ = f"{name}_ingest"
+    job.__doc__ = f"Load {name} under its declared schema into a date-partitioned table; quarantine rule breakers."
+    return job
+
+
+events_ingest = _ingest_job("ad_events")
+gam_transfer_ingest = _ingest_job("gam_data_transfer")
+ssp_report_ingest = _ingest_job("ssp_report")
+partner_report_ingest = _ingest_job("demand_partner_reports")
+syndication_ingest = _ingest_job("syndication_revenue")
+
+
+def line_item_mapping_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the stored advertiser mapping as a whole, refusing repeated ids or NULLs first."""
+    mapping = Sources(spark, tables_dir).mapping
+    stored = SnapshotTable(spark, new_work_dir(spark, "mapping"), SOURCE_SCHEMAS["line_items_mapping"])
+    validate.require_unique_mapping(mapping)
+    stored.replace(mapping)
+    return stored.read()
+
+
+def source_table_reload(spark: SparkSession, tables_dir: str, name: str = "ssp_report") -> DataFrame:
+    """Truncate and reload the stored copy of one source from its current input, atomically for readers."""
+    src = Sources(spark, tables_dir).table(name)
+    stored = SnapshotTable(spark, new_work_dir(spark, f"copy-{name}"), SOURCE_SCHEMAS[name])
+    stored.replace(src.limit(0))  # an earlier, different copy: replaced below
+    stored.replace(src)
+    return stored.read()
+
+
+def ledger_write_modes(spark: SparkSession, tables_dir: str, mode: str = "append", run_date=RUN_DATE) -> DataFrame:
+    """Write syndication rows over a ledger holding SSP rows, by append, replace or fail."""
+    inputs = inputs_of(spark, tables_dir)
+    start, end = X.lookback(run_date)
+    ledger = fresh_ledger(spark)
+    ledger.write(build.ssp_rows(inputs, start, end), "append")
+    try:
+        ledger.write(build.syndication_rows(inputs, start, end), mode)
+    except FileExistsError:
+        if mode != "fail":
+            raise
+    return ledger.read()
+
+
+# Ad-hoc report run when no statement is given: revenue and volume per date and kind.
+DEFAULT_LEDGER_QUERY = """
+SELECT date, event, sum(revenue) AS revenue, sum(event_count) AS event_count, count(*) AS ledger_rows
+FROM ledger
+WHERE date BETWEEN :start AND :end
+GROUP BY date, event
+"""
+
+
+def parameterized_ledger_query(
+    spark: SparkSession, tables_dir: str, sql: str = DEFAULT_LEDGER_QUERY, params: dict | None = None
+) -> DataFrame:
+    """Run caller SQL with named ``:markers`` over the ledger and the source tables (as views)."""
+    inputs = inputs_of(spark, tables_dir)
+    views = {
+        "ledger": build.backfill_frame(inputs, SPAN_START, SPAN_END),
+        "ad_events": inputs.events,
+        "line_items_mapping": inputs.mapping,
+        "gam_data_transfer": inputs.actuals,
+        "ssp_report": inputs.ssp,
+        "demand_partner_reports": inputs.partner_reports,
+        "syndication_revenue": inputs.syndication,
+    }
+    return run_query(spark, views, sql, params if params is not None else {"start": SPAN_START, "end": SPAN_END})
+
+
+def run_query(spark: SparkSession, views: dict[str, DataFrame], sql: str, params: dict) -> DataFrame:
+    """Register ``views`` as temporary views and run ``sql`` with named parameters bound."""
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql, args=params)
+
+
+def event_retention_purge(spark: SparkSession, tables_dir: str, as_of=dt.date(2026, 5, 17), retention_days: int = 60) -> DataFrame:
+    """Store events by date, then drop the date partitions older than the retention window."""
+    use_utc(spark)
+    tables = ingest.ingest_file(spark, tables_dir, "ad_events", new_work_dir(spark, "events"))
+    cutoff = X.as_date(as_of) - dt.timedelta(days=retention_days - 1)
+    ingest.purge_before(tables.table, cutoff)
+    return tables.table.read().drop("event_date")

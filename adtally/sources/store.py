@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 from collections.abc import Iterable
 from contextlib import contextmanager
 
@@ -86,16 +87,18 @@ class PartitionedTable:
         data_fields = [f for f in schema.fields if f.name not in self.partition_by]
         part_fields = [schema[c] for c in self.partition_by]
         self.column_order = [f.name for f in data_fields] + self.partition_by
+        partitioned = f"PARTITIONED BY ({', '.join(self.partition_by)}) " if self.partition_by else ""
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} "
             f"({_ddl(T.StructType(data_fields + part_fields))}) USING parquet "
-            f"PARTITIONED BY ({', '.join(self.partition_by)}) LOCATION '{self.path}'"
+            f"{partitioned}LOCATION '{self.path}'"
         )
-        try:
-            spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
-        except Exception as err:  # a new table has no folder yet, so nothing to recover
-            if "does not exist" not in str(err):
-                raise
+        if self.partition_by:
+            try:
+                spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
+            except Exception as err:  # a new table has no folder yet, so nothing to recover
+                if "does not exist" not in str(err):
+                    raise
 
     # reading ---------------------------------------------------------------------------------
 
@@ -135,6 +138,12 @@ class PartitionedTable:
             self._empty_partition(values)
         self.spark.catalog.refreshTable(self.name)
 
+    def empty_partitions(self, values: Iterable[tuple]) -> None:
+        """Remove the rows of the given partitions (Spark's static overwrite with no rows)."""
+        for v in sorted(set(tuple(x) for x in values)):
+            self._empty_partition(v)
+        self.spark.catalog.refreshTable(self.name)
+
     def existing_partitions(self) -> set[tuple]:
         """Partition values that currently hold rows (reads partition columns only)."""
         rows = self.read().select(*self.partition_by).distinct().collect()
@@ -227,3 +236,49 @@ class LedgerTable:
 
     def row_count(self) -> int:
         return self.read().count()
+
+
+# --- whole-table snapshots -----------------------------------------------------------------
+
+SNAPSHOT_LOG = T.StructType(
+    [
+        T.StructField("snapshot", T.StringType(), False),
+        T.StructField("rows", T.LongType(), False),
+        T.StructField("committed_at", T.TimestampType(), False),
+    ]
+)
+
+
+class SnapshotTable:
+    """A table replaced as a whole, atomically from the reader's point of view.
+
+    Each replacement is written to its own folder ``<path>/snapshot=<id>``;
+    only after that write has committed is the id appended to the log at
+    ``<path>/_log``.  Readers take the latest logged snapshot, so a failed
+    load leaves the previous copy readable and never exposes a half-written
+    one.  Older snapshots stay in place for audit until retention removes them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.log = PartitionedTable(spark, f"{self.path}/_log", SNAPSHOT_LOG, [], "snaplog")
+
+    def current(self) -> str | None:
+        row = self.log.read().agg(F.max("snapshot").alias("s")).first()
+        return row["s"] if row else None
+
+    def read(self) -> DataFrame:
+        snap = self.current()
+        if snap is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/snapshot={snap}")
+
+    def replace(self, rows: DataFrame) -> None:
+        now = dt.datetime.now(dt.timezone.utc)
+        snap = now.strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+        staged = rows.select(*[f.name for f in self.schema.fields])
+        staged.write.mode("errorifexists").parquet(f"{self.path}/snapshot={snap}")
+        written = self.spark.read.schema(self.schema).parquet(f"{self.path}/snapshot={snap}").count()
+        self.log.append(self.spark.createDataFrame([(snap, written, now)], SNAPSHOT_LOG))
