@@ -22,6 +22,8 @@ from adtally.plans.build import LedgerInputs, Options
 from adtally.plans.progress import BackfillProgress
 from adtally.session import checkpoint_root, new_work_dir, use_utc
 from adtally.sources import ingest, validate
+from adtally.streaming import gam_match
+from adtally.streaming import rollup as stream_rollup
 from adtally.sources.scan import Sources
 from adtally.sources.schemas import LEDGER, LEDGER_COLUMNS, SSP_EXTERNAL, SYNDICATION
 from adtally.sources.schemas import SOURCES as SOURCE_SCHEMAS
@@ -451,3 +453,53 @@ def event_retention_purge(spark: SparkSession, tables_dir: str, as_of=dt.date(20
     cutoff = X.as_date(as_of) - dt.timedelta(days=retention_days - 1)
     ingest.purge_before(tables.table, cutoff)
     return tables.table.read().drop("event_date")
+
+
+# --- streaming -----------------------------------------------------------------------------
+
+LATE_EVENTS = T.StructType(
+    [
+        T.StructField("hour_start", T.TimestampType()),
+        T.StructField("dropped_events", T.LongType()),
+        T.StructField("dropped_revenue", T.DoubleType()),
+        T.StructField("max_delay_seconds", T.LongType()),
+    ]
+)
+
+
+def _await(queries) -> None:
+    for q in queries:
+        q.awaitTermination()
+
+
+def streaming_hourly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream ad events into hourly ledger rows (late arrivals to a side output); returns the ledger."""
+    inputs = inputs_of(spark, tables_dir)
+    work = new_work_dir(spark, "stream-rollup")
+    ledger = LedgerTable(spark, f"{work}/ledger")
+    events = stream_rollup.event_stream(spark, tables_dir, "ad_events.parquet")
+    _await(stream_rollup.start_hourly_rollup(events, inputs.mapping, ledger, f"{work}/dropped", f"{work}/checkpoints"))
+    return ledger.read()
+
+
+def streaming_late_event_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream ad events and count, per event hour, those too late for the streaming rollup."""
+    use_utc(spark)
+    work = new_work_dir(spark, "stream-late")
+    table = PartitionedTable(spark, f"{work}/late_events", LATE_EVENTS, [], "late")
+    events = stream_rollup.event_stream(spark, tables_dir, "ad_events.parquet")
+    _await([stream_rollup.start_late_event_monitor(events, table, f"{work}/checkpoint")])
+    return table.read()
+
+
+def streaming_gam_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Join the GAM event and price-transfer streams within one hour; one priced row per event."""
+    use_utc(spark)
+    work = new_work_dir(spark, "stream-gam")
+    events = stream_rollup.event_stream(spark, tables_dir, "ad_events.parquet")
+    transfers = gam_match.transfer_stream(spark, tables_dir, "gam_data_transfer.parquet")
+    pairs_path, events_path = f"{work}/pairs", f"{work}/events"
+    _await(gam_match.start_gam_match(events, transfers, pairs_path, events_path, f"{work}/checkpoints"))
+    stored_events = spark.read.schema(SOURCE_SCHEMAS["ad_events"]).parquet(events_path)
+    stored_pairs = spark.read.schema(gam_match.PAIR_SCHEMA).parquet(pairs_path)
+    return gam_match.priced_events(stored_events, stored_pairs)
