@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from adtally.functions import expressions as X
 from adtally.operators import ledger as L
 from adtally.operators import reconcile, rollup
-from adtally.plans import build, reports
+from adtally.plans import build, models, reports
 from adtally.plans.build import LedgerInputs, Options
 from adtally.plans.progress import BackfillProgress
 from adtally.session import checkpoint_root, new_work_dir, use_utc
@@ -503,3 +503,27 @@ def streaming_gam_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored_events = spark.read.schema(SOURCE_SCHEMAS["ad_events"]).parquet(events_path)
     stored_pairs = spark.read.schema(gam_match.PAIR_SCHEMA).parquet(pairs_path)
     return gam_match.priced_events(stored_events, stored_pairs)
+
+
+# --- learned estimates ---------------------------------------------------------------------
+
+HOLDOUT_START = dt.date(2026, 5, 16)
+
+
+def actual_cpm_model(spark: SparkSession, tables_dir: str, holdout_start=HOLDOUT_START) -> DataFrame:
+    """Predicted actual CPM for every GAM event, trained on priced events before the hold-out dates."""
+    use_utc(spark)
+    src = Sources(spark, tables_dir)
+    return models.actual_cpm_model(src.events, src.actuals, X.as_date(holdout_start))
+
+
+def partner_revenue_nowcast(spark: SparkSession, tables_dir: str, train_before=HOLDOUT_START) -> DataFrame:
+    """Partner-reported revenue predicted from event estimates, with the report where it has arrived."""
+    use_utc(spark)
+    src = Sources(spark, tables_dir)
+    return models.partner_revenue_nowcast(src.events, src.partner_reports, X.as_date(train_before))
+
+
+def revenue_anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Property-hours of the backfilled ledger whose revenue departs sharply from the usual level."""
+    return models.revenue_anomaly_flags(hourly_revenue_series(spark, tables_dir))
