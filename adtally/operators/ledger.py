@@ -29,12 +29,15 @@ def revenue_stream_union(*streams: DataFrame) -> DataFrame:
     return out
 
 
+def hour_slot_key(date: Column, hour: Column) -> Column:
+    """``YYYY-MM-DD/H`` text naming an hourly slot (NULL for daily rows)."""
+    return F.concat(date.cast("string"), F.lit("/"), hour.cast("string"))
+
+
 def in_hour_slots(slots: Iterable[tuple[dt.date, int]]) -> Column:
-    """Rows of the given (date, hour) slots; NULL-hour rows never match."""
-    cond = F.lit(False)
-    for d, h in slots:
-        cond = cond | ((F.col("date") == F.lit(d)) & (F.col("rounded_hour") == F.lit(int(h))))
-    return cond
+    """Rows of the given (date, hour) slots, as one flat ``IN`` list; NULL-hour rows never match."""
+    keys = sorted({f"{d.isoformat()}/{int(h)}" for d, h in slots})
+    return hour_slot_key(F.col("date"), F.col("rounded_hour")).isin(keys)
 
 
 def in_daily_kind(event: str, dates: Iterable[dt.date]) -> Column:

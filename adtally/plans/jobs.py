@@ -51,10 +51,7 @@ def fresh_ledger(spark: SparkSession, label: str = "ledger") -> LedgerTable:
 
 
 def _slots_of(ledger: LedgerTable, slots: list[tuple[dt.date, int]]) -> DataFrame:
-    cond = F.lit(False)
-    for d, h in slots:
-        cond = cond | ((F.col("date") == F.lit(d)) & (F.col("rounded_hour") == F.lit(h)))
-    return ledger.read().filter(cond)
+    return ledger.read().filter(L.in_hour_slots(slots))
 
 
 # --- hourly rollup -------------------------------------------------------------------------

@@ -23,6 +23,7 @@ import datetime as dt
 import hashlib
 import uuid
 from collections.abc import Iterable
+from urllib.parse import unquote
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -113,8 +114,17 @@ class PartitionedTable:
     # writing ---------------------------------------------------------------------------------
 
     def _stage(self, rows: DataFrame) -> DataFrame:
+        """Materialise ``rows`` in the checkpoint folder, clustered by partition.
+
+        Hash-clustering on the partition columns puts each partition's rows
+        in one task, so the insert writes one file per partition instead of
+        one per task and partition.
+        """
         checkpoint_root(self.spark)
-        return rows.select(*self.column_order).checkpoint(eager=True)
+        ordered = rows.select(*self.column_order)
+        if self.partition_by:
+            ordered = ordered.repartition(*self.partition_by)
+        return ordered.checkpoint(eager=True)
 
     def overwrite_partitions(self, rows: DataFrame, scope: Iterable[tuple] | None = None) -> None:
         """Replace every partition that ``rows`` touches; empty the rest of ``scope``.
@@ -145,15 +155,37 @@ class PartitionedTable:
         self.spark.catalog.refreshTable(self.name)
 
     def existing_partitions(self) -> set[tuple]:
-        """Partition values that currently hold rows (reads partition columns only)."""
-        rows = self.read().select(*self.partition_by).distinct().collect()
-        return {tuple(r[c] for c in self.partition_by) for r in rows}
+        """Partition values registered in the catalog (metadata only, no scan)."""
+        if not self.partition_by:
+            return set()
+        out = set()
+        for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect():
+            parts = dict(kv.split("=", 1) for kv in row[0].split("/"))
+            out.add(tuple(self._parse(c, unquote(parts[c])) for c in self.partition_by))
+        return out
+
+    def _parse(self, column: str, text: str):
+        if text == "__HIVE_DEFAULT_PARTITION__":
+            return None
+        kind = self.schema[column].dataType
+        if isinstance(kind, T.DateType):
+            return dt.date.fromisoformat(text)
+        if isinstance(kind, (T.IntegerType, T.LongType)):
+            return int(text)
+        return text
 
     def _empty_partition(self, values: tuple) -> None:
+        """Clear a partition with Spark's static overwrite, then drop it from the catalog.
+
+        The table is external, so dropping the partition only forgets its
+        (now empty) folder; the catalog keeps listing exactly the partitions
+        that hold data.
+        """
         spec = ", ".join(f"{c} = {_sql_literal(v)}" for c, v in zip(self.partition_by, values))
         data_cols = [c for c in self.column_order if c not in self.partition_by]
         nothing = ", ".join(f"CAST(NULL AS {self.schema[c].dataType.simpleString()}) AS `{c}`" for c in data_cols)
         self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} PARTITION ({spec}) SELECT {nothing} WHERE false")
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({spec})")
 
     def replace_all(self, rows: DataFrame) -> None:
         """Replace the whole table with ``rows`` (an empty input leaves an empty table)."""

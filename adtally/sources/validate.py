@@ -44,8 +44,24 @@ def repeated_keys(df: DataFrame, key: str) -> DataFrame:
 
 
 def require_unique_mapping(mapping: DataFrame) -> None:
-    """The advertiser lookup must not repeat ids or hold NULLs, or it multiplies events."""
-    require_not_null(mapping, ["line_item_id", "advertiser"], "line_items_mapping")
+    """The advertiser lookup must not repeat ids or hold NULLs, or it multiplies events.
+
+    One aggregate pass answers both questions; repeated ids are listed only
+    when there are some.
+    """
+    stats = mapping.agg(
+        F.count_if(F.col("line_item_id").isNull()).alias("null_ids"),
+        F.count_if(F.col("advertiser").isNull()).alias("null_advertisers"),
+        F.count("line_item_id").alias("ids"),
+        F.countDistinct("line_item_id").alias("distinct_ids"),
+    ).first()
+    if stats["null_ids"] or stats["null_advertisers"]:
+        raise ValidationError(
+            f"line_items_mapping: NULL in required columns "
+            f"(line_item_id: {stats['null_ids']}, advertiser: {stats['null_advertisers']})"
+        )
+    if stats["ids"] == stats["distinct_ids"]:
+        return
     dupes = repeated_keys(mapping, "line_item_id").limit(5).collect()
     if dupes:
         raise ValidationError(

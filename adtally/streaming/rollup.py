@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adtally.functions import expressions as X
 from adtally.operators import rollup
+from adtally.operators.ledger import in_hour_slots
 from adtally.sources.schemas import AD_EVENTS, GRAIN, LEDGER_COLUMNS
 from adtally.sources.store import LedgerTable, PartitionedTable
 
@@ -58,11 +59,7 @@ def upsert_groups(ledger: LedgerTable, changed: DataFrame) -> None:
         if not slots:
             return
         dates = sorted({d for d, _ in slots})
-        current = ledger.read_dates(dates[0], dates[-1], hourly_only=True)
-        in_slots = F.lit(False)
-        for d, h in slots:
-            in_slots = in_slots | ((F.col("date") == F.lit(d)) & (F.col("rounded_hour") == F.lit(h)))
-        current = current.filter(in_slots)
+        current = ledger.read_dates(dates[0], dates[-1], hourly_only=True).filter(in_hour_slots(slots))
         cond = [current[c].eqNullSafe(changed[c]) for c in GRAIN]
         kept = current.join(changed, cond, "left_anti")
         ledger.replace_hours(kept.unionByName(changed), slots)
