@@ -162,21 +162,19 @@ def summed_reports(reports: DataFrame, start=None, end=None) -> DataFrame:
     ).agg(F.sum("revenue_usd").alias("report_revenue"), F.count(F.lit(1)).alias("report_rows"))
 
 
-def partner_allocations(
-    ledger: DataFrame, payers: DataFrame, reports_summed: DataFrame, conserve: bool = False
-) -> DataFrame:
-    """Each (ledger row, payer group) pair that meets a report, with its allocated revenue.
+def _pair_columns(conserve: bool) -> list[str]:
+    folded = [c for c in FOLDED_GRAIN if c not in ("advertiser", "media_type")]
+    return folded + ["media_type"] if conserve else folded
+
+
+def ledger_payer_pairs(ledger: DataFrame, payers: DataFrame, conserve: bool = False) -> DataFrame:
+    """Ledger rows paired with the payer groups they match.
 
-    Pairs join on grain without advertiser and media type (with media type
-    when ``conserve``).  The denominator ``total`` sums ``event_count`` over
-    pairs of the same date, organization, country (lower-cased when
-    ``conserve``) and payer; a pair's revenue is ``report × event_count / total``.
-    Columns: the 13 grain columns, event_count, payer, the report key and
-    ``revenue``.
+    The match is on grain without advertiser and media type (with media
+    type when ``conserve``): the first four columns exactly, the rest with
+    NULL read as ''.  A row may meet several payer groups; each pair counts.
     """
-    folded = [c for c in FOLDED_GRAIN if c not in ("advertiser", "media_type")]
-    if conserve:
-        folded = folded + ["media_type"]
+    folded = _pair_columns(conserve)
     candidates = ledger.filter(
         (F.col("event") == "served") & ~X.blank_if_null("network").isin(list(X.PARTNER_EXCLUDED_NETWORKS))
     )
@@ -187,10 +185,17 @@ def partner_allocations(
         F.col("payer"),
     )
     cond = [left[c] == right[f"_p_{c}"] for c in EXACT_GRAIN] + [left[f"_l_{c}"] == right[f"_p_{c}"] for c in folded]
-    pairs = left.join(right, cond, "inner").select(*GRAIN, "event_count", "payer")
+    return left.join(right, cond, "inner").select(*GRAIN, "event_count", "payer")
+
 
+def pairs_with_reports(pairs: DataFrame, reports_summed: DataFrame) -> DataFrame:
+    """Pairs that meet a summed report on date, property, lower-cased country and payer.
+
+    The summed reports are one row per key and small (partners x owned
+    properties x geos x days); they are broadcast after a size check.
+    """
     reports = bounded_broadcast(reports_summed)
-    matched = pairs.join(
+    return pairs.join(
         reports,
         (pairs["date"] == reports["report_date"])
         & (pairs["organization_id"] == reports["property_code"])
@@ -198,13 +203,39 @@ def partner_allocations(
         & (pairs["payer"] == reports["partner_name"]),
         "inner",
     )
-    # Every pair of one denominator group meets the same report, so the
-    # denominator can be summed over matched pairs only.
+
+
+TOTAL_KEYS = ["date", "organization_id", "_country_key", "payer"]
+
+
+def allocation_totals(matched: DataFrame, conserve: bool = False) -> DataFrame:
+    """The allocation denominator: ``event_count`` summed per date, property, country and payer.
+
+    Country compares exactly (lower-cased when ``conserve``).  Every pair of
+    one denominator group meets the same report, so summing over the
+    report-matched pairs gives the same totals as summing over all pairs.
+    """
+    country_key = X.case_fold("country") if conserve else F.col("country")
+    return matched.withColumn("_country_key", country_key).groupBy(*TOTAL_KEYS).agg(
+        F.sum("event_count").alias("total")
+    )
+
+
+def partner_allocations(
+    ledger: DataFrame, payers: DataFrame, reports_summed: DataFrame, conserve: bool = False
+) -> DataFrame:
+    """Each (ledger row, payer group) pair that meets a report, with its allocated revenue.
+
+    A pair's revenue is ``report x event_count / total``.  Columns: the 13
+    grain columns, event_count, payer, the report key, ``total`` and
+    ``revenue``.  The denominators are an aggregate joined back (not a
+    window), so a dominant property and partner never lands in one task;
+    under adaptive execution the small totals side is broadcast.
+    """
+    matched = pairs_with_reports(ledger_payer_pairs(ledger, payers, conserve), reports_summed)
     country_key = X.case_fold("country") if conserve else F.col("country")
-    matched = matched.withColumn("_country_key", country_key)
-    total_keys = ["date", "organization_id", "_country_key", "payer"]
-    totals = matched.groupBy(*total_keys).agg(F.sum("event_count").alias("total"))
-    allocated = matched.join(totals, total_keys, "inner")
+    keyed = matched.withColumn("_country_key", country_key)
+    allocated = keyed.join(allocation_totals(matched, conserve), TOTAL_KEYS, "inner")
     return allocated.withColumn(
         "revenue", X.pro_rata_share(F.col("report_revenue"), F.col("event_count"), F.col("total"))
     ).drop("_country_key")

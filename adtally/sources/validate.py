@@ -38,6 +38,14 @@ def require_not_null(df: DataFrame, required: Iterable[str], table: str) -> None
         raise ValidationError(f"{table}: NULL in required columns {bad}")
 
 
+def null_counts(df: DataFrame, required: Iterable[str]) -> DataFrame:
+    """One row per required column with the number of rows where it is NULL."""
+    required = list(required)
+    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in required])
+    stack = ", ".join(f"'{c}', `{c}`" for c in required)
+    return counts.select(F.expr(f"stack({len(required)}, {stack}) AS (column, null_rows)"))
+
+
 def repeated_keys(df: DataFrame, key: str) -> DataFrame:
     """Key values occurring in more than one row."""
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
