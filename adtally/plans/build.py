@@ -344,3 +344,26 @@ def run_backfill(
         ledger.replace_slots(rows, _slot_scope(batch))
         if progress is not None:
             progress.mark(batch)
+
+
+def run_hourly_sequence(ledger: LedgerTable, inputs: LedgerInputs, run_date, opts: Options = DEFAULT) -> None:
+    """Replay run_date's hourly runs 0..23 in order; run h sees only events ingested before hour h+1 ends."""
+    d = X.as_date(run_date)
+    validate_inputs(inputs, inputs.events.filter(X.in_timestamp_dates("timestamp", d, d)))
+    for h in range(24):
+        arrived = inputs.arrived_before(X.utc_instant(d, h + 1))
+        run_ledger_build(ledger, arrived, d, h, opts, validated=True)
+
+
+def run_rolling_restatement(ledger: LedgerTable, inputs: LedgerInputs, start, end, opts: Options = DEFAULT) -> None:
+    """Replay the daily schedule: each date's 24 hours rolled up, then its LOOKBACK restated."""
+    start, end = X.as_date(start), X.as_date(end)
+    validate_inputs(inputs, inputs.events.filter(X.in_timestamp_dates("timestamp", start, end)))
+    for d in X.date_span(start, end):
+        w_start, w_end = X.lookback(d)
+
+        def transition(cur, d=d):
+            refreshed = L.replace_hour_window(cur, range_rows(inputs, d, d, opts), [(d, h) for h in range(24)])
+            return restate_transition(refreshed, inputs, d, opts)
+
+        apply_to_dates(ledger, X.date_span(w_start, w_end), transition)

@@ -193,11 +193,7 @@ def hourly_run_sequence(spark: SparkSession, tables_dir: str, run_date=RUN_DATE)
     """Replay run_date's 24 hourly runs, each seeing only events that had arrived."""
     inputs = inputs_of(spark, tables_dir)
     ledger = fresh_ledger(spark)
-    d = X.as_date(run_date)
-    build.validate_inputs(inputs, inputs.events.filter(X.in_timestamp_dates("timestamp", d, d)))
-    for h in range(24):
-        arrived = inputs.arrived_before(X.utc_instant(d, h + 1))
-        build.run_ledger_build(ledger, arrived, d, h, validated=True)
+    build.run_hourly_sequence(ledger, inputs, run_date)
     return ledger.read()
 
 
@@ -205,17 +201,7 @@ def rolling_restatement_backfill(spark: SparkSession, tables_dir: str, start=SPA
     """Replay the daily schedule over the span, each day restating its LOOKBACK."""
     inputs = inputs_of(spark, tables_dir)
     ledger = fresh_ledger(spark)
-    start, end = X.as_date(start), X.as_date(end)
-    build.validate_inputs(inputs, inputs.events.filter(X.in_timestamp_dates("timestamp", start, end)))
-    for d in X.date_span(start, end):
-        w_start, w_end = X.lookback(d)
-        build.apply_to_dates(
-            ledger,
-            X.date_span(w_start, w_end),
-            lambda cur, d=d: build.restate_transition(
-                L.replace_hour_window(cur, build.range_rows(inputs, d, d), [(d, h) for h in range(24)]), inputs, d
-            ),
-        )
+    build.run_rolling_restatement(ledger, inputs, start, end)
     return ledger.read()
 
 

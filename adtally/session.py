@@ -13,6 +13,28 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+# Settings for large runs; shuffle partitions are best sized so each holds
+# about the advisory size (total shuffle bytes / 256 MB), and adaptive
+# execution then coalesces small ones and splits skewed ones.
+SCALE_CONF = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.parquet.filterPushdown": "true",
+}
+
+
+def apply_scale_conf(spark: SparkSession, shuffle_partitions: int | None = None) -> None:
+    """Apply :data:`SCALE_CONF` (and a shuffle partition count, if given) to a session."""
+    for key, value in SCALE_CONF.items():
+        spark.conf.set(key, value)
+    if shuffle_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(int(shuffle_partitions)))
+
+
 def use_utc(spark: SparkSession) -> None:
     """Every date and hour of the ledger is UTC; pin the session time zone."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")

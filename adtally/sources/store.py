@@ -275,7 +275,6 @@ class LedgerTable:
 SNAPSHOT_LOG = T.StructType(
     [
         T.StructField("snapshot", T.StringType(), False),
-        T.StructField("rows", T.LongType(), False),
         T.StructField("committed_at", T.TimestampType(), False),
     ]
 )
@@ -312,5 +311,4 @@ class SnapshotTable:
         snap = now.strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
         staged = rows.select(*[f.name for f in self.schema.fields])
         staged.write.mode("errorifexists").parquet(f"{self.path}/snapshot={snap}")
-        written = self.spark.read.schema(self.schema).parquet(f"{self.path}/snapshot={snap}").count()
-        self.log.append(self.spark.createDataFrame([(snap, written, now)], SNAPSHOT_LOG))
+        self.log.append(self.spark.createDataFrame([(snap, now)], SNAPSHOT_LOG))
