@@ -114,17 +114,22 @@ class PartitionedTable:
     # writing ---------------------------------------------------------------------------------
 
     def _stage(self, rows: DataFrame) -> DataFrame:
-        """Materialise ``rows`` in the checkpoint folder, clustered by partition.
-
-        Hash-clustering on the partition columns puts each partition's rows
-        in one task, so the insert writes one file per partition instead of
-        one per task and partition.
+        """Write ``rows`` once as a staging table in the shared checkpoint folder and read it back.
+
+        This cuts the lineage (the insert may replace partitions the rows
+        were computed from) and runs the computation exactly once.  Rows are
+        hash-clustered on the partition columns, so the insert writes one
+        file per partition instead of one per task and partition.  Staging
+        folders are new for every write and are left for the checkpoint
+        folder's retention.
         """
-        checkpoint_root(self.spark)
+        folder = f"{checkpoint_root(self.spark)}/adtally-staging/{self.name}-{uuid.uuid4().hex}"
         ordered = rows.select(*self.column_order)
         if self.partition_by:
             ordered = ordered.repartition(*self.partition_by)
-        return ordered.checkpoint(eager=True)
+        ordered.write.mode("errorifexists").parquet(folder)
+        staged_schema = T.StructType([self.schema[c] for c in self.column_order])
+        return self.spark.read.schema(staged_schema).parquet(folder)
 
     def overwrite_partitions(self, rows: DataFrame, scope: Iterable[tuple] | None = None) -> None:
         """Replace every partition that ``rows`` touches; empty the rest of ``scope``.
