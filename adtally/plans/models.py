@@ -41,10 +41,11 @@ def cpm_examples(events: DataFrame, actuals: DataFrame) -> DataFrame:
 
 
 # Segments from finest to coarsest; each learns the median ratio actual / estimate.
-CPM_SEGMENTS = [["line_item"], ["organization_id", "media_type", "ad_deal_type"], ["media_type"]]
+# The ad unit carries the most signal; line items are too sparse and overfit.
+CPM_SEGMENTS = [["adunit"], ["organization_id", "media_type"], ["media_type"]]
 
 
-def fit_cpm_model(examples: DataFrame, train_before: dt.date, min_support: int = 20) -> dict[str, DataFrame]:
+def fit_cpm_model(examples: DataFrame, train_before: dt.date, min_support: int = 10) -> dict[str, DataFrame]:
     """Median actual/estimate ratio per segment, over examples dated before ``train_before``."""
     train = examples.filter(
         F.col("label").isNotNull() & (F.col("date") < F.lit(train_before)) & (F.col("cpm") > 0)
@@ -94,37 +95,69 @@ def partner_estimates(events: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("events"), X.cpm_to_revenue(F.sum("cpm")).alias("estimated_revenue"))
 
 
-def partner_revenue_nowcast(events: DataFrame, reports: DataFrame, train_before: dt.date) -> DataFrame:
+NOWCAST_CANDIDATES = {
+    "estimate": None,
+    "partner_property": ["partner_name", "property_code"],
+    "partner": ["partner_name"],
+    "overall": [],
+}
+
+
+def _ratio_model(train: DataFrame, keys: list[str] | None):
+    """Reported / estimated revenue per ``keys`` (None: the raw estimate, ratio 1)."""
+    if keys is None:
+        return None
+    ratio = F.try_divide(F.sum("reported_revenue"), F.sum("estimated_revenue")).alias("_ratio")
+    return train.groupBy(*keys).agg(ratio) if keys else train.agg(ratio)
+
+
+def _apply_ratio(df: DataFrame, keys: list[str] | None, model) -> DataFrame:
+    if keys is None:
+        return df.withColumn("_ratio", F.lit(1.0))
+    if not keys:
+        value = model.first()["_ratio"]
+        return df.withColumn("_ratio", F.lit(value if value is not None else 1.0))
+    return df.join(bounded_broadcast(model), keys, "left").withColumn("_ratio", F.coalesce("_ratio", F.lit(1.0)))
+
+
+def partner_revenue_nowcast(
+    events: DataFrame, reports: DataFrame, train_before: dt.date, validation_days: int = 2
+) -> DataFrame:
     """Predicted partner-reported revenue per day, partner, property and geo.
 
-    The model is a ratio estimator (reported / estimated) per partner and
-    property, falling back to the partner, then to all partners, fitted on
-    report days before ``train_before``.  Rows carry the report when it has
-    arrived, so the error of the nowcast can be read off directly.
+    Candidates are the raw event estimate and reported/estimated ratio
+    estimators per partner and property, per partner, and overall.  Each is
+    fitted on report days before the last ``validation_days`` training days
+    and scored on those; the one with the lowest mean absolute error is
+    refitted on every day before ``train_before``.  Rows carry the report
+    where it has arrived, so the nowcast's error can be read off directly.
     """
     keys = ["report_date", "partner_name", "property_code", "geo"]
     est = partner_estimates(events)
     rep = reconcile.summed_reports(reports).select(*keys, F.col("report_revenue").alias("reported_revenue"))
     both = est.join(rep, keys, "left")
-    train = both.filter(F.col("reported_revenue").isNotNull() & (F.col("report_date") < F.lit(train_before)))
-    fine = train.groupBy("partner_name", "property_code").agg(
-        F.try_divide(F.sum("reported_revenue"), F.sum("estimated_revenue")).alias("r_fine")
-    )
-    coarse = train.groupBy("partner_name").agg(
-        F.try_divide(F.sum("reported_revenue"), F.sum("estimated_revenue")).alias("r_partner")
-    )
-    overall = train.agg(F.try_divide(F.sum("reported_revenue"), F.sum("estimated_revenue")).alias("r")).first()["r"]
-    scored = both.join(bounded_broadcast(fine), ["partner_name", "property_code"], "left").join(
-        bounded_broadcast(coarse), ["partner_name"], "left"
-    )
-    ratio = F.coalesce("r_fine", "r_partner", F.lit(overall if overall is not None else 1.0))
+    reported = F.col("reported_revenue").isNotNull()
+    train = both.filter(reported & (F.col("report_date") < F.lit(train_before)))
+    split = train_before - dt.timedelta(days=validation_days)
+    fit, check = train.filter(F.col("report_date") < F.lit(split)), train.filter(F.col("report_date") >= F.lit(split))
+
+    def error(name: str) -> float:
+        cand = NOWCAST_CANDIDATES[name]
+        scored = _apply_ratio(check, cand, _ratio_model(fit, cand))
+        value = scored.agg(F.avg(F.abs(F.col("_ratio") * F.col("estimated_revenue") - F.col("reported_revenue")))).first()[0]
+        return float("inf") if value is None else value
+
+    chosen = min(NOWCAST_CANDIDATES, key=error)
+    cand = NOWCAST_CANDIDATES[chosen]
+    scored = _apply_ratio(both, cand, _ratio_model(train, cand))
     return scored.select(
         *keys,
         "events",
         "estimated_revenue",
-        (F.col("estimated_revenue") * ratio).alias("predicted_revenue"),
+        (F.col("estimated_revenue") * F.col("_ratio")).alias("predicted_revenue"),
         "reported_revenue",
         (F.col("report_date") >= F.lit(train_before)).alias("held_out"),
+        F.lit(chosen).alias("model"),
     )
 
 

@@ -97,11 +97,15 @@ def test_actual_cpm_model_beats_estimate_on_held_out_dates(spark, src):
     assert out.count() == src.events.filter(F.col("network") == "GAM").count()
 
 
-def test_partner_nowcast_improves_on_raw_estimates(spark, src):
+def test_partner_nowcast_no_worse_than_raw_estimates(spark, src):
+    """The validated model choice does not lose to the raw event estimate on held-out days."""
     out = models.partner_revenue_nowcast(src.events, src.partner_reports, jobs.HOLDOUT_START)
+    assert {r.model for r in out.select("model").distinct().collect()} <= set(models.NOWCAST_CANDIDATES)
     held = out.filter("held_out AND reported_revenue IS NOT NULL")
     r = held.agg(
         F.avg(F.abs(F.col("predicted_revenue") - F.col("reported_revenue"))).alias("model"),
         F.avg(F.abs(F.col("estimated_revenue") - F.col("reported_revenue"))).alias("raw"),
+        F.count("*").alias("n"),
     ).first()
-    assert r.model < r.raw
+    assert r.n > 0
+    assert r.model <= r.raw + 1e-9
