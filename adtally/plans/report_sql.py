@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reports, written directly from their definitions.
+"""Independent SQL (DuckDB dialect) for the reports, written directly from their definitions.
 
 Reports over the ledger start from :func:`adtally.plans.ledger_sql.backfill_ctes`,
 the literal SQL form of the whole-span backfill.
