@@ -25,6 +25,7 @@ from adtally.sources import ingest, validate
 from adtally.streaming import gam_match
 from adtally.streaming import rollup as stream_rollup
 from adtally.sources.scan import Sources
+from adtally.sources.schemas import GRAIN as GRAIN_COLUMNS
 from adtally.sources.schemas import LEDGER, LEDGER_COLUMNS, SSP_EXTERNAL, SYNDICATION
 from adtally.sources.schemas import SOURCES as SOURCE_SCHEMAS
 from adtally.sources.store import LedgerTable, PartitionedTable, SnapshotTable, hour_slot
@@ -510,3 +511,14 @@ def partner_revenue_nowcast(spark: SparkSession, tables_dir: str, train_before=H
 def revenue_anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Property-hours of the backfilled ledger whose revenue departs sharply from the usual level."""
     return models.revenue_anomaly_flags(hourly_revenue_series(spark, tables_dir))
+
+
+def ledger_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date of the backfilled span: revenue at estimate versus backed by actual or reported figures."""
+    inputs, hourly = _span_hourly_and_corrections(spark, tables_dir)
+    graded = build.scoped_events(inputs, SPAN_START, SPAN_END, mapping=True).filter(X.gam_events("network"))
+    gam = reconcile.gam_revenue_by_grain(graded, reconcile.actual_prices(inputs.actuals, SPAN_START, SPAN_END))
+    partner = build.partner_corrections(inputs, hourly, SPAN_START, SPAN_END)
+    daily = build.ssp_rows(inputs, SPAN_START, SPAN_END).unionByName(build.syndication_rows(inputs, SPAN_START, SPAN_END))
+    reconciled = reconcile.update_revenue(hourly, gam.select(*GRAIN_COLUMNS, "revenue").unionByName(partner))
+    return reports.ledger_freshness(reconciled, daily, gam, partner)

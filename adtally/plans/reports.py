@@ -705,3 +705,33 @@ def heavy_hitter_line_items(events: DataFrame, share: float = 0.01) -> DataFrame
     return counts.filter(F.col("approx_events") >= F.lit(share * total)).select(
         "line_item", F.col("approx_events").cast("bigint")
     )
+
+
+def ledger_freshness(
+    reconciled_hourly: DataFrame, daily: DataFrame, gam_by_grain: DataFrame, partner_corrections: DataFrame
+) -> DataFrame:
+    """How much of each date's ledger revenue rests on what kind of figure.
+
+    Status per row: ``daily_report`` (SSP and syndication rows),
+    ``actual_price`` (ad-server rows whose events found actual prices),
+    ``partner_reported`` (rows that received partner revenue),
+    ``house_price`` (in-house SSP rows, priced exactly at event time) and
+    ``estimate`` (everything else, still at real-time CPM).  Per date and
+    status: rows, revenue (as the ledger holds it) and the status's share of
+    the date's revenue.
+    """
+    paired = gam_by_grain.filter(F.col("paired")).select(*[F.col(c).alias(f"_g_{c}") for c in GRAIN], F.lit(True).alias("_paired"))
+    gam_cond = [reconciled_hourly[c].eqNullSafe(paired[f"_g_{c}"]) for c in GRAIN]
+    flagged = reconciled_hourly.join(paired, gam_cond, "left").drop(*[f"_g_{c}" for c in GRAIN])
+    with_partner = reconcile.match_corrections(flagged, partner_corrections, "left")
+    status = (
+        F.when(F.coalesce(F.col("_paired"), F.lit(False)), F.lit("actual_price"))
+        .when(F.col("_new_revenue").isNotNull(), F.lit("partner_reported"))
+        .when(F.col("network") == X.HOUSE_SSP_NETWORK, F.lit("house_price"))
+        .otherwise(F.lit("estimate"))
+    )
+    rows = with_partner.select("date", status.alias("status"), "revenue").unionByName(
+        daily.select("date", F.lit("daily_report").alias("status"), "revenue")
+    )
+    per = rows.groupBy("date", "status").agg(F.count(F.lit(1)).alias("ledger_rows"), F.sum("revenue").alias("revenue"))
+    return per.withColumn("revenue_share", F.try_divide(F.col("revenue"), F.sum("revenue").over(Window.partitionBy("date"))))
