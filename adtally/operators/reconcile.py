@@ -222,7 +222,7 @@ def allocation_totals(matched: DataFrame, conserve: bool = False) -> DataFrame:
 
 
 def partner_allocations(
-    ledger: DataFrame, payers: DataFrame, reports_summed: DataFrame, conserve: bool = False
+    ledger: DataFrame, payers: DataFrame, reports_summed: DataFrame, conserve: bool = False, stage=None
 ) -> DataFrame:
     """Each (ledger row, payer group) pair that meets a report, with its allocated revenue.
 
@@ -233,6 +233,9 @@ def partner_allocations(
     under adaptive execution the small totals side is broadcast.
     """
     matched = pairs_with_reports(ledger_payer_pairs(ledger, payers, conserve), reports_summed)
+    if stage is not None:
+        # The matched pairs feed both the totals and the join back; materialise them once.
+        matched = stage(matched)
     country_key = X.case_fold("country") if conserve else F.col("country")
     keyed = matched.withColumn("_country_key", country_key)
     allocated = keyed.join(allocation_totals(matched, conserve), TOTAL_KEYS, "inner")
@@ -242,7 +245,7 @@ def partner_allocations(
 
 
 def partner_corrections(
-    ledger: DataFrame, payers: DataFrame, reports_summed: DataFrame, conserve: bool = False
+    ledger: DataFrame, payers: DataFrame, reports_summed: DataFrame, conserve: bool = False, stage=None
 ) -> DataFrame:
     """Grain rows with partner-allocated revenue (one per allocated pair)."""
-    return partner_allocations(ledger, payers, reports_summed, conserve).select(*GRAIN, "revenue")
+    return partner_allocations(ledger, payers, reports_summed, conserve, stage).select(*GRAIN, "revenue")

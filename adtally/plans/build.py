@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from adtally.functions import expressions as X
 from adtally.operators import feeds, reconcile, rollup
 from adtally.operators import ledger as L
-from adtally.session import bounded_broadcast
+from adtally.session import bounded_broadcast, stage_table
 from adtally.sources import validate
 from adtally.sources.schemas import DAILY_EVENTS, GRAIN, REQUIRED, SSP_EXTERNAL, SYNDICATION
 from adtally.sources.store import LedgerTable, hour_slot
@@ -141,13 +141,13 @@ def gam_corrections(
 
 
 def partner_corrections(
-    inputs: LedgerInputs, ledger_hourly: DataFrame, start: dt.date, end: dt.date, opts: Options = DEFAULT
+    inputs: LedgerInputs, ledger_hourly: DataFrame, start: dt.date, end: dt.date, opts: Options = DEFAULT, stage=None
 ) -> DataFrame:
     """Partner-report corrections for the hourly ledger rows given, dated ``[start, end]``."""
     payers = reconcile.payer_groups(scoped_events(inputs, start, end, mapping=False, opts=opts))
     reports = reconcile.summed_reports(inputs.partner_reports, start, end)
     scoped = ledger_hourly.filter(X.in_dates("date", start, end))
-    return reconcile.partner_corrections(scoped, payers, reports, opts.conserve)
+    return reconcile.partner_corrections(scoped, payers, reports, opts.conserve, stage)
 
 
 def reconciled(
@@ -158,17 +158,19 @@ def reconciled(
     opts: Options = DEFAULT,
     actuals_range=None,
     kinds=RECONCILIATIONS,
+    stage=None,
 ) -> DataFrame:
     """Hourly ledger rows with GAM and partner revenue applied (rows and counts unchanged).
 
     The two corrections touch disjoint networks, so one revenue update
-    applies both.
+    applies both.  ``stage`` materialises intermediate results read more
+    than once (runs against a stored ledger pass :func:`stage_table`).
     """
     parts = []
     if "gam" in kinds:
         parts.append(gam_corrections(inputs, start, end, opts, actuals_range))
     if "partner" in kinds:
-        parts.append(partner_corrections(inputs, ledger_hourly, start, end, opts))
+        parts.append(partner_corrections(inputs, ledger_hourly, start, end, opts, stage))
     corrections = parts[0]
     for more in parts[1:]:
         corrections = corrections.unionByName(more)
@@ -215,32 +217,45 @@ def reload_daily(ledger: DataFrame, inputs: LedgerInputs, run_date, kinds=(SSP_E
 
 
 def reconcile_window(
-    ledger: DataFrame, inputs: LedgerInputs, start, end, opts: Options = DEFAULT, actuals_range=None, kinds=RECONCILIATIONS
+    ledger: DataFrame,
+    inputs: LedgerInputs,
+    start,
+    end,
+    opts: Options = DEFAULT,
+    actuals_range=None,
+    kinds=RECONCILIATIONS,
+    stage=None,
 ) -> DataFrame:
-    """W5: hourly rows of ``[start, end]`` reconciled, everything else as it was."""
+    """The revenue update: hourly rows of ``[start, end]`` reconciled, everything else as it was."""
     in_scope = X.in_dates("date", start, end) & F.col("rounded_hour").isNotNull()
     untouched = ledger.filter(~F.coalesce(in_scope, F.lit(False)))
     hourly = ledger.filter(in_scope)
-    return untouched.unionByName(reconciled(inputs, hourly, start, end, opts, actuals_range, kinds))
+    return untouched.unionByName(reconciled(inputs, hourly, start, end, opts, actuals_range, kinds, stage))
 
 
-def build_transition(ledger: DataFrame, inputs: LedgerInputs, run_date, current_hour: int, opts: Options = DEFAULT) -> DataFrame:
+def build_transition(
+    ledger: DataFrame, inputs: LedgerInputs, run_date, current_hour: int, opts: Options = DEFAULT, stage=None
+) -> DataFrame:
     """One hourly run: refresh two hours, reload daily rows, reconcile GAM then partners."""
     start, end = X.lookback(run_date)
     out = refresh_hours(ledger, inputs, run_date, current_hour, opts)
     out = reload_daily(out, inputs, run_date)
-    return reconcile_window(out, inputs, start, end, opts)
+    return reconcile_window(out, inputs, start, end, opts, stage=stage)
 
 
-def restate_transition(ledger: DataFrame, inputs: LedgerInputs, run_date, opts: Options = DEFAULT) -> DataFrame:
+def restate_transition(ledger: DataFrame, inputs: LedgerInputs, run_date, opts: Options = DEFAULT, stage=None) -> DataFrame:
     """A restatement: reload run_date's LOOKBACK daily rows and reconcile its hourly rows."""
     start, end = X.lookback(run_date)
-    return reconcile_window(reload_daily(ledger, inputs, run_date), inputs, start, end, opts)
+    return reconcile_window(reload_daily(ledger, inputs, run_date), inputs, start, end, opts, stage=stage)
 
 
 # --- runs against a stored ledger ----------------------------------------------------------
 
 
+def _stage_pairs(df: DataFrame) -> DataFrame:
+    return stage_table(df, "partner-pairs")
+
+
 def _slot_scope(dates) -> set[tuple[dt.date, str]]:
     return {(d, s) for d in dates for s in [hour_slot(h) for h in range(24)] + list(DAILY_EVENTS)}
 
@@ -284,7 +299,7 @@ def run_reconciliation(
     """Reconcile the stored hourly rows of ``[start, end]`` in place of their estimates."""
     start, end = X.as_date(start), X.as_date(end)
     hourly = ledger.read_dates(start, end, hourly_only=True)
-    ledger.rewrite(reconciled(inputs, hourly, start, end, opts, actuals_range, kinds))
+    ledger.rewrite(reconciled(inputs, hourly, start, end, opts, actuals_range, kinds, _stage_pairs))
 
 
 def run_ledger_build(
@@ -296,7 +311,7 @@ def run_ledger_build(
         validate_inputs(inputs, rollup.events_in_window(inputs.events, w_start, w_end))
     start, end = X.lookback(run_date)
     dates = set(X.date_span(start, end)) | {d for d, _ in rollup.window_slots(run_date, current_hour, opts.cross_midnight)}
-    apply_to_dates(ledger, dates, lambda cur: build_transition(cur, inputs, run_date, current_hour, opts))
+    apply_to_dates(ledger, dates, lambda cur: build_transition(cur, inputs, run_date, current_hour, opts, _stage_pairs))
 
 
 def run_restatement(ledger: LedgerTable, inputs: LedgerInputs, run_date, opts: Options = DEFAULT, validated: bool = False) -> None:
@@ -304,7 +319,7 @@ def run_restatement(ledger: LedgerTable, inputs: LedgerInputs, run_date, opts: O
     if not validated:
         validate.require_unique_mapping(inputs.mapping)
     start, end = X.lookback(run_date)
-    apply_to_dates(ledger, X.date_span(start, end), lambda cur: restate_transition(cur, inputs, run_date, opts))
+    apply_to_dates(ledger, X.date_span(start, end), lambda cur: restate_transition(cur, inputs, run_date, opts, _stage_pairs))
 
 
 def run_backfill(
@@ -336,8 +351,10 @@ def run_backfill(
     for batch in batches:
         b_start, b_end = batch[0], batch[-1]
         validate_events(inputs.events.filter(X.in_timestamp_dates("timestamp", b_start, b_end)))
+        # The rollup feeds both the revenue update and the partner pairs; compute it once.
+        hourly = stage_table(range_rows(inputs, b_start, b_end, opts), "hourly")
         rows = (
-            reconciled(inputs, range_rows(inputs, b_start, b_end, opts), b_start, b_end, opts, actuals_range=(start, end))
+            reconciled(inputs, hourly, b_start, b_end, opts, actuals_range=(start, end), stage=_stage_pairs)
             .unionByName(ssp_rows(inputs, b_start, b_end))
             .unionByName(syndication_rows(inputs, b_start, b_end))
         )
@@ -364,6 +381,6 @@ def run_rolling_restatement(ledger: LedgerTable, inputs: LedgerInputs, start, en
 
         def transition(cur, d=d):
             refreshed = L.replace_hour_window(cur, range_rows(inputs, d, d, opts), [(d, h) for h in range(24)])
-            return restate_transition(refreshed, inputs, d, opts)
+            return restate_transition(refreshed, inputs, d, opts, _stage_pairs)
 
         apply_to_dates(ledger, X.date_span(w_start, w_end), transition)

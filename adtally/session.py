@@ -66,6 +66,19 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{root}/adtally/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stage_table(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
+
+    Used where one intermediate result feeds several consumers: the plan
+    runs once, later stages read the written table, and the lineage is cut
+    (a lost executor recomputes nothing upstream).
+    """
+    spark = df.sparkSession
+    folder = f"{checkpoint_root(spark)}/adtally-staging/{label}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint ``df`` for broadcast only after counting it below ``max_rows``.
 
