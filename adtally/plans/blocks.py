@@ -129,7 +129,6 @@ def replace_hour_window(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _replace_daily(spark, tables_dir, kind) -> DataFrame:
     inputs = inputs_of(spark, tables_dir)
     ledger = fresh_ledger(spark)
-    start, end = _lookback()
     ledger.replace_hours(build.range_rows(inputs, RUN_DATE, RUN_DATE), [(RUN_DATE, h) for h in range(24)])
     build.run_daily_loads(ledger, inputs, RUN_DATE, kinds=(kind,))
     build.run_daily_loads(ledger, inputs, RUN_DATE, kinds=(kind,))  # a second load replaces, never adds

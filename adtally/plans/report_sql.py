@@ -15,7 +15,6 @@ from adtally.plans.ledger_sql import (
     _d,
     _dates_where,
     backfill_ctes,
-    gam_ctes,
     graded_events,
     partner_ctes,
     restatement_sql,
