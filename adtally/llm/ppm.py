@@ -36,7 +36,8 @@ from adtally.session import stage_table
 ORDER = 5
 SHARED_ORDER = 2
 END = 0xFF  # no UTF-8 text holds this byte
-_CHUNK = 2 << 20
+BLOCK_BYTES = 16 << 20
+_CHUNK = 1 << 19
 _WORD = -(1 << 63)  # word keys are negative, pair keys are not
 
 
@@ -172,7 +173,8 @@ def _short_counts(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         total = np.zeros(1 << 24, dtype=np.int64)
         for batch in batches:
             for part in _chunks(batch.column(0).to_pylist()):
-                total += np.bincount(pair_keys(part, SHARED_ORDER)[0], minlength=1 << 24)
+                found, n = _count(pair_keys(part, SHARED_ORDER)[0])
+                total[found] += n
         keys = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(total[keys])], ["key", "n"])
 
@@ -190,7 +192,7 @@ def _block_keys(group: pa.Table) -> pa.Table:
         for part in _chunks([t for t, h in zip(texts, held) if h == use]):
             found, n = _count(pair_keys(part)[0])
             pairs.append(np.stack([found, n * (not use)]))
-            if len(pairs) > 8:
+            if len(pairs) > 16:
                 pairs = [np.stack(_count(*np.concatenate(pairs, axis=1)))]
             for text in part:
                 if use:
@@ -202,6 +204,7 @@ def _block_keys(group: pa.Table) -> pa.Table:
     tokens = np.fromiter(map(_word_key, known), np.int64, len(known)) if known else np.zeros(0, np.int64)
     keys = np.concatenate([keys, tokens])
     n = np.concatenate([n, np.fromiter(known.values(), np.int64, len(known))])
+    pa.default_memory_pool().release_unused()
     return pa.table({"block": pa.array(np.full(len(keys), block, np.int32)), "key": keys, "n": n})
 
 
@@ -210,7 +213,7 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", doc_id: s
 
     ``held_out`` marks the documents that the model must not learn from.
     """
-    blocks = text_blocks(docs, text)
+    blocks = text_blocks(docs, text, BLOCK_BYTES)
     rows = docs.select(
         F.col(doc_id).cast("long").alias("doc_id"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
@@ -261,6 +264,8 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", doc_id: s
             codes, found = pd.factorize(pairs)
             sums = np.add.reduceat(value[np.searchsorted(keys, found)][codes], starts)
             split = [words(t) for t in part]
+            if len(cache) > 100_000:
+                cache.clear()
             fresh = list({w for doc in split for w in doc if w not in cache})
             hashed = np.fromiter(map(_word_key, fresh), np.int64, len(fresh))
             cache.update(zip(fresh, value[np.searchsorted(keys, hashed)].tolist()))

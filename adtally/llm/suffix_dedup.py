@@ -1,8 +1,9 @@
 """Repeated substrings: cut every byte that lies in a string of SPAN bytes found in more than one place.
 
 Equal suffixes are brought together by a distributed merge sort that knows
-common prefixes.  Each block of documents sorts the suffixes it has to offer
-(each cut at SPAN bytes, equal ones once), and sends them as front-coded runs:
+common prefixes.  A suffix travels as its distinguishing part: its first bytes and a
+64-bit digest of all SPAN bytes.  Each block of documents sorts the suffixes it
+has to offer, equal ones once, and sends them as front-coded runs:
 per suffix the length of the prefix shared with the one before, and the rest.
 A loser tree merges the runs; it keeps for every waiting suffix how much it
 shares with the last winner and compares only what lies behind that.
@@ -24,7 +25,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +33,8 @@ from adtally.session import stage_table
 
 SPAN = 200
 LABEL = 128  # bytes of the strings whose smallest hash labels a window
+HEAD = 8  # bytes of a suffix that travel as they are
+WIDTH = HEAD + 8  # with the digest that stands for all SPAN bytes
 PIECE = 1 << 20  # longer texts are hashed piece by piece
 _SPREAD = SPAN - LABEL + 1
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -50,6 +52,13 @@ def _powers() -> list[np.ndarray]:
     return _POWERS
 
 
+def _among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Which values occur in ``wanted``, which ascends."""
+    if not len(wanted):
+        return np.zeros(len(values), dtype=bool)
+    return wanted[np.minimum(np.searchsorted(wanted, values), len(wanted) - 1)] == values
+
+
 def _mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ x >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
     return x ^ x >> np.uint64(32)
@@ -82,6 +91,13 @@ class Piece:
         right = last + _SPREAD - 1 - hashes[last[:, None] + near[::-1]].argmin(axis=1)
         self.again = left != right
 
+    def heads(self, at: np.ndarray) -> np.ndarray:
+        """The first HEAD bytes of the windows at the given places, as numbers that sort alike."""
+        out = np.zeros(len(at), dtype="u8")
+        for k in range(HEAD):
+            out = out << np.uint64(8) | self.data[at + k].astype("u8")
+        return out
+
     def digests(self, at: np.ndarray) -> np.ndarray:
         """Hashes of the windows at the given places."""
         return _mix((self.sums[at + SPAN] - self.sums[at]) * _powers()[1][at]).view("i8")
@@ -94,21 +110,29 @@ def pieces(text: bytes) -> Iterator[tuple[int, Piece]]:
         yield at, Piece(data[at : at + PIECE + SPAN - 1])
 
 
-def front_code(sorted_strings: list[bytes]) -> tuple[np.ndarray, bytes]:
-    """Shared prefix lengths and the rests, one after another; all strings have SPAN bytes."""
-    table = np.frombuffer(b"".join(sorted_strings), "u1").reshape(-1, SPAN)
+def distinct_suffixes(heads: np.ndarray, digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct suffixes as rows of WIDTH bytes, and which of them came more than once."""
+    order = np.lexsort((digests, heads))
+    heads, digests = heads[order], digests[order]
+    new = np.ones(len(heads), dtype=bool)
+    new[1:] = (heads[1:] != heads[:-1]) | (digests[1:] != digests[:-1])
+    first = np.flatnonzero(new)
+    table = np.stack([heads[first], digests[first]], axis=1).astype(">u8").view("u1").reshape(-1, WIDTH)
+    return table, np.diff(np.append(first, len(heads))) > 1
+
+
+def front_code(table: np.ndarray) -> tuple[bytes, bytes]:
+    """Shared prefix lengths and the rests, one after another, of sorted distinct rows."""
     shared = np.zeros(len(table), dtype="u1")
-    for at in range(1, len(table), 4096):
-        differs = table[at : at + 4096] != table[at - 1 : at + 4095][: len(table) - at]
-        shared[at : at + 4096] = differs.argmax(axis=1)
-    return shared, table[np.arange(SPAN) >= shared[:, None]].tobytes()
+    shared[1:] = (table[1:] != table[:-1]).argmax(axis=1)
+    return shared.tobytes(), table[np.arange(WIDTH) >= shared[:, None]].tobytes()
 
 
 def read_run(shared: list[int], rest: bytes) -> Iterator[tuple[bytes, int]]:
     """The strings of a front-coded run, each with what it shares with the one before."""
     last, at = b"", 0
     for n in shared:
-        end = at + SPAN - n
+        end = at + WIDTH - n
         last = last[:n] + rest[at:end]
         at = end
         yield last, n
@@ -128,8 +152,8 @@ def _shared_from(a: bytes, b: bytes, known: int) -> int:
     return low
 
 
-def merge_runs(runs: list[Iterator[tuple[bytes, int]]]) -> Iterator[tuple[int, int]]:
-    """(run, prefix shared with the string before) of all strings in ascending order, by a loser tree.
+def merge_runs(runs: list[Iterator[tuple[bytes, int]]]) -> Iterator[tuple[int, bytes, int]]:
+    """(run, string, prefix shared with the string before) of all strings in ascending order, by a loser tree.
 
     Each waiting string carries its common prefix with the last winner.  Of two
     strings the one that shares more is smaller; only at equal lengths are
@@ -150,7 +174,7 @@ def merge_runs(runs: list[Iterator[tuple[bytes, int]]]) -> Iterator[tuple[int, i
         if shared[a] != shared[b]:
             return (a, b) if shared[a] > shared[b] else (b, a)
         n = _shared_from(text[a], text[b], shared[a])
-        winner, loser = (a, b) if n == SPAN or text[a][n] < text[b][n] else (b, a)
+        winner, loser = (a, b) if n == WIDTH or text[a][n] < text[b][n] else (b, a)
         shared[loser] = n
         return winner, loser
 
@@ -162,7 +186,7 @@ def merge_runs(runs: list[Iterator[tuple[bytes, int]]]) -> Iterator[tuple[int, i
 
     winner = first(1) if size > 1 else 0
     while text[winner] is not None:
-        yield winner, shared[winner]
+        yield winner, text[winner], shared[winner]
         text[winner], shared[winner] = next(runs[winner], done)
         node = (winner + size) // 2
         while node:
@@ -209,53 +233,52 @@ def _suspects(rows: DataFrame) -> DataFrame:
 
 def _send_runs(texts: pa.Table, suspects: pa.Table, buckets: int) -> Iterator[dict]:
     """The block's front-coded runs, one per bucket; equal suffixes share a bucket."""
-    wanted = np.unique(suspects["run"].to_numpy()[suspects["sorted"].to_numpy()])
-    if not len(wanted) or not texts.num_rows:
+    wanted = np.unique(suspects["run"].to_numpy())
+    heads, digests = [], []
+    for text in texts["t"].to_pylist() if len(wanted) else ():
+        for _, piece in pieces(text):
+            at = np.flatnonzero(_among(piece.runs, wanted))
+            if len(at):
+                places = np.repeat(piece.first[at] - np.cumsum(piece.count[at]) + piece.count[at], piece.count[at])
+                places = places + np.arange(len(places))
+                heads.append(piece.heads(places))
+                digests.append(piece.digests(places).view("u8"))
+    if not heads:
         return
-    seen: dict[bytes, int] = {}
-    sent: set[int] = set()
-    twice: set[bytes] = set()
-    for text in texts["t"].to_pylist():
-        for at, piece in pieces(text):
-            for k in np.flatnonzero(np.isin(piece.runs, wanted)):
-                # A run that comes again in this block is repeated as a whole, so it is sent once.
-                if int(piece.runs[k]) in sent:
-                    continue
-                sent.add(int(piece.runs[k]))
-                places = np.arange(piece.first[k], piece.first[k] + piece.count[k])
-                for p, digest in zip(places.tolist(), piece.digests(places).tolist()):
-                    suffix = text[at + p : at + p + SPAN]
-                    if suffix in seen:
-                        twice.add(suffix)
-                    seen[suffix] = digest
-    parts: list[list[bytes]] = [[] for _ in range(buckets)]
-    for suffix in sorted(seen):
-        parts[xxhash.xxh64_intdigest(suffix[:16]) % buckets].append(suffix)
-    for bucket, strings in enumerate(parts):
-        if strings:
-            shared, rest = front_code(strings)
-            digests = np.array([seen[s] for s in strings], dtype="<i8")
-            yield {"bucket": bucket, "block": texts["block"][0].as_py(), "shared": shared.tobytes(), "rest": rest,
-                   "digests": digests.tobytes(), "twice": bytes(s in twice for s in strings)}
+    table, twice = distinct_suffixes(np.concatenate(heads), np.concatenate(digests))
+    bucket = _mix(table[:, :HEAD].copy().view(">u8").ravel().astype("u8")) % np.uint64(buckets)
+    for k in np.unique(bucket):
+        mine = bucket == k
+        shared, rest = front_code(table[mine])
+        yield {"bucket": int(k), "block": texts["block"][0].as_py(), "shared": shared, "rest": rest, "twice": twice[mine].tobytes()}
 
 
 def _merge_bucket(group: pa.Table) -> pa.Table:
     """Digests of the suffixes that more than one place has, for each block that sent them."""
     rows = group.to_pylist()
-    digests = [np.frombuffer(r["digests"], "<i8") for r in rows]
     hits = [bytearray(r["twice"]) for r in rows]
-    at = [0] * len(rows)
-    last = None
-    for run, shared in merge_runs([read_run(list(r["shared"]), r["rest"]) for r in rows]):
-        here = run, at[run]
+    found: list[list[bytes]] = [[] for _ in rows]
+    at = [-1] * len(rows)
+    same: list[int] = []
+    last = b""
+
+    def settle() -> None:
+        """Report the last string to all that sent it, if it has more than one place."""
+        if len(same) > 1 or same and hits[same[0]][at[same[0]]]:
+            for run in same:
+                found[run].append(last[HEAD:])
+
+    for run, text, shared in merge_runs([read_run(list(r["shared"]), r["rest"]) for r in rows]):
+        if shared < WIDTH:
+            settle()
+            same, last = [], text
         at[run] += 1
-        if shared == SPAN and last is not None:
-            hits[last[0]][last[1]] = hits[run][here[1]] = 1
-        last = here
-    found = [d[np.frombuffer(h, "u1") > 0] for d, h in zip(digests, hits)]
+        same.append(run)
+    settle()
+    keys = [np.frombuffer(b"".join(f), ">i8").astype(np.int64) for f in found]
     return pa.table({
-        "block": pa.array(np.repeat([r["block"] for r in rows], [len(f) for f in found]).astype(np.int32)),
-        "key": np.concatenate(found), "whole": np.zeros(sum(map(len, found)), dtype=bool),
+        "block": pa.array(np.repeat([r["block"] for r in rows], [len(k) for k in keys]).astype(np.int32)),
+        "key": np.concatenate(keys), "whole": np.zeros(sum(map(len, keys)), dtype=bool),
     })
 
 
@@ -263,11 +286,11 @@ def repeated_spans(text: bytes, runs: np.ndarray, windows: np.ndarray) -> np.nda
     """Rows (start, end) of the maximal repeated stretches, given repeated runs and windows (both ascending)."""
     covered = np.zeros(len(text) + 1, dtype=np.int32)
     for at, piece in pieces(text):
-        whole = np.isin(piece.runs, runs)
+        whole = _among(piece.runs, runs)
         hit = np.repeat(whole, piece.count)
         open_places = np.flatnonzero(~hit)
         if len(windows) and len(open_places):
-            hit[open_places] = np.isin(piece.digests(open_places), windows)
+            hit[open_places] = _among(piece.digests(open_places), windows)
         starts = np.flatnonzero(hit) + at
         covered[starts] += 1
         covered[starts + SPAN] -= 1
@@ -304,11 +327,11 @@ def remove_repeated_spans(docs: DataFrame, text: str = "text", doc_id: str = "do
     buckets = 2 * blocks
 
     def send(texts: pa.Table, found: pa.Table) -> pa.Table:
-        kinds = [("bucket", pa.int32()), ("block", pa.int32()), *((c, pa.binary()) for c in ("shared", "rest", "digests", "twice"))]
+        kinds = [("bucket", pa.int32()), ("block", pa.int32()), *((c, pa.binary()) for c in ("shared", "rest", "twice"))]
         return pa.Table.from_pylist(list(_send_runs(texts, found, buckets)), schema=pa.schema(kinds))
 
     sent = rows.select("block", "t").groupBy("block").cogroup(suspects.filter("sorted").groupBy("block")).applyInArrow(
-        send, "bucket int, block int, shared binary, rest binary, digests binary, twice binary"
+        send, "bucket int, block int, shared binary, rest binary, twice binary"
     )
     windows = sent.groupBy("bucket").applyInArrow(_merge_bucket, "block int, key bigint, whole boolean")
     runs = suspects.filter("repeated").select("block", F.col("run").alias("key"), F.lit(True).alias("whole"))

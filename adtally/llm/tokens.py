@@ -15,7 +15,7 @@ import numpy as np
 
 END_ID = 1
 VOCABULARY = "word_bpe_49k.json"
-CACHE_WORDS = 1_500_000
+CACHE_WORDS = 1_000_000
 
 # The vocabulary spells each byte as one printable character: Latin-1's visible ones stand for
 # themselves, the other bytes take the code points from 256 on.
