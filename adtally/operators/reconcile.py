@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions import expressions as X
-from adtally.session import bounded_broadcast
 from adtally.sources.schemas import EXACT_GRAIN, FOLDED_GRAIN, GRAIN, LEDGER_COLUMNS, PAYER_GRAIN
 
 SESSION_KEY = "_session_key"
@@ -192,9 +191,9 @@ def pairs_with_reports(pairs: DataFrame, reports_summed: DataFrame) -> DataFrame
     """Pairs that meet a summed report on date, property, lower-cased country and payer.
 
     The summed reports are one row per key and small (partners x owned
-    properties x geos x days); they are broadcast after a size check.
+    properties x geos x days); Spark broadcasts them by their size.
     """
-    reports = bounded_broadcast(reports_summed)
+    reports = reports_summed
     return pairs.join(
         reports,
         (pairs["date"] == reports["report_date"])

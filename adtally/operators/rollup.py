@@ -8,25 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions import expressions as X
-from adtally.session import bounded_broadcast
 from adtally.sources.schemas import GRAIN, LEDGER_COLUMNS
 
 
-def advertiser_lookup(events: DataFrame, mapping: DataFrame, mapping_checked: bool = False) -> DataFrame:
+def advertiser_lookup(events: DataFrame, mapping: DataFrame) -> DataFrame:
     """Add ``advertiser`` by a left join of the line item on the mapping.
 
     Unmapped and NULL line items give a NULL advertiser.  The mapping is a
-    small ad-ops lookup; it is broadcast after its size is checked, so the
-    event side is never shuffled for this join.
+    small ad-ops lookup, so Spark broadcasts it by its size and the event side
+    is not shuffled; a mapping that outgrows the threshold gets a shuffle join.
     """
     lookup = mapping.select(F.col("line_item_id").alias("_mapped_line_item"), F.col("advertiser"))
-    if not mapping_checked:
-        lookup = bounded_broadcast(lookup)
     return events.join(lookup, events["line_item"] == F.col("_mapped_line_item"), "left").drop("_mapped_line_item")
 
 
 def with_grain(
-    events: DataFrame, mapping: DataFrame | None, strip_scheme: bool = False, mapping_checked: bool = False
+    events: DataFrame, mapping: DataFrame | None, strip_scheme: bool = False,
 ) -> DataFrame:
     """Events with the derived grain columns: date, rounded_hour, domain and advertiser.
 
@@ -40,7 +37,7 @@ def with_grain(
             "domain": domain,
         }
     )
-    return derived if mapping is None else advertiser_lookup(derived, mapping, mapping_checked)
+    return derived if mapping is None else advertiser_lookup(derived, mapping)
 
 
 def estimated_revenue(graded: DataFrame) -> DataFrame:
@@ -73,12 +70,11 @@ def hourly_rollup(
     *,
     cross_midnight: bool = False,
     strip_scheme: bool = False,
-    mapping_checked: bool = False,
 ) -> DataFrame:
     """Ledger rows for hours ``current_hour - 1`` and ``current_hour`` of ``run_date``."""
     start, end = X.hour_window(run_date, current_hour, cross_midnight)
     scoped = events_in_window(events, start, end)
-    return estimated_revenue(with_grain(scoped, mapping, strip_scheme, mapping_checked))
+    return estimated_revenue(with_grain(scoped, mapping, strip_scheme))
 
 
 def range_rollup(
@@ -88,11 +84,10 @@ def range_rollup(
     end: dt.date,
     *,
     strip_scheme: bool = False,
-    mapping_checked: bool = False,
 ) -> DataFrame:
     """Ledger rows for every hour of the dates ``start`` to ``end`` (backfill)."""
     scoped = events.filter(X.in_timestamp_dates("timestamp", start, end))
-    return estimated_revenue(with_grain(scoped, mapping, strip_scheme, mapping_checked))
+    return estimated_revenue(with_grain(scoped, mapping, strip_scheme))
 
 
 def window_slots(run_date, current_hour: int, cross_midnight: bool = False) -> list[tuple[dt.date, int]]:

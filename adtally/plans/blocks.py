@@ -190,7 +190,7 @@ def ledger_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def advertiser_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = inputs_of(spark, tables_dir)
-    return rollup.advertiser_lookup(inputs.events, inputs.mapping, inputs.mapping_checked)
+    return rollup.advertiser_lookup(inputs.events, inputs.mapping)
 
 
 def impression_match(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -250,13 +250,13 @@ def grain_match(spark: SparkSession, tables_dir: str) -> DataFrame:
 def estimated_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All events (every date) rolled up to grain with estimated revenue."""
     inputs = inputs_of(spark, tables_dir)
-    return rollup.estimated_revenue(rollup.with_grain(inputs.events, inputs.mapping, mapping_checked=inputs.mapping_checked))
+    return rollup.estimated_revenue(rollup.with_grain(inputs.events, inputs.mapping))
 
 
 def actual_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue at actual prices per grain group of all GAM events, with whether any event paired."""
     inputs = inputs_of(spark, tables_dir)
-    graded = rollup.with_grain(inputs.events, inputs.mapping, mapping_checked=inputs.mapping_checked)
+    graded = rollup.with_grain(inputs.events, inputs.mapping)
     return reconcile.gam_revenue_by_grain(graded.filter(X.gam_events("network")), reconcile.actual_prices(inputs.actuals))
 
 
@@ -266,9 +266,9 @@ def paying_entity_by_grain(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def partner_impression_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Allocation denominators of the span: events per date, property, country and payer."""
-    _, hourly, payers, summed = _span_parts(spark, tables_dir)
-    return reconcile.allocation_totals(reconcile.pairs_with_reports(reconcile.ledger_payer_pairs(hourly, payers), summed))
+    """Allocation denominators of the span: events per date, property, country and payer, reported or not."""
+    _, hourly, payers, _ = _span_parts(spark, tables_dir)
+    return reconcile.allocation_totals(reconcile.ledger_payer_pairs(hourly, payers))
 
 
 def revenue_stream_union(spark: SparkSession, tables_dir: str) -> DataFrame:

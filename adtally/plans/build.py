@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from adtally.functions import expressions as X
 from adtally.operators import feeds, reconcile, rollup
 from adtally.operators import ledger as L
-from adtally.session import bounded_broadcast, stage_table
+from adtally.session import stage_table
 from adtally.sources import validate
 from adtally.sources.schemas import DAILY_EVENTS, GRAIN, REQUIRED, SSP_EXTERNAL, SYNDICATION
 from adtally.sources.store import LedgerTable, hour_slot
@@ -34,7 +34,6 @@ class LedgerInputs:
     partner_reports: DataFrame
     syndication: DataFrame
     # True once the mapping's size was checked and it carries a broadcast hint if small.
-    mapping_checked: bool = False
 
     @classmethod
     def from_sources(cls, sources) -> "LedgerInputs":
@@ -45,13 +44,7 @@ class LedgerInputs:
             sources.ssp,
             sources.partner_reports,
             sources.syndication,
-        ).with_checked_mapping()
-
-    def with_checked_mapping(self) -> "LedgerInputs":
-        """Decide once whether the advertiser mapping is small enough to broadcast."""
-        if self.mapping_checked:
-            return self
-        return replace(self, mapping=bounded_broadcast(self.mapping), mapping_checked=True)
+        )
 
     def arrived_before(self, cutoff: dt.datetime) -> "LedgerInputs":
         """The same inputs with only the events ingested before ``cutoff``."""
@@ -101,13 +94,12 @@ def hourly_rows(inputs: LedgerInputs, run_date, current_hour: int, opts: Options
         current_hour,
         cross_midnight=opts.cross_midnight,
         strip_scheme=opts.strip_scheme,
-        mapping_checked=inputs.mapping_checked,
     )
 
 
 def range_rows(inputs: LedgerInputs, start: dt.date, end: dt.date, opts: Options = DEFAULT) -> DataFrame:
     return rollup.range_rollup(
-        inputs.events, inputs.mapping, start, end, strip_scheme=opts.strip_scheme, mapping_checked=inputs.mapping_checked
+        inputs.events, inputs.mapping, start, end, strip_scheme=opts.strip_scheme
     )
 
 
@@ -121,7 +113,7 @@ def syndication_rows(inputs: LedgerInputs, start: dt.date, end: dt.date) -> Data
 
 def scoped_events(inputs: LedgerInputs, start: dt.date, end: dt.date, mapping: bool, opts: Options = DEFAULT):
     scoped = inputs.events.filter(X.in_timestamp_dates("timestamp", start, end))
-    return rollup.with_grain(scoped, inputs.mapping if mapping else None, opts.strip_scheme, inputs.mapping_checked)
+    return rollup.with_grain(scoped, inputs.mapping if mapping else None, opts.strip_scheme)
 
 
 def gam_corrections(

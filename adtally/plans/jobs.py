@@ -351,7 +351,7 @@ def _ingest_job(name: str):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
         use_utc(spark)
         tables = ingest.ingest_file(spark, tables_dir, name, new_work_dir(spark, f"ingest-{name}"))
-        return tables.table.read()
+        return tables.table.read().drop(ingest.DELIVERY_DATE)
 
     job.__name__ = f"{name}_ingest"
     job.__doc__ = f"Load {name} under its declared schema into a date-partitioned table; quarantine rule breakers."
@@ -359,6 +359,17 @@ def _ingest_job(name: str):
 
 
 events_ingest = _ingest_job("ad_events")
+
+
+def event_delivery_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add the events' deliveries one by one, and each of them a second time; every event is stored once per row."""
+    use_utc(spark)
+    tables = ingest.SourceTables(spark, "ad_events", new_work_dir(spark, "deliveries"))
+    for _ in range(2):
+        ingest.deliver_in_turn(Sources(spark, tables_dir).events, tables)
+    return tables.table.read()
+
+
 gam_transfer_ingest = _ingest_job("gam_data_transfer")
 ssp_report_ingest = _ingest_job("ssp_report")
 partner_report_ingest = _ingest_job("demand_partner_reports")
@@ -456,12 +467,17 @@ def _await(queries) -> None:
         q.awaitTermination()
 
 
+def _table_pattern(tables_dir: str, name: str) -> str:
+    """A pattern for one table's path: Spark streams a plain path only if it is a folder, a pattern also if it is a file."""
+    return f"{tables_dir}/{name}.parque[t]"
+
+
 def streaming_hourly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream ad events into hourly ledger rows (late arrivals to a side output); returns the ledger."""
     inputs = inputs_of(spark, tables_dir)
     work = new_work_dir(spark, "stream-rollup")
     ledger = LedgerTable(spark, f"{work}/ledger")
-    events = stream_rollup.event_stream(spark, tables_dir, "ad_events.parquet")
+    events = stream_rollup.event_stream(spark, _table_pattern(tables_dir, "ad_events"))
     _await(stream_rollup.start_hourly_rollup(events, inputs.mapping, ledger, f"{work}/dropped", f"{work}/checkpoints"))
     return ledger.read()
 
@@ -471,7 +487,7 @@ def streaming_late_event_monitor(spark: SparkSession, tables_dir: str) -> DataFr
     use_utc(spark)
     work = new_work_dir(spark, "stream-late")
     table = PartitionedTable(spark, f"{work}/late_events", LATE_EVENTS, [], "late")
-    events = stream_rollup.event_stream(spark, tables_dir, "ad_events.parquet")
+    events = stream_rollup.event_stream(spark, _table_pattern(tables_dir, "ad_events"))
     _await([stream_rollup.start_late_event_monitor(events, table, f"{work}/checkpoint")])
     return table.read()
 
@@ -480,8 +496,8 @@ def streaming_gam_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Join the GAM event and price-transfer streams within one hour; one priced row per event."""
     use_utc(spark)
     work = new_work_dir(spark, "stream-gam")
-    events = stream_rollup.event_stream(spark, tables_dir, "ad_events.parquet")
-    transfers = gam_match.transfer_stream(spark, tables_dir, "gam_data_transfer.parquet")
+    events = stream_rollup.event_stream(spark, _table_pattern(tables_dir, "ad_events"))
+    transfers = gam_match.transfer_stream(spark, _table_pattern(tables_dir, "gam_data_transfer"))
     pairs_path, events_path = f"{work}/pairs", f"{work}/events"
     _await(gam_match.start_gam_match(events, transfers, pairs_path, events_path, f"{work}/checkpoints"))
     stored_events = spark.read.schema(SOURCE_SCHEMAS["ad_events"]).parquet(events_path)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from adtally.functions import expressions as X
 from adtally.operators import reconcile
-from adtally.session import bounded_broadcast
 
 MEDIAN_ACCURACY = 10_000
 
@@ -65,7 +64,7 @@ def fit_cpm_model(examples: DataFrame, train_before: dt.date, min_support: int =
 def predict_cpm(examples: DataFrame, model: dict[str, DataFrame]) -> DataFrame:
     scored = examples
     for i, seg in enumerate(CPM_SEGMENTS):
-        scored = scored.join(bounded_broadcast(model[f"seg{i}"]), seg, "left")
+        scored = scored.join(model[f"seg{i}"], seg, "left")
     glob = model["global"].first()
     ratio = F.coalesce(*[F.col(f"ratio{i}") for i in range(len(CPM_SEGMENTS))], F.lit(glob["ratio_all"] or 1.0))
     predicted = F.when(F.col("cpm") > 0, F.col("cpm") * ratio).otherwise(F.lit(glob["label_all"] or 0.0))
@@ -117,7 +116,7 @@ def _apply_ratio(df: DataFrame, keys: list[str] | None, model) -> DataFrame:
     if not keys:
         value = model.first()["_ratio"]
         return df.withColumn("_ratio", F.lit(value if value is not None else 1.0))
-    return df.join(bounded_broadcast(model), keys, "left").withColumn("_ratio", F.coalesce("_ratio", F.lit(1.0)))
+    return df.join(model, keys, "left").withColumn("_ratio", F.coalesce("_ratio", F.lit(1.0)))
 
 
 def partner_revenue_nowcast(

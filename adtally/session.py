@@ -1,4 +1,4 @@
-"""Session helpers: time zone, shared work folder and size-checked broadcasts."""
+"""Session helpers: time zone, shared work folder and staged tables."""
 
 from __future__ import annotations
 
@@ -6,12 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# A side is broadcast only when it holds at most this many rows; beyond it
-# the join falls back to a shuffle join chosen by Spark.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 # Settings for large runs; shuffle partitions are best sized so each holds
 # about the advisory size (total shuffle bytes / 256 MB), and adaptive
@@ -78,13 +72,3 @@ def stage_table(df: DataFrame, label: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint ``df`` for broadcast only after counting it below ``max_rows``.
-
-    The count is one small aggregate job; above the bound the frame is
-    returned unhinted and Spark plans a shuffle join (or converts it at run
-    time under adaptive execution when the real size turns out small).
-    """
-    n = df.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    return F.broadcast(df) if n <= max_rows else df

@@ -1,10 +1,13 @@
 """Loading raw source files into stored tables under their declared schemas.
 
 Rows breaking a required-column rule are set aside in a quarantine table
-with the reason, never silently dropped or repaired.  Tables are partitioned
-by date and written with dynamic partition overwrite, so reloading the same
-input (or rerunning after a stop) replaces those dates instead of adding
-rows twice.
+with the reason, never silently dropped or repaired.
+
+A source comes in deliveries.  A delivery replaces what it brought before, both
+stored and quarantined, and nothing else, so loading it again (or rerunning
+after a stop) adds no row twice.  Daily reports are delivered by report date.
+Events are delivered by the date they were ingested on, and their table is
+partitioned by event date and delivery date: late rows add to an earlier day.
 """
 
 from __future__ import annotations
@@ -22,19 +25,34 @@ from adtally.sources.schemas import REQUIRED, SOURCES
 from adtally.sources.store import PartitionedTable
 
 
+DELIVERY_DATE = "delivery_date"
+
+# What a measure holds where a delivery lacks its column.
+ABSENT_MEASURES = {"cpm": 0.0}
+
+
 @dataclass(frozen=True)
 class IngestSpec:
-    """How a source is stored: its partition date, derived from a column when needed."""
+    """How a source is stored: its partition date, derived from a column when needed.
+
+    ``delivered`` is the column whose date tells deliveries apart; without it
+    the partition date does.
+    """
 
     date_column: str
     derive_from: str | None = None
+    delivered: str | None = None
+
+    @property
+    def partitions(self) -> list[str]:
+        return [self.date_column, DELIVERY_DATE] if self.delivered else [self.date_column]
 
     def date_expr(self) -> Column:
         return X.event_date(self.derive_from) if self.derive_from else F.col(self.date_column)
 
 
 INGEST: dict[str, IngestSpec] = {
-    "ad_events": IngestSpec("event_date", "timestamp"),
+    "ad_events": IngestSpec("event_date", "timestamp", "ingested_at"),
     "gam_data_transfer": IngestSpec("transfer_date", "timestamp"),
     "ssp_report": IngestSpec("report_date"),
     "demand_partner_reports": IngestSpec("report_date"),
@@ -47,6 +65,8 @@ def stored_schema(name: str) -> T.StructType:
     schema = SOURCES[name]
     if spec.derive_from:
         schema = T.StructType(schema.fields + [T.StructField(spec.date_column, T.DateType())])
+    if spec.delivered:
+        schema = T.StructType(schema.fields + [T.StructField(DELIVERY_DATE, T.DateType())])
     return schema
 
 
@@ -60,24 +80,39 @@ class SourceTables:
     def __init__(self, spark: SparkSession, name: str, path: str):
         self.name = name
         spec = INGEST[name]
-        self.table = PartitionedTable(spark, f"{path}/{name}", stored_schema(name), [spec.date_column], name)
+        self.table = PartitionedTable(spark, f"{path}/{name}", stored_schema(name), spec.partitions, name)
         self.quarantine = PartitionedTable(
-            spark, f"{path}/{name}_quarantine", quarantine_schema(name), [spec.date_column], f"{name}_q"
+            spark, f"{path}/{name}_quarantine", quarantine_schema(name), spec.partitions, f"{name}_q"
         )
 
 
 def split_source(raw: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     """Rows passing the required-column rule (with their partition date), and the rest with a reason."""
     spec = INGEST[name]
-    dated = raw.withColumn(spec.date_column, spec.date_expr()) if spec.derive_from else raw
+    absent = {c: F.lit(v) for c, v in ABSENT_MEASURES.items() if c in SOURCES[name].names and c not in raw.columns}
+    dated = raw.withColumns(absent) if absent else raw
+    if spec.derive_from:
+        dated = dated.withColumn(spec.date_column, spec.date_expr())
+    if spec.delivered:
+        dated = dated.withColumn(DELIVERY_DATE, X.event_date(spec.delivered))
     return validate.split_required(dated, REQUIRED[name])
 
 
 def ingest(raw: DataFrame, name: str, tables: SourceTables) -> None:
-    """Store ``raw`` as the rows of the dates it covers; quarantine rule breakers."""
+    """Store the deliveries in ``raw`` in place of what they brought before; quarantine rule breakers."""
     good, bad = split_source(raw, name)
-    tables.table.overwrite_partitions(good)
-    tables.quarantine.overwrite_partitions(bad)
+    last = INGEST[name].partitions[-1]
+    both = good.select(last).unionByName(bad.select(last))
+    deliveries = {r[0] for r in both.distinct().collect()}
+    for table, rows in ((tables.table, good), (tables.quarantine, bad)):
+        table.overwrite_partitions(rows, owned=lambda values: values[-1] in deliveries)
+
+
+def deliver_in_turn(raw: DataFrame, tables: SourceTables) -> None:
+    """Ingest ``raw`` one delivery after the other, in date order."""
+    day = X.event_date(INGEST[tables.name].delivered)
+    for date in sorted(r[0] for r in raw.select(day).distinct().collect()):
+        ingest(raw.filter(day == F.lit(date)), tables.name, tables)
 
 
 def ingest_file(spark: SparkSession, tables_dir: str, name: str, out_path: str) -> SourceTables:

@@ -22,7 +22,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from urllib.parse import unquote
 from contextlib import contextmanager
 
@@ -41,6 +41,8 @@ def _ddl(schema: T.StructType) -> str:
 
 
 def _sql_literal(value) -> str:
+    if value is None:
+        return "NULL"
     if isinstance(value, dt.date):
         return f"DATE'{value.isoformat()}'"
     if isinstance(value, (int, float)):
@@ -118,21 +120,23 @@ class PartitionedTable:
 
         This cuts the lineage (the insert may replace partitions the rows
         were computed from) and runs the computation exactly once.  Rows are
-        hash-clustered on the partition columns, so the insert writes one
-        file per partition instead of one per task and partition.  Staging
+        rebalanced on the partition columns: small partitions come together
+        in one task and file, large ones are split over several.  Staging
         folders are new for every write and are left for the checkpoint
         folder's retention.
         """
         folder = f"{checkpoint_root(self.spark)}/adtally-staging/{self.name}-{uuid.uuid4().hex}"
         ordered = rows.select(*self.column_order)
         if self.partition_by:
-            ordered = ordered.repartition(*self.partition_by)
+            ordered = ordered.hint("rebalance", *[F.col(c) for c in self.partition_by])
         ordered.write.mode("errorifexists").parquet(folder)
         staged_schema = T.StructType([self.schema[c] for c in self.column_order])
         return self.spark.read.schema(staged_schema).parquet(folder)
 
-    def overwrite_partitions(self, rows: DataFrame, scope: Iterable[tuple] | None = None) -> None:
-        """Replace every partition that ``rows`` touches; empty the rest of ``scope``.
+    def overwrite_partitions(
+        self, rows: DataFrame, scope: Iterable[tuple] | None = None, owned: Callable[[tuple], bool] | None = None
+    ) -> None:
+        """Replace every partition that ``rows`` touches; empty the rest of ``scope``, or the stored ones that ``owned`` picks.
 
         ``scope`` lists partition value tuples (in ``partition_by`` order)
         that this change owns.  Rows outside the scope are refused.
@@ -145,11 +149,15 @@ class PartitionedTable:
         }
         if scope is not None and not present <= scope:
             raise ValueError(f"rows fall outside the partitions being replaced: {sorted(present - scope)[:5]}")
-        stale = (self.existing_partitions() & scope) - present if scope is not None else set()
+        stale = set()
+        if scope is not None:
+            stale = (self.existing_partitions() & scope) - present
+        elif owned is not None:
+            stale = {p for p in self.existing_partitions() if owned(p)} - present
         if present:
             with _overwrite_mode(self.spark, "dynamic"):
                 staged.write.insertInto(self.name, overwrite=True)
-        for values in sorted(stale):
+        for values in sorted(stale, key=str):
             self._empty_partition(values)
         self.spark.catalog.refreshTable(self.name)
 

@@ -22,11 +22,11 @@ EVENT_COLUMNS = [f.name for f in AD_EVENTS.fields]
 MATCH_WINDOW = "INTERVAL 1 HOUR"
 
 
-def transfer_stream(spark: SparkSession, folder: str, file_pattern: str = "*", max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(GAM_DATA_TRANSFER).option("pathGlobFilter", file_pattern)
+def transfer_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    reader = spark.readStream.schema(GAM_DATA_TRANSFER)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def keyed_gam_events(events: DataFrame) -> DataFrame:

@@ -34,12 +34,12 @@ def on_time(hours: int = ON_TIME_HOURS) -> Column:
     return F.col("ingested_at") < F.date_trunc("hour", "timestamp") + F.expr(f"INTERVAL {int(hours)} HOURS")
 
 
-def event_stream(spark: SparkSession, folder: str, file_pattern: str = "*", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Ad events arriving as Parquet files in ``folder``, read under the declared schema."""
-    reader = spark.readStream.schema(AD_EVENTS).option("pathGlobFilter", file_pattern)
+def event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Ad events arriving as Parquet files at ``path`` (a folder, or one file), read under the declared schema."""
+    reader = spark.readStream.schema(AD_EVENTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def hourly_aggregate(events: DataFrame, mapping: DataFrame, watermark: str = "3 hours") -> DataFrame:

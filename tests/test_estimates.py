@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adtally.plans import jobs, models, reports
 from adtally.sources.scan import Sources
 
-from conftest import data_root
+from table_rows import data_root
 
 
 @pytest.fixture(scope="module")

@@ -10,7 +10,7 @@ from adtally.plans import build
 from adtally.sources.scan import Sources
 from adtally.sources.store import LedgerTable
 
-from conftest import assert_same_rows, data_root
+from table_rows import assert_same_rows, data_root
 
 RUN = dt.date(2026, 5, 16)
 

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from adtally.plans import jobs
 
-from conftest import data_root
+from table_rows import data_root
 
 
 def test_ledger_freshness_accounts_for_every_row_and_dollar(spark):

@@ -13,7 +13,7 @@ from adtally.sources.store import LedgerTable
 from adtally.streaming import gam_match
 from adtally.streaming import rollup as stream_rollup
 
-from conftest import assert_same_rows, data_root
+from table_rows import assert_same_rows, data_root
 
 PARTS = 6
 
@@ -34,7 +34,7 @@ def test_streaming_rollup_resumes_without_double_counting(spark):
     ledger = LedgerTable(spark, f"{work}/ledger")
 
     def run():
-        events = stream_rollup.event_stream(spark, f"{work}/landed/*", "*.parquet", max_files_per_trigger=1)
+        events = stream_rollup.event_stream(spark, f"{work}/landed/*/*.parquet", max_files_per_trigger=1)
         for q in stream_rollup.start_hourly_rollup(events, src.mapping, ledger, f"{work}/dropped", f"{work}/checkpoint"):
             q.awaitTermination()
 
@@ -60,8 +60,8 @@ def test_gam_match_resumes_without_losing_pairs(spark):
     tr = src.actuals.withColumn("_part", F.lit(1))
 
     def run():
-        events = stream_rollup.event_stream(spark, f"{work}/events_in/*", "*.parquet", max_files_per_trigger=1)
-        transfers = gam_match.transfer_stream(spark, f"{work}/transfers_in/*", "*.parquet")
+        events = stream_rollup.event_stream(spark, f"{work}/events_in/*/*.parquet", max_files_per_trigger=1)
+        transfers = gam_match.transfer_stream(spark, f"{work}/transfers_in/*/*.parquet")
         for q in gam_match.start_gam_match(events, transfers, f"{work}/pairs", f"{work}/events", f"{work}/checkpoint"):
             q.awaitTermination()
 
