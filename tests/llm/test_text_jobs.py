@@ -116,7 +116,7 @@ def test_near_pairs_find_every_close_pair(spark):
     assert {tuple(r) for r in found} == expected
 
 
-def test_probabilities_add_up_and_beat_the_word_model(spark, docs):
+def test_probabilities_add_up(docs):
     train = [b"the cat sat on the mat", b"the dog sat on the log"]
     pairs, _ = ppm.pair_keys(train)
     keys, counts = ppm._count(pairs)
@@ -126,14 +126,17 @@ def test_probabilities_add_up_and_beat_the_word_model(spark, docs):
     short = ppm._count(ppm.pair_keys(train, ppm.SHARED_ORDER)[0])
     score = ppm.pair_scores(asked, n, short)
     assert (10.0 ** score[(asked >> 8 << 8) == context]).sum() == pytest.approx(1.0)
-    rng = random.Random(1)
-    # Words of known syllables, most of them new to the word model.
-    rows = [(i, " ".join("".join(rng.choices(["ka", "lo", "mi", "ne", "tu"], k=5)) for _ in range(200))) for i in range(60)]
-    scored = ppm.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 5 == 0).filter("held_out").collect()
-    assert len(scored) == 12 and sum(r.score for r in scored) > sum(r.base_score for r in scored)
     assert ppm.score_texts(docs, F.lit(False)).count() == docs.count()
 
 
+@pytest.mark.skipif("TEST_DATA_DIR" not in os.environ, reason="TEST_DATA_DIR is not set")
+def test_held_out_texts_score_above_the_word_model(spark):
+    documents = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.1/documents.parquet")
+    scored = ppm.score_texts(documents, F.col("doc_id") % 7 == 2).filter("held_out")
+    total = scored.agg(F.sum("score").alias("score"), F.sum("base_score").alias("base")).first()
+    assert total.score > total.base
+
+
 def test_quality_rules(spark, docs, texts):
     assert quality.text_statistics(b"a b c a b c d\n\nx #|\nx #|") == (11, 13, 4, 1, 6)
     assert quality.text_statistics("é ü".encode()) == (2, 2, 0, 0, 0)
