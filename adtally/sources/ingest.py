@@ -105,7 +105,7 @@ def ingest(raw: DataFrame, name: str, tables: SourceTables) -> None:
     both = good.select(last).unionByName(bad.select(last))
     deliveries = {r[0] for r in both.distinct().collect()}
     for table, rows in ((tables.table, good), (tables.quarantine, bad)):
-        table.overwrite_partitions(rows, owned=lambda values: values[-1] in deliveries)
+        table.overwrite_partitions(rows, owned=(last, deliveries))
 
 
 def deliver_in_turn(raw: DataFrame, tables: SourceTables) -> None:

@@ -5,16 +5,19 @@ and a storage-only ``slot`` column - ``hNN`` for the hourly rows of hour NN,
 the event name for daily rows - and every change replaces whole
 partitions:
 
-* new rows are staged first (a reliable checkpoint in the shared
-  checkpoint folder), so a failure while they are computed leaves the
-  stored table untouched;
-* partitions that receive rows are swapped in by one dynamic
-  ``INSERT OVERWRITE`` job;
-* in-scope partitions that receive no rows are emptied with a static
-  ``INSERT OVERWRITE ... PARTITION (...)`` of nothing, so withdrawn data
-  disappears instead of lingering.
-
-Spark's writer does the file work; nothing here deletes paths itself.
+* new rows are written once, to a folder of their own inside the table's
+  folder, so a failure while they are computed leaves the table untouched;
+* each partition is then pointed at its new folder in the catalog.  Its old
+  files stay where they are: at every moment a partition is either the old
+  one or the new one, in full;
+* in-scope partitions that receive no rows leave the catalog, so withdrawn
+  data disappears instead of lingering.
+
+Which folder holds which partition is also recorded beside the rows, for
+sessions whose catalog does not outlive them.  Writers that share a table at
+the same time need a shared catalog (a metastore).  Replaced folders are left
+for the storage's retention; only :meth:`PartitionedTable.empty_partitions`
+deletes rows, through Spark's writer.
 """
 
 from __future__ import annotations
@@ -22,15 +25,15 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from urllib.parse import unquote
-from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adtally.session import checkpoint_root
+from adtally.session import stage_table
 from adtally.sources.schemas import LEDGER, LEDGER_COLUMNS
 
 WRITE_MODES = ("append", "replace", "fail")
@@ -50,28 +53,25 @@ def _sql_literal(value) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-@contextmanager
-def _overwrite_mode(spark: SparkSession, mode: str):
-    """Run a catalog insert under the given partition overwrite mode, then restore the setting."""
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, mode)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, previous)
-
-
 def _table_name(prefix: str, path: str) -> str:
     return f"{prefix}_{hashlib.sha1(path.encode()).hexdigest()[:16]}"
 
 
+# Which folder a partition was pointed at, and when; without a folder it was removed.
+PLACEMENTS = T.StructType(
+    [
+        T.StructField("partition", T.StringType(), False),
+        T.StructField("folder", T.StringType()),
+        T.StructField("placed_at", T.TimestampType(), False),
+    ]
+)
+
+
 class PartitionedTable:
     """A Parquet table at ``path``, registered in the session catalog under a stable name.
 
-    Registering is ``CREATE TABLE IF NOT EXISTS ... LOCATION`` followed by
-    ``RECOVER PARTITIONS``, so a table written by an earlier session is
-    picked up as it is.
+    A table written by an earlier session is registered as that session
+    left it, once; after that the catalog alone says where its rows are.
     """
 
     def __init__(
@@ -90,6 +90,8 @@ class PartitionedTable:
         data_fields = [f for f in schema.fields if f.name not in self.partition_by]
         part_fields = [schema[c] for c in self.partition_by]
         self.column_order = [f.name for f in data_fields] + self.partition_by
+        if spark.catalog.tableExists(self.name):
+            return
         partitioned = f"PARTITIONED BY ({', '.join(self.partition_by)}) " if self.partition_by else ""
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} "
@@ -97,11 +99,7 @@ class PartitionedTable:
             f"{partitioned}LOCATION '{self.path}'"
         )
         if self.partition_by:
-            try:
-                spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
-            except Exception as err:  # a new table has no folder yet, so nothing to recover
-                if "does not exist" not in str(err):
-                    raise
+            self._add(self._recorded())
 
     # reading ---------------------------------------------------------------------------------
 
@@ -113,72 +111,18 @@ class PartitionedTable:
     def is_empty(self) -> bool:
         return self.read().limit(1).count() == 0
 
-    # writing ---------------------------------------------------------------------------------
-
-    def _stage(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` once as a staging table in the shared checkpoint folder and read it back.
-
-        This cuts the lineage (the insert may replace partitions the rows
-        were computed from) and runs the computation exactly once.  Rows are
-        rebalanced on the partition columns: small partitions come together
-        in one task and file, large ones are split over several.  Staging
-        folders are new for every write and are left for the checkpoint
-        folder's retention.
-        """
-        folder = f"{checkpoint_root(self.spark)}/adtally-staging/{self.name}-{uuid.uuid4().hex}"
-        ordered = rows.select(*self.column_order)
-        if self.partition_by:
-            ordered = ordered.hint("rebalance", *[F.col(c) for c in self.partition_by])
-        ordered.write.mode("errorifexists").parquet(folder)
-        staged_schema = T.StructType([self.schema[c] for c in self.column_order])
-        return self.spark.read.schema(staged_schema).parquet(folder)
-
-    def overwrite_partitions(
-        self, rows: DataFrame, scope: Iterable[tuple] | None = None, owned: Callable[[tuple], bool] | None = None
-    ) -> None:
-        """Replace every partition that ``rows`` touches; empty the rest of ``scope``, or the stored ones that ``owned`` picks.
-
-        ``scope`` lists partition value tuples (in ``partition_by`` order)
-        that this change owns.  Rows outside the scope are refused.
-        """
-        scope = None if scope is None else {tuple(s) for s in scope}
-        staged = self._stage(rows)
-        present = {
-            tuple(r[c] for c in self.partition_by)
-            for r in staged.select(*self.partition_by).distinct().collect()
-        }
-        if scope is not None and not present <= scope:
-            raise ValueError(f"rows fall outside the partitions being replaced: {sorted(present - scope)[:5]}")
-        stale = set()
-        if scope is not None:
-            stale = (self.existing_partitions() & scope) - present
-        elif owned is not None:
-            stale = {p for p in self.existing_partitions() if owned(p)} - present
-        if present:
-            with _overwrite_mode(self.spark, "dynamic"):
-                staged.write.insertInto(self.name, overwrite=True)
-        for values in sorted(stale, key=str):
-            self._empty_partition(values)
-        self.spark.catalog.refreshTable(self.name)
-
-    def empty_partitions(self, values: Iterable[tuple]) -> None:
-        """Remove the rows of the given partitions (Spark's static overwrite with no rows)."""
-        for v in sorted(set(tuple(x) for x in values)):
-            self._empty_partition(v)
-        self.spark.catalog.refreshTable(self.name)
-
-    def existing_partitions(self) -> set[tuple]:
-        """Partition values registered in the catalog (metadata only, no scan)."""
-        if not self.partition_by:
-            return set()
+    def existing_partitions(self, column: str | None = None, values: Iterable = ()) -> set[tuple]:
+        """Partition values in the catalog (metadata only), of all partitions or those with ``column`` in ``values``."""
+        wanted = [f" PARTITION ({column} = {_sql_literal(v)})" for v in set(values)] if column else [""]
         out = set()
-        for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect():
-            parts = dict(kv.split("=", 1) for kv in row[0].split("/"))
-            out.add(tuple(self._parse(c, unquote(parts[c])) for c in self.partition_by))
+        for spec in wanted:
+            for row in self.spark.sql(f"SHOW PARTITIONS {self.name}{spec}").collect():
+                parts = dict(kv.split("=", 1) for kv in row[0].split("/"))
+                out.add(tuple(self._parse(c, unquote(parts[c])) for c in self.partition_by))
         return out
 
     def _parse(self, column: str, text: str):
-        if text == "__HIVE_DEFAULT_PARTITION__":
+        if text in ("__HIVE_DEFAULT_PARTITION__", "null"):
             return None
         kind = self.schema[column].dataType
         if isinstance(kind, T.DateType):
@@ -187,29 +131,118 @@ class PartitionedTable:
             return int(text)
         return text
 
-    def _empty_partition(self, values: tuple) -> None:
-        """Clear a partition with Spark's static overwrite, then drop it from the catalog.
+    # placing partitions ------------------------------------------------------------------------
+
+    def _spec(self, values: tuple) -> str:
+        return ", ".join(f"{c} = {_sql_literal(v)}" for c, v in zip(self.partition_by, values))
+
+    def _recorded(self) -> dict[str, str]:
+        """The folder of each partition by the record beside the rows."""
+        try:
+            record = self.spark.read.schema(PLACEMENTS).parquet(f"{self.path}/placements")
+        except AnalysisException as err:  # a new table has no record yet
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return {}
+        latest = record.groupBy("partition").agg(F.max_by("folder", "placed_at").alias("folder"))
+        return {r["partition"]: r["folder"] for r in latest.filter("folder is not null").collect()}
 
-        The table is external, so dropping the partition only forgets its
-        (now empty) folder; the catalog keeps listing exactly the partitions
-        that hold data.
+    def _record(self, folders: dict[str, str | None]) -> None:
+        now = dt.datetime.now(dt.timezone.utc)
+        rows = self.spark.createDataFrame([(spec, folder, now) for spec, folder in folders.items()], PLACEMENTS)
+        rows.coalesce(1).write.mode("append").parquet(f"{self.path}/placements")
+
+    def _add(self, folders: dict[str, str]) -> None:
+        if folders:
+            places = " ".join(f"PARTITION ({spec}) LOCATION {_sql_literal(folder)}" for spec, folder in folders.items())
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {places}")
+
+    def _drop(self, partitions: Iterable[tuple]) -> None:
+        specs = ", ".join(f"PARTITION ({self._spec(p)})" for p in partitions)
+        if specs:
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")
+
+    # writing ---------------------------------------------------------------------------------
+
+    def _write_rows(self, rows: DataFrame) -> tuple[str, dict[tuple, str]]:
+        """Write ``rows`` to a new folder of the table; returns it and the folder of each partition.
+
+        Rows are rebalanced on the partition columns: small partitions come
+        together in one task and file, large ones are split over several.
+        """
+        root = f"{self.path}/rows/{uuid.uuid4().hex}"
+        ordered = rows.select(*self.column_order).hint("rebalance", *[F.col(c) for c in self.partition_by])
+        ordered.write.partitionBy(*self.partition_by).mode("errorifexists").parquet(root)
+        folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")
+        places = self._written(root).select(*self.partition_by, folder).distinct().collect()
+        return root, {tuple(r[c] for c in self.partition_by): unquote(r["folder"]) for r in places}
+
+    def _written(self, root: str, *folders: str) -> DataFrame:
+        schema = T.StructType([self.schema[c] for c in self.column_order])
+        return self.spark.read.schema(schema).option("basePath", root).parquet(*(folders or (root,)))
+
+    def overwrite_partitions(
+        self, rows: DataFrame, scope: Iterable[tuple] | None = None, owned: tuple[str, set] | None = None
+    ) -> None:
+        """Replace every partition that ``rows`` touches, and remove the others that this change owns.
+
+        ``scope`` lists the partition value tuples (in ``partition_by`` order)
+        that it owns; rows outside are refused.  Or ``owned`` names a partition
+        column and its values: it owns all stored partitions with one of them.
         """
-        spec = ", ".join(f"{c} = {_sql_literal(v)}" for c, v in zip(self.partition_by, values))
+        _, folders = self._write_rows(rows)
+        if scope is None:
+            column, values = owned or (self.partition_by[0], {p[0] for p in folders})
+            known = self.existing_partitions(column, values)
+            stale = known - set(folders) if owned else set()
+        else:
+            scope = {tuple(s) for s in scope}
+            if not set(folders) <= scope:
+                raise ValueError(f"rows fall outside the partitions being replaced: {sorted(set(folders) - scope)[:5]}")
+            known = self.existing_partitions(self.partition_by[0], {p[0] for p in scope})
+            stale = (known & scope) - set(folders)
+        self._replace(folders, known, stale)
+
+    def _replace(self, folders: dict[tuple, str], known: set[tuple], stale: set[tuple]) -> None:
+        """Point partitions at their new folders; ``known`` ones are in the catalog, ``stale`` ones leave it."""
+        if folders or stale:
+            self._record({self._spec(p): folders.get(p) for p in [*folders, *stale]})
+        for p in known & set(folders):
+            self.spark.sql(f"ALTER TABLE {self.name} PARTITION ({self._spec(p)}) SET LOCATION {_sql_literal(folders[p])}")
+        self._add({self._spec(p): folder for p, folder in folders.items() if p not in known})
+        self._drop(stale)
+        self.spark.catalog.refreshTable(self.name)
+
+    def empty_partitions(self, partitions: Iterable[tuple]) -> None:
+        """Delete the rows of the given partitions (Spark's static overwrite with no rows), then forget them."""
+        partitions = set(partitions)
         data_cols = [c for c in self.column_order if c not in self.partition_by]
         nothing = ", ".join(f"CAST(NULL AS {self.schema[c].dataType.simpleString()}) AS `{c}`" for c in data_cols)
-        self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} PARTITION ({spec}) SELECT {nothing} WHERE false")
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({spec})")
+        for p in partitions:
+            self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} PARTITION ({self._spec(p)}) SELECT {nothing} WHERE false")
+        self._replace({}, partitions, partitions)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Replace the whole table with ``rows`` (an empty input leaves an empty table)."""
-        staged = self._stage(rows)
-        with _overwrite_mode(self.spark, "static"):
-            staged.write.insertInto(self.name, overwrite=True)
-        self.spark.catalog.refreshTable(self.name)
+        if self.partition_by:
+            _, folders = self._write_rows(rows)
+            known = self.existing_partitions()
+            self._replace(folders, known, known - set(folders))
+        else:
+            stage_table(rows.select(*self.column_order), self.name).write.insertInto(self.name, overwrite=True)
+            self.spark.catalog.refreshTable(self.name)
 
     def append(self, rows: DataFrame) -> None:
-        self._stage(rows).write.insertInto(self.name, overwrite=False)
-        self.spark.catalog.refreshTable(self.name)
+        """Add ``rows``: new partitions are placed as written, those that exist get further files."""
+        if self.partition_by:
+            root, folders = self._write_rows(rows)
+            known = self.existing_partitions(self.partition_by[0], {p[0] for p in folders}) & set(folders)
+            if known:
+                self._written(root, *[folders[p] for p in known]).write.insertInto(self.name, overwrite=False)
+            self._replace({p: folder for p, folder in folders.items() if p not in known}, set(), set())
+        else:
+            rows.select(*self.column_order).write.insertInto(self.name, overwrite=False)
+            self.spark.catalog.refreshTable(self.name)
 
     def write(self, rows: DataFrame, mode: str) -> None:
         """Write by ``append``, ``replace`` or ``fail`` (refuse when the table already holds rows)."""
