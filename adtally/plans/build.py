@@ -13,14 +13,15 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adtally.functions import expressions as X
 from adtally.operators import feeds, reconcile, rollup
 from adtally.operators import ledger as L
 from adtally.session import stage_table
 from adtally.sources import validate
-from adtally.sources.schemas import DAILY_EVENTS, GRAIN, REQUIRED, SSP_EXTERNAL, SYNDICATION
-from adtally.sources.store import LedgerTable, hour_slot
+from adtally.sources.schemas import DAILY_EVENTS, GRAIN, REQUIRED, SSP_EXTERNAL, SSP_REPORT, SYNDICATION
+from adtally.sources.store import LedgerTable, PartitionedTable, hour_slot
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,6 @@ class LedgerInputs:
     ssp: DataFrame
     partner_reports: DataFrame
     syndication: DataFrame
-    # True once the mapping's size was checked and it carries a broadcast hint if small.
 
     @classmethod
     def from_sources(cls, sources) -> "LedgerInputs":
@@ -66,21 +66,35 @@ DEFAULT = Options()
 # Reconciliation kinds, applied in this order by a ledger run.
 RECONCILIATIONS = ("gam", "partner")
 
-
-# --- validation ----------------------------------------------------------------------------
+# What an hourly run does, in order; a schedule may leave some steps to certain hours.
+REFRESH_HOURS = "hours"
+HOURLY_STEPS = (REFRESH_HOURS, *DAILY_EVENTS, *RECONCILIATIONS)
 
 
-def validate_events(events: DataFrame) -> None:
-    validate.require_not_null(events, REQUIRED["ad_events"], "ad_events")
+# --- validation ----------------------------------------------------------------------------
 
 
-def validate_inputs(inputs: LedgerInputs, events_in_scope: DataFrame | None = None) -> None:
+def validate_inputs(inputs: LedgerInputs, start: dt.date, end: dt.date) -> None:
     """Checks run before any write: the mapping is unique, required columns are filled.
 
-    Only the events a run reads are checked, so an hourly run scans two hours.
+    Of each source only the rows dated ``[start, end]`` are checked, which are
+    those a run reads, and rows without a time or date.  SSP rows without a
+    publisher are no error; they go to quarantine.
     """
     validate.require_unique_mapping(inputs.mapping)
-    validate_events(inputs.events if events_in_scope is None else events_in_scope)
+    dated = {
+        "ad_events": (inputs.events, "timestamp"),
+        "gam_data_transfer": (inputs.actuals, "timestamp"),
+        "ssp_report": (inputs.ssp, "report_date"),
+        "demand_partner_reports": (inputs.partner_reports, "report_date"),
+        "syndication_revenue": (inputs.syndication, "transaction_date"),
+    }
+    checked = {}
+    for name, (rows, column) in dated.items():
+        within = X.in_timestamp_dates if column == "timestamp" else X.in_dates
+        required = [c for c in REQUIRED[name] if (name, c) != ("ssp_report", "publisher_id")]
+        checked[name] = (rows.filter(within(column, start, end) | F.col(column).isNull()), required)
+    validate.require_not_null(checked)
 
 
 # --- pure plans ----------------------------------------------------------------------------
@@ -226,13 +240,22 @@ def reconcile_window(
 
 
 def build_transition(
-    ledger: DataFrame, inputs: LedgerInputs, run_date, current_hour: int, opts: Options = DEFAULT, stage=None
+    ledger: DataFrame,
+    inputs: LedgerInputs,
+    run_date,
+    current_hour: int,
+    opts: Options = DEFAULT,
+    stage=None,
+    steps=HOURLY_STEPS,
 ) -> DataFrame:
-    """One hourly run: refresh two hours, reload daily rows, reconcile GAM then partners."""
+    """One hourly run: refresh two hours, reload daily rows, reconcile GAM then partners; or some of these steps."""
+    if unknown := set(steps) - set(HOURLY_STEPS):
+        raise ValueError(f"unknown steps {sorted(unknown)}, choose from {HOURLY_STEPS}")
     start, end = X.lookback(run_date)
-    out = refresh_hours(ledger, inputs, run_date, current_hour, opts)
-    out = reload_daily(out, inputs, run_date)
-    return reconcile_window(out, inputs, start, end, opts, stage=stage)
+    out = refresh_hours(ledger, inputs, run_date, current_hour, opts) if REFRESH_HOURS in steps else ledger
+    out = reload_daily(out, inputs, run_date, [k for k in DAILY_EVENTS if k in steps])
+    kinds = [k for k in RECONCILIATIONS if k in steps]
+    return reconcile_window(out, inputs, start, end, opts, kinds=kinds, stage=stage) if kinds else out
 
 
 def restate_transition(ledger: DataFrame, inputs: LedgerInputs, run_date, opts: Options = DEFAULT, stage=None) -> DataFrame:
@@ -264,13 +287,26 @@ def apply_to_dates(ledger: LedgerTable, dates, transition) -> None:
     ledger.replace_slots(transition(current), _slot_scope(dates))
 
 
+def ssp_quarantine(ledger: LedgerTable) -> PartitionedTable:
+    """SSP report rows that could not enter the ledger, each with the reason, stored beside it by report date."""
+    schema = T.StructType([*SSP_REPORT.fields, T.StructField("reason", T.StringType())])
+    return PartitionedTable(ledger.spark, f"{ledger.path}_ssp_quarantine", schema, ["report_date"], "ssp_quarantine")
+
+
+def quarantine_ssp(ledger: LedgerTable, inputs: LedgerInputs, start: dt.date, end: dt.date) -> None:
+    """Replace the quarantined SSP rows dated ``[start, end]``."""
+    rows = feeds.ssp_external_rows(inputs.ssp, start, end)[1]
+    ssp_quarantine(ledger).overwrite_partitions(rows, [(d,) for d in X.date_span(start, end)])
+
+
 def run_hourly_rollup(ledger: LedgerTable, inputs: LedgerInputs, run_date, current_hour: int, opts: Options = DEFAULT, validated: bool = False) -> None:
     """Replace the refresh window's two hourly slots."""
-    start, end = X.hour_window(run_date, current_hour, opts.cross_midnight)
+    slots = rollup.window_slots(run_date, current_hour, opts.cross_midnight)
     if not validated:
-        validate_inputs(inputs, rollup.events_in_window(inputs.events, start, end))
+        days = [d for d, _ in slots]
+        validate_inputs(inputs, min(days), max(days))
     rows = hourly_rows(inputs, run_date, current_hour, opts)
-    ledger.replace_hours(rows, rollup.window_slots(run_date, current_hour, opts.cross_midnight))
+    ledger.replace_hours(rows, slots)
 
 
 def run_daily_loads(ledger: LedgerTable, inputs: LedgerInputs, run_date, kinds=(SSP_EXTERNAL, SYNDICATION)) -> None:
@@ -279,6 +315,7 @@ def run_daily_loads(ledger: LedgerTable, inputs: LedgerInputs, run_date, kinds=(
     dates = X.date_span(start, end)
     rows = []
     if SSP_EXTERNAL in kinds:
+        quarantine_ssp(ledger, inputs, start, end)
         rows.append(ssp_rows(inputs, start, end))
     if SYNDICATION in kinds:
         rows.append(syndication_rows(inputs, start, end))
@@ -295,22 +332,30 @@ def run_reconciliation(
 
 
 def run_ledger_build(
-    ledger: LedgerTable, inputs: LedgerInputs, run_date, current_hour: int, opts: Options = DEFAULT, validated: bool = False
+    ledger: LedgerTable,
+    inputs: LedgerInputs,
+    run_date,
+    current_hour: int,
+    opts: Options = DEFAULT,
+    validated: bool = False,
+    steps=HOURLY_STEPS,
 ) -> None:
-    """The hourly run, written as one staged replacement of the dates it touches."""
-    w_start, w_end = X.hour_window(run_date, current_hour, opts.cross_midnight)
-    if not validated:
-        validate_inputs(inputs, rollup.events_in_window(inputs.events, w_start, w_end))
+    """The hourly run, or some of its ``steps``, written as one staged replacement of the dates it touches."""
     start, end = X.lookback(run_date)
+    if not validated:
+        validate_inputs(inputs, start, end)
+    if SSP_EXTERNAL in steps:
+        quarantine_ssp(ledger, inputs, start, end)
     dates = set(X.date_span(start, end)) | {d for d, _ in rollup.window_slots(run_date, current_hour, opts.cross_midnight)}
-    apply_to_dates(ledger, dates, lambda cur: build_transition(cur, inputs, run_date, current_hour, opts, _stage_pairs))
+    apply_to_dates(ledger, dates, lambda cur: build_transition(cur, inputs, run_date, current_hour, opts, _stage_pairs, steps))
 
 
 def run_restatement(ledger: LedgerTable, inputs: LedgerInputs, run_date, opts: Options = DEFAULT, validated: bool = False) -> None:
     """Restate run_date's LOOKBACK after late reports and actuals land."""
-    if not validated:
-        validate.require_unique_mapping(inputs.mapping)
     start, end = X.lookback(run_date)
+    if not validated:
+        validate_inputs(inputs, start, end)
+    quarantine_ssp(ledger, inputs, start, end)
     apply_to_dates(ledger, X.date_span(start, end), lambda cur: restate_transition(cur, inputs, run_date, opts, _stage_pairs))
 
 
@@ -331,7 +376,7 @@ def run_backfill(
     are recorded after their write, and a restart redoes unfinished dates only.
     """
     start, end = X.as_date(start), X.as_date(end)
-    validate.require_unique_mapping(inputs.mapping)
+    validate_inputs(inputs, start, end)
     done = progress.finished() if progress is not None else set()
     todo = [d for d in X.date_span(start, end) if d not in done]
     batches: list[list[dt.date]] = []
@@ -342,7 +387,7 @@ def run_backfill(
             batches.append([d])
     for batch in batches:
         b_start, b_end = batch[0], batch[-1]
-        validate_events(inputs.events.filter(X.in_timestamp_dates("timestamp", b_start, b_end)))
+        quarantine_ssp(ledger, inputs, b_start, b_end)
         # The rollup feeds both the revenue update and the partner pairs; compute it once.
         hourly = stage_table(range_rows(inputs, b_start, b_end, opts), "hourly")
         rows = (
@@ -358,7 +403,7 @@ def run_backfill(
 def run_hourly_sequence(ledger: LedgerTable, inputs: LedgerInputs, run_date, opts: Options = DEFAULT) -> None:
     """Replay run_date's hourly runs 0..23 in order; run h sees only events ingested before hour h+1 ends."""
     d = X.as_date(run_date)
-    validate_inputs(inputs, inputs.events.filter(X.in_timestamp_dates("timestamp", d, d)))
+    validate_inputs(inputs, *X.lookback(d))
     for h in range(24):
         arrived = inputs.arrived_before(X.utc_instant(d, h + 1))
         run_ledger_build(ledger, arrived, d, h, opts, validated=True)
@@ -367,7 +412,7 @@ def run_hourly_sequence(ledger: LedgerTable, inputs: LedgerInputs, run_date, opt
 def run_rolling_restatement(ledger: LedgerTable, inputs: LedgerInputs, start, end, opts: Options = DEFAULT) -> None:
     """Replay the daily schedule: each date's 24 hours rolled up, then its LOOKBACK restated."""
     start, end = X.as_date(start), X.as_date(end)
-    validate_inputs(inputs, inputs.events.filter(X.in_timestamp_dates("timestamp", start, end)))
+    validate_inputs(inputs, X.lookback(start)[0], end)
     for d in X.date_span(start, end):
         w_start, w_end = X.lookback(d)
 

@@ -151,18 +151,25 @@ def partner_reconciliation_conserve(spark: SparkSession, tables_dir: str, run_da
 # --- composed runs -------------------------------------------------------------------------
 
 
-def ledger_build(spark: SparkSession, tables_dir: str, run_date=RUN_DATE, current_hour: int = CURRENT_HOUR) -> DataFrame:
-    """The hourly ledger run from an empty ledger; returns the stored ledger."""
+def ledger_build(
+    spark: SparkSession, tables_dir: str, run_date=RUN_DATE, current_hour: int = CURRENT_HOUR, steps=build.HOURLY_STEPS
+) -> DataFrame:
+    """The hourly ledger run (or some of its steps) from an empty ledger; returns the stored ledger."""
     inputs = inputs_of(spark, tables_dir)
     ledger = fresh_ledger(spark)
-    build.run_ledger_build(ledger, inputs, run_date, current_hour)
+    build.run_ledger_build(ledger, inputs, run_date, current_hour, steps=steps)
     return ledger.read()
 
 
-def ledger_backfill(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END, run_id: str | None = None) -> DataFrame:
-    """Rebuild the ledger for ``[start, end]``; returns the stored ledger."""
+def ledger_backfill(
+    spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END, run_id: str | None = None, ledger_path: str | None = None
+) -> DataFrame:
+    """Rebuild the ledger for ``[start, end]``; returns the stored ledger.
+
+    With the ``ledger_path`` and ``run_id`` of a run that stopped, only its unfinished dates are done.
+    """
     inputs = inputs_of(spark, tables_dir)
-    ledger = fresh_ledger(spark)
+    ledger = LedgerTable(spark, ledger_path) if ledger_path else fresh_ledger(spark)
     progress = BackfillProgress(spark, ledger.path + "_progress", run_id or "backfill")
     build.run_backfill(ledger, inputs, start, end, progress=progress)
     return ledger.read()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,13 +30,13 @@ def split_required(df: DataFrame, required: Iterable[str]) -> tuple[DataFrame, D
     return good, bad
 
 
-def require_not_null(df: DataFrame, required: Iterable[str], table: str) -> None:
-    """Fail when any required column holds a NULL (one aggregate pass, no collect of rows)."""
-    required = list(required)
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in required]).first()
-    bad = {c: counts[c] for c in required if counts[c]}
+def require_not_null(tables: dict[str, tuple[DataFrame, list[str]]]) -> None:
+    """Fail when a table's required columns hold a NULL; one job counts them for all (rows, columns) given by name."""
+    counts = [null_counts(rows, required).withColumn("table", F.lit(name)) for name, (rows, required) in tables.items()]
+    bad = reduce(DataFrame.unionByName, counts).filter("null_rows > 0").collect()
     if bad:
-        raise ValidationError(f"{table}: NULL in required columns {bad}")
+        found = ", ".join(f"{r['table']}.{r['column']} ({r['null_rows']} rows)" for r in bad)
+        raise ValidationError(f"NULL in required columns: {found}")
 
 
 def null_counts(df: DataFrame, required: Iterable[str]) -> DataFrame:
