@@ -202,7 +202,7 @@ def impression_match(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _span_parts(spark, tables_dir):
     inputs = inputs_of(spark, tables_dir)
-    hourly = build.range_rows(inputs, SPAN_START, SPAN_END)
+    hourly = build.span_hours(inputs, SPAN_START, SPAN_END)
     payers = reconcile.payer_groups(build.scoped_events(inputs, SPAN_START, SPAN_END, mapping=False))
     summed = reconcile.summed_reports(inputs.partner_reports, SPAN_START, SPAN_END)
     return inputs, hourly, payers, summed
@@ -230,7 +230,7 @@ def unreconciled_passthrough(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly rows of the span that neither reconciliation touches; they keep their estimate."""
     inputs, hourly, _, _ = _span_parts(spark, tables_dir)
     corrections = build.gam_corrections(inputs, SPAN_START, SPAN_END).unionByName(
-        build.partner_corrections(inputs, hourly, SPAN_START, SPAN_END)
+        build.partner_corrections(inputs, hourly, SPAN_START, SPAN_END, stage=build.stage_pairs)
     )
     return reconcile.unreconciled(hourly, corrections)
 
@@ -239,7 +239,7 @@ def grain_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly rows of the span matched to a correction on the ledger key, with the new revenue."""
     inputs, hourly, _, _ = _span_parts(spark, tables_dir)
     corrections = build.gam_corrections(inputs, SPAN_START, SPAN_END).unionByName(
-        build.partner_corrections(inputs, hourly, SPAN_START, SPAN_END)
+        build.partner_corrections(inputs, hourly, SPAN_START, SPAN_END, stage=build.stage_pairs)
     )
     return reconcile.corrected_rows(hourly, corrections)
 

@@ -1,7 +1,7 @@
 """Composed ledger runs, as pure DataFrame plans and as runs against a stored ledger.
 
 The pure forms (``*_frame``) return the ledger a run produces without
-writing anything; reports build on them.  The ``run_*`` forms apply the
+a stored ledger; reports build on them.  The ``run_*`` forms apply the
 same steps to a :class:`~adtally.sources.store.LedgerTable`, replacing only
 the partitions each step owns, so every run can be repeated safely.
 """
@@ -97,6 +97,15 @@ def validate_inputs(inputs: LedgerInputs, start: dt.date, end: dt.date) -> None:
     validate.require_not_null(checked)
 
 
+def stage_pairs(df: DataFrame) -> DataFrame:
+    return stage_table(df, "partner-pairs")
+
+
+def span_hours(inputs: LedgerInputs, start: dt.date, end: dt.date, opts: Options = DEFAULT) -> DataFrame:
+    """The hourly rows of ``[start, end]``, staged: the revenue update and the partner pairs both read them."""
+    return stage_table(range_rows(inputs, start, end, opts), "hourly")
+
+
 # --- pure plans ----------------------------------------------------------------------------
 
 
@@ -184,11 +193,11 @@ def reconciled(
 
 
 def backfill_frame(inputs: LedgerInputs, start, end, opts: Options = DEFAULT) -> DataFrame:
-    """The ledger rebuilt for ``[start, end]`` from all sources (nothing written)."""
+    """The ledger rebuilt for ``[start, end]`` from all sources; only intermediate results are written."""
     start, end = X.as_date(start), X.as_date(end)
-    hourly = range_rows(inputs, start, end, opts)
+    hourly = span_hours(inputs, start, end, opts)
     return (
-        reconciled(inputs, hourly, start, end, opts)
+        reconciled(inputs, hourly, start, end, opts, stage=stage_pairs)
         .unionByName(ssp_rows(inputs, start, end))
         .unionByName(syndication_rows(inputs, start, end))
     )
@@ -267,10 +276,6 @@ def restate_transition(ledger: DataFrame, inputs: LedgerInputs, run_date, opts:
 # --- runs against a stored ledger ----------------------------------------------------------
 
 
-def _stage_pairs(df: DataFrame) -> DataFrame:
-    return stage_table(df, "partner-pairs")
-
-
 def _slot_scope(dates) -> set[tuple[dt.date, str]]:
     return {(d, s) for d in dates for s in [hour_slot(h) for h in range(24)] + list(DAILY_EVENTS)}
 
@@ -328,7 +333,7 @@ def run_reconciliation(
     """Reconcile the stored hourly rows of ``[start, end]`` in place of their estimates."""
     start, end = X.as_date(start), X.as_date(end)
     hourly = ledger.read_dates(start, end, hourly_only=True)
-    ledger.rewrite(reconciled(inputs, hourly, start, end, opts, actuals_range, kinds, _stage_pairs))
+    ledger.rewrite(reconciled(inputs, hourly, start, end, opts, actuals_range, kinds, stage_pairs))
 
 
 def run_ledger_build(
@@ -347,7 +352,7 @@ def run_ledger_build(
     if SSP_EXTERNAL in steps:
         quarantine_ssp(ledger, inputs, start, end)
     dates = set(X.date_span(start, end)) | {d for d, _ in rollup.window_slots(run_date, current_hour, opts.cross_midnight)}
-    apply_to_dates(ledger, dates, lambda cur: build_transition(cur, inputs, run_date, current_hour, opts, _stage_pairs, steps))
+    apply_to_dates(ledger, dates, lambda cur: build_transition(cur, inputs, run_date, current_hour, opts, stage_pairs, steps))
 
 
 def run_restatement(ledger: LedgerTable, inputs: LedgerInputs, run_date, opts: Options = DEFAULT, validated: bool = False) -> None:
@@ -356,7 +361,7 @@ def run_restatement(ledger: LedgerTable, inputs: LedgerInputs, run_date, opts: O
     if not validated:
         validate_inputs(inputs, start, end)
     quarantine_ssp(ledger, inputs, start, end)
-    apply_to_dates(ledger, X.date_span(start, end), lambda cur: restate_transition(cur, inputs, run_date, opts, _stage_pairs))
+    apply_to_dates(ledger, X.date_span(start, end), lambda cur: restate_transition(cur, inputs, run_date, opts, stage_pairs))
 
 
 def run_backfill(
@@ -388,10 +393,9 @@ def run_backfill(
     for batch in batches:
         b_start, b_end = batch[0], batch[-1]
         quarantine_ssp(ledger, inputs, b_start, b_end)
-        # The rollup feeds both the revenue update and the partner pairs; compute it once.
-        hourly = stage_table(range_rows(inputs, b_start, b_end, opts), "hourly")
+        hourly = span_hours(inputs, b_start, b_end, opts)
         rows = (
-            reconciled(inputs, hourly, b_start, b_end, opts, actuals_range=(start, end), stage=_stage_pairs)
+            reconciled(inputs, hourly, b_start, b_end, opts, actuals_range=(start, end), stage=stage_pairs)
             .unionByName(ssp_rows(inputs, b_start, b_end))
             .unionByName(syndication_rows(inputs, b_start, b_end))
         )
@@ -418,6 +422,6 @@ def run_rolling_restatement(ledger: LedgerTable, inputs: LedgerInputs, start, en
 
         def transition(cur, d=d):
             refreshed = L.replace_hour_window(cur, range_rows(inputs, d, d, opts), [(d, h) for h in range(24)])
-            return restate_transition(refreshed, inputs, d, opts, _stage_pairs)
+            return restate_transition(refreshed, inputs, d, opts, stage_pairs)
 
         apply_to_dates(ledger, X.date_span(w_start, w_end), transition)

@@ -20,7 +20,7 @@ from adtally.operators import reconcile, rollup
 from adtally.plans import build, models, reports
 from adtally.plans.build import LedgerInputs, Options
 from adtally.plans.progress import BackfillProgress
-from adtally.session import checkpoint_root, new_work_dir, use_utc
+from adtally.session import checkpoint_root, new_work_dir, stage_table, use_utc
 from adtally.sources import ingest, validate
 from adtally.streaming import gam_match
 from adtally.streaming import rollup as stream_rollup
@@ -119,7 +119,7 @@ def _reconcile_job(spark, tables_dir, run_date, kind, opts) -> DataFrame:
     if kind == "gam":
         corrections = build.gam_corrections(inputs, start, end, opts)
     else:
-        corrections = build.partner_corrections(inputs, stored_before, start, end, opts)
+        corrections = build.partner_corrections(inputs, stored_before, start, end, opts, build.stage_pairs)
     build.run_reconciliation(ledger, inputs, start, end, opts, kinds=(kind,))
     after = ledger.read_dates(start, end, hourly_only=True)
     if kind == "gam":
@@ -176,7 +176,7 @@ def ledger_backfill(
 
 
 def backfill_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole-span backfilled ledger as a plan (nothing written), for reports."""
+    """The whole-span backfilled ledger as a plan, for reports."""
     return build.backfill_frame(inputs_of(spark, tables_dir), SPAN_START, SPAN_END)
 
 
@@ -271,16 +271,22 @@ def restatement_diff(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) ->
 
 def _span_hourly_and_corrections(spark, tables_dir):
     inputs = inputs_of(spark, tables_dir)
-    hourly = build.range_rows(inputs, SPAN_START, SPAN_END)
+    hourly = build.span_hours(inputs, SPAN_START, SPAN_END)
     return inputs, hourly
 
 
+def _span_gam_revenue(inputs: LedgerInputs) -> DataFrame:
+    """Ad-server revenue of the span by grain, staged: reports read it more than once."""
+    graded = build.scoped_events(inputs, SPAN_START, SPAN_END, mapping=True).filter(X.gam_events("network"))
+    prices = reconcile.actual_prices(inputs.actuals, SPAN_START, SPAN_END)
+    return stage_table(reconcile.gam_revenue_by_grain(graded, prices), "gam-revenue")
+
+
 def unreconciled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly rows of the backfilled ledger left at their estimate, with the reason."""
     inputs, hourly = _span_hourly_and_corrections(spark, tables_dir)
-    graded = build.scoped_events(inputs, SPAN_START, SPAN_END, mapping=True).filter(X.gam_events("network"))
-    gam = reconcile.gam_revenue_by_grain(graded, reconcile.actual_prices(inputs.actuals, SPAN_START, SPAN_END))
-    partner = build.partner_corrections(inputs, hourly, SPAN_START, SPAN_END)
+    gam = _span_gam_revenue(inputs)
+    partner = build.partner_corrections(inputs, hourly, SPAN_START, SPAN_END, stage=build.stage_pairs)
     return reports.unreconciled_rows(hourly, gam, partner)
 
 
@@ -289,7 +295,7 @@ def partner_allocation_conservation(spark: SparkSession, tables_dir: str) -> Dat
     inputs, hourly = _span_hourly_and_corrections(spark, tables_dir)
     payers = reconcile.payer_groups(build.scoped_events(inputs, SPAN_START, SPAN_END, mapping=False))
     summed = reconcile.summed_reports(inputs.partner_reports, SPAN_START, SPAN_END)
-    allocations = reconcile.partner_allocations(hourly, payers, summed)
+    allocations = reconcile.partner_allocations(hourly, payers, summed, stage=build.stage_pairs)
     return reports.partner_allocation_conservation(hourly, allocations, summed)
 
 
@@ -533,15 +539,14 @@ def partner_revenue_nowcast(spark: SparkSession, tables_dir: str, train_before=H
 
 def revenue_anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Property-hours of the backfilled ledger whose revenue departs sharply from the usual level."""
-    return models.revenue_anomaly_flags(hourly_revenue_series(spark, tables_dir))
+    return models.revenue_anomaly_flags(stage_table(hourly_revenue_series(spark, tables_dir), "revenue-series"))
 
 
 def ledger_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per date of the backfilled span: revenue at estimate versus backed by actual or reported figures."""
     inputs, hourly = _span_hourly_and_corrections(spark, tables_dir)
-    graded = build.scoped_events(inputs, SPAN_START, SPAN_END, mapping=True).filter(X.gam_events("network"))
-    gam = reconcile.gam_revenue_by_grain(graded, reconcile.actual_prices(inputs.actuals, SPAN_START, SPAN_END))
-    partner = build.partner_corrections(inputs, hourly, SPAN_START, SPAN_END)
+    gam = _span_gam_revenue(inputs)
+    partner = build.partner_corrections(inputs, hourly, SPAN_START, SPAN_END, stage=build.stage_pairs)
     daily = build.ssp_rows(inputs, SPAN_START, SPAN_END).unionByName(build.syndication_rows(inputs, SPAN_START, SPAN_END))
     reconciled = reconcile.update_revenue(hourly, gam.select(*GRAIN_COLUMNS, "revenue").unionByName(partner))
     return reports.ledger_freshness(reconciled, daily, gam, partner)

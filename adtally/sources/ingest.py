@@ -20,15 +20,17 @@ from pyspark.sql import types as T
 
 from adtally.functions import expressions as X
 from adtally.sources import validate
-from adtally.sources.scan import read_source
+from adtally.sources.scan import read_source, source_path
 from adtally.sources.schemas import REQUIRED, SOURCES
 from adtally.sources.store import PartitionedTable
 
 
 DELIVERY_DATE = "delivery_date"
 
-# What a measure holds where a delivery lacks its column.
-ABSENT_MEASURES = {"cpm": 0.0}
+# Columns that hold 0 where a delivery lacks them.
+MEASURES = {
+    "cpm", "cpm_usd", "impressions", "revenue_usd", "article_count", "flat_fee", "revenue_share", "total_revenue"
+}
 
 
 @dataclass(frozen=True)
@@ -89,7 +91,7 @@ class SourceTables:
 def split_source(raw: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     """Rows passing the required-column rule (with their partition date), and the rest with a reason."""
     spec = INGEST[name]
-    absent = {c: F.lit(v) for c, v in ABSENT_MEASURES.items() if c in SOURCES[name].names and c not in raw.columns}
+    absent = {f.name: F.lit(0).cast(f.dataType) for f in SOURCES[name].fields if f.name in MEASURES - set(raw.columns)}
     dated = raw.withColumns(absent) if absent else raw
     if spec.derive_from:
         dated = dated.withColumn(spec.date_column, spec.date_expr())
@@ -116,8 +118,11 @@ def deliver_in_turn(raw: DataFrame, tables: SourceTables) -> None:
 
 
 def ingest_file(spark: SparkSession, tables_dir: str, name: str, out_path: str) -> SourceTables:
+    """Load a source file; a measure that the file lacks is stored as 0."""
     tables = SourceTables(spark, name, out_path)
-    ingest(read_source(spark, tables_dir, name), name, tables)
+    delivered = set(spark.read.parquet(source_path(tables_dir, name)).columns)
+    raw = read_source(spark, tables_dir, name)
+    ingest(raw.drop(*(MEASURES - delivered)), name, tables)
     return tables
 
 

@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from adtally.sources.ingest import SourceTables, ingest
+from adtally.sources.ingest import SourceTables, ingest, ingest_file
 from adtally.sources.schemas import AD_EVENTS
 
 
@@ -35,3 +35,12 @@ def test_deliveries_keep_each_other_and_replace_themselves(spark):
     assert urls(tables.quarantine) == [] and len(urls(tables.table)) == 4
     ingest(late.drop("cpm"), "ad_events", tables)
     assert tables.table.read().filter(F.col("url") == "late").first()["cpm"] == 0.0
+
+
+def test_measures_that_a_file_lacks_are_zero(spark):
+    folder = tempfile.mkdtemp(prefix="partial-")
+    report = spark.createDataFrame([(dt.date(2026, 5, 4), "pub", "display", 3)], "report_date date, publisher_id string, placement_type string, impressions bigint")
+    report.write.parquet(f"{folder}/ssp_report.parquet")
+    tables = ingest_file(spark, folder, "ssp_report", f"{folder}/stored")
+    assert [(r.impressions, r.revenue_usd) for r in tables.table.read().collect()] == [(3, 0.0)]
+    assert tables.quarantine.is_empty()

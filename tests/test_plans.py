@@ -3,7 +3,9 @@
 import datetime as dt
 import tempfile
 
-from adtally.plans import build
+import pytest
+
+from adtally.plans import build, jobs
 from adtally.sources.scan import Sources
 from adtally.sources.store import LedgerTable
 
@@ -53,3 +55,12 @@ def test_stored_ledger_reads_prune_partitions(spark):
     assert "PartitionFilters" in text
     filters = [line for line in text.splitlines() if line.startswith("PartitionFilters")][0]
     assert "date" in filters and "slot" in filters
+
+
+@pytest.mark.parametrize(
+    "report", [jobs.daily_revenue_by_property, jobs.unreconciled_rows, jobs.hourly_revenue_series, jobs.ledger_freshness, jobs.revenue_anomaly_flags]
+)
+def test_reports_scan_events_few_times(spark, report):
+    text = formatted(report(spark, f"{data_root()}/sf0.001"))
+    # Two more scans feed staged results: the hourly rows and the partner pairs.
+    assert text.count("/ad_events.parquet]") <= 1
