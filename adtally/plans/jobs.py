@@ -460,7 +460,7 @@ def event_retention_purge(spark: SparkSession, tables_dir: str, as_of=dt.date(20
     tables = ingest.ingest_file(spark, tables_dir, "ad_events", new_work_dir(spark, "events"))
     cutoff = X.as_date(as_of) - dt.timedelta(days=retention_days - 1)
     ingest.purge_before(tables.table, cutoff)
-    return tables.table.read().drop("event_date")
+    return tables.table.read().drop("event_date", ingest.DELIVERY_DATE)
 
 
 # --- streaming -----------------------------------------------------------------------------

@@ -58,9 +58,16 @@ def test_stored_ledger_reads_prune_partitions(spark):
 
 
 @pytest.mark.parametrize(
-    "report", [jobs.daily_revenue_by_property, jobs.unreconciled_rows, jobs.hourly_revenue_series, jobs.ledger_freshness, jobs.revenue_anomaly_flags]
+    "report, scans",
+    [
+        (jobs.daily_revenue_by_property, 1),
+        (jobs.unreconciled_rows, 1),
+        (jobs.hourly_revenue_series, 2),  # the second lists all properties, also those without events in the span
+        (jobs.ledger_freshness, 1),
+        (jobs.revenue_anomaly_flags, 1),
+    ],
 )
-def test_reports_scan_events_few_times(spark, report):
+def test_reports_scan_events_few_times(spark, report, scans):
     text = formatted(report(spark, f"{data_root()}/sf0.001"))
     # Two more scans feed staged results: the hourly rows and the partner pairs.
-    assert text.count("/ad_events.parquet]") <= 1
+    assert text.count("/ad_events.parquet]") <= scans
