@@ -9,7 +9,8 @@ values are equally likely.  A text's score is the log10 probability of its
 bytes and of its end.
 
 The trie is never in one place.  Documents are dealt into blocks; each block
-sends its distinct (context, byte) pairs and words once.  Tasks that each own
+sends its distinct (context, byte) pairs and words once, sorted and packed into
+one row per receiving task.  Tasks that each own
 the contexts with certain last three bytes add up the counts, work out the
 probabilities and return them to the blocks that asked.  Only the counts of
 contexts of up to two bytes, at most 2**24 numbers, are broadcast.
@@ -166,6 +167,30 @@ def _look_up(sorted_keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) ->
     return np.where(sorted_keys[at] == wanted, values[at], 0)
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """Numbers as bytes, first all their lowest bytes, then the next: the high ones, mostly alike, compress well."""
+    return values.view("u1").reshape(len(values), values.itemsize).T.tobytes()
+
+
+def _unpack(data: bytes, kind: str) -> np.ndarray:
+    return np.frombuffer(data, "u1").reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def _pack_keys(keys: np.ndarray) -> bytes:
+    """Ascending keys as packed differences."""
+    return _pack(np.diff(keys, prepend=np.int64(0)))
+
+
+def _unpack_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(data, "<i8"))
+
+
+def _shard(keys: np.ndarray, shards: int) -> np.ndarray:
+    """The task that owns each key: pairs go by the last three bytes of their context, words by their hash."""
+    owned = np.where(keys >= 0, keys >> 8 * (ORDER - SHARED_ORDER), keys >> 32).view("u8")
+    return ((owned * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(shards)).astype(np.int32)
+
+
 def _short_counts(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Counts of all (two-byte context, byte) pairs of the training texts: at most 2**24 rows."""
 
@@ -183,8 +208,8 @@ def _short_counts(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return table["key"].to_numpy(np.int64), table["n"].to_numpy(np.int64)
 
 
-def _block_keys(group: pa.Table) -> pa.Table:
-    """A block's distinct pairs and words with their training counts."""
+def _block_keys(group: pa.Table, shards: int) -> pa.Table:
+    """A block's distinct pairs and words with their training counts, one row per shard."""
     block, texts, held = group["block"][0].as_py(), group["t"].to_pylist(), group["held_out"].to_pylist()
     pairs = [np.zeros((2, 0), dtype=np.int64)]
     known: Counter[bytes] = Counter()
@@ -204,8 +229,55 @@ def _block_keys(group: pa.Table) -> pa.Table:
     tokens = np.fromiter(map(_word_key, known), np.int64, len(known)) if known else np.zeros(0, np.int64)
     keys = np.concatenate([keys, tokens])
     n = np.concatenate([n, np.fromiter(known.values(), np.int64, len(known))])
+    shard = _shard(keys, shards)
+    order = np.lexsort((keys, shard))
+    keys, n, shard = keys[order], n[order], shard[order]
+    edges = np.flatnonzero(np.diff(shard, prepend=-1, append=-1))
+    spans = [slice(a, b) for a, b in zip(edges[:-1], edges[1:])]
     pa.default_memory_pool().release_unused()
-    return pa.table({"block": pa.array(np.full(len(keys), block, np.int32)), "key": keys, "n": n})
+    return pa.table({
+        "shard": shard[edges[:-1]], "block": pa.array([block] * len(spans), pa.int32()),
+        "keys": pa.array([_pack_keys(keys[at]) for at in spans], pa.binary()),
+        "n": pa.array([_pack(n[at].astype("<u4")) for at in spans], pa.binary()),
+    })
+
+
+def _answer(group: pa.Table, short: tuple[np.ndarray, np.ndarray]) -> pa.Table:
+    """For each block that asked: its keys, their counts if words, else their scores.
+
+    The first row also says how many different words of training this shard has, and how many in all.
+    """
+    asked = [_unpack_keys(k) for k in group["keys"].to_pylist()]
+    codes, found = pd.factorize(np.concatenate(asked))
+    n = np.concatenate([_unpack(c, "<u4") for c in group["n"].to_pylist()])
+    counts = np.bincount(codes, n, len(found)).astype(np.int64)
+    pairs = found >= 0
+    scores = np.zeros(len(found), dtype="<f4")
+    scores[pairs] = pair_scores(found[pairs], counts[pairs], short)
+    learned = counts[~pairs & (counts > 0)]
+    rows, at = [], 0
+    for keys in asked:
+        mine, n_words = codes[at : at + len(keys)], int(np.searchsorted(keys, 0))
+        rows.append((_pack(counts[mine[:n_words]]), _pack(scores[mine[n_words:]])))
+        at += len(keys)
+    rest = [0] * (len(rows) - 1)
+    return pa.table({
+        "block": group["block"], "keys": group["keys"],
+        "counts": pa.array([r[0] for r in rows], pa.binary()), "scores": pa.array([r[1] for r in rows], pa.binary()),
+        "vocabulary": pa.array([len(learned), *rest], pa.int64()), "train_tokens": pa.array([int(learned.sum()), *rest], pa.int64()),
+    })
+
+
+def _answered(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """A block's keys in ascending order, and the count or score of each."""
+    keys = [_unpack_keys(k) for k in answers["keys"].to_pylist()]
+    values = [
+        np.concatenate([_unpack(c, "<i8"), _unpack(s, "<f4")])
+        for c, s in zip(answers["counts"].to_pylist(), answers["scores"].to_pylist())
+    ]
+    every, value = np.concatenate(keys), np.concatenate(values)
+    order = np.argsort(every)
+    return every[order], value[order]
 
 
 def score_texts(docs: DataFrame, held_out: Column, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -221,40 +293,18 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", doc_id: s
         F.pmod(F.xxhash64(F.col(doc_id), F.col(text)), F.lit(blocks)).cast("int").alias("block"),
     )
     short = docs.sparkSession.sparkContext.broadcast(_short_counts(rows))
-    asked = rows.groupBy("block").applyInArrow(_block_keys, "block int, key bigint, n bigint")
-    # Pairs go by the last three bytes of their context, words by their hash.
-    shard = F.when(F.col("key") >= 0, F.shiftright("key", 8 * (ORDER - SHARED_ORDER))).otherwise(F.shiftright("key", 32))
-
-    def answer(group: pa.Table) -> pa.Table:
-        keys, n, block = (group[c].to_numpy() for c in ("key", "n", "block"))
-        codes, found = pd.factorize(keys)
-        counts = np.bincount(codes, n, len(found)).astype(np.int64)
-        pairs = found >= 0
-        value = counts.astype(float)
-        value[pairs] = pair_scores(found[pairs], counts[pairs], short.value)
-        learned = ~pairs & (counts > 0)
-        # A last row for no block: the words of training here, and how many are different.
-        return pa.table({
-            "block": pa.array(np.append(block, -1), pa.int32()),
-            "key": np.append(keys, int(learned.sum())),
-            "value": np.append(value[codes], float(counts[learned].sum())),
-        })
-
     shards = 2 * blocks
-    answers = (
-        asked.withColumn("shard", F.pmod(F.xxhash64(shard), F.lit(shards)).cast("int"))
-        .groupBy("shard").applyInArrow(answer, "block int, key bigint, value double")
+    asked = rows.groupBy("block").applyInArrow(lambda texts: _block_keys(texts, shards), "shard int, block int, keys binary, n binary")
+    answers = asked.groupBy("shard").applyInArrow(
+        lambda group: _answer(group, short.value),
+        "block int, keys binary, counts binary, scores binary, vocabulary bigint, train_tokens bigint",
     )
     names = ["doc_id", "held_out", "n_tokens", "n_known", "known_score", "score", "n_bytes", "vocabulary", "train_tokens"]
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, value = answers["key"].to_numpy(), answers["value"].to_numpy()
-        if not texts.num_rows:
-            # The rows for no block.
-            none = [pa.array([None], t) for t in kinds[:7]]
-            return pa.table([*none, pa.array([int(keys.sum())]), pa.array([int(value.sum())])], names=names)
-        order = np.argsort(keys)
-        keys, value = keys[order], value[order]
+        keys, value = _answered(answers)
+        # The first row carries the words of training that this block was told of.
+        seen = sum(answers["vocabulary"].to_pylist()), sum(answers["train_tokens"].to_pylist())
         out = []
         cache: dict[bytes, float] = {}
         ids, held = texts["doc_id"].to_pylist(), texts["held_out"].to_pylist()
@@ -271,7 +321,8 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", doc_id: s
             cache.update(zip(fresh, value[np.searchsorted(keys, hashed)].tolist()))
             for doc, total, text in zip(split, sums.tolist(), part):
                 n = np.array([cache[w] for w in doc])
-                out.append((ids[at], held[at], len(doc), int((n > 0).sum()), float(np.log10(n + 1).sum()), total, len(text), 0, 0))
+                out.append((ids[at], held[at], len(doc), int((n > 0).sum()), float(np.log10(n + 1).sum()), total, len(text), *seen))
+                seen = 0, 0
                 at += 1
         return pa.table([pa.array(c, t) for c, t in zip(zip(*out), kinds)], names=names)
 
@@ -284,9 +335,9 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", doc_id: s
         ),
         "text-scores",
     )
-    words_seen = scored.filter("n_tokens is null").agg(F.sum("vocabulary").alias("v"), F.sum("train_tokens").alias("n")).first()
+    words_seen = scored.agg(F.sum("vocabulary").alias("v"), F.sum("train_tokens").alias("n")).first()
     n, v = words_seen["n"] or 0, words_seen["v"] or 0
-    return scored.filter("n_tokens is not null").select(
+    return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"),
         (F.col("known_score") - F.col("n_tokens") * F.log10(F.lit(float(n + v + 1)))).alias("base_score"),
         "score", "n_bytes",
