@@ -515,7 +515,8 @@ def streaming_gam_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     _await(gam_match.start_gam_match(events, transfers, pairs_path, events_path, f"{work}/checkpoints"))
     stored_events = spark.read.schema(SOURCE_SCHEMAS["ad_events"]).parquet(events_path)
     stored_pairs = spark.read.schema(gam_match.PAIR_SCHEMA).parquet(pairs_path)
-    return gam_match.priced_events(stored_events, stored_pairs)
+    late = gam_match.late_pairs(stored_events, Sources(spark, tables_dir).actuals)
+    return gam_match.priced_events(stored_events, stored_pairs.unionByName(late))
 
 
 # --- learned estimates ---------------------------------------------------------------------

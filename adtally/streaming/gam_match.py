@@ -2,8 +2,9 @@
 
 Two streams are joined on lower-cased session and line item, with the
 transfer row's time within one hour of the event's either way.  Watermarks
-on both sides bound the join state.  The join emits matched pairs only;
-pairs and the GAM events themselves go to append-only, checkpointed file
+on both sides bound the join state to events that arrive within ``MAX_DELAY``;
+older ones are paired in the batch step, so the result does not depend on how
+the input falls into micro-batches.  The join emits matched pairs only; pairs and the GAM events themselves go to append-only, checkpointed file
 sinks (exactly once across restarts), and a batch step combines them into
 one row per event: its pair count and its revenue at actual prices.
 """
@@ -20,6 +21,7 @@ from adtally.sources.schemas import AD_EVENTS, GAM_DATA_TRANSFER
 
 EVENT_COLUMNS = [f.name for f in AD_EVENTS.fields]
 MATCH_WINDOW = "INTERVAL 1 HOUR"
+MAX_DELAY = "6 days"
 
 
 def transfer_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -35,40 +37,42 @@ def keyed_gam_events(events: DataFrame) -> DataFrame:
     )
 
 
-def matched_pairs(events: DataFrame, transfers: DataFrame, watermark: str = "1 day") -> DataFrame:
-    """Event x transfer pairs on impression key within one hour (stream-stream inner join).
+def _on_time() -> F.Column:
+    """Did the event arrive soon enough for the join state to hold its transfers?"""
+    return F.coalesce(F.col("timestamp") >= F.col("ingested_at") - F.expr(f"INTERVAL {MAX_DELAY}"), F.lit(False))
 
-    Watermarks and the time range use each side's time shifted by one day:
-    Spark treats rows at or before the watermark as late, and its first
-    watermark is the epoch, so placeholder times stamped exactly at the epoch
-    would otherwise be dropped from the first micro-batch.
-    """
-    shift = F.expr("INTERVAL 1 DAY")
-    e = (
-        keyed_gam_events(events)
-        .withColumn("e_time", F.col("timestamp") + shift)
-        .withWatermark("e_time", watermark)
-        .alias("e")
-    )
-    t = (
-        transfers.select(
-            (F.col("timestamp") + shift).alias("t_time"),
-            X.case_fold("session_id").alias("t_session"),
-            F.col("line_item_id").alias("t_line_item"),
-            F.col("cpm_usd"),
-        )
-        .withWatermark("t_time", watermark)
-        .alias("t")
+
+def _price_rows(transfers: DataFrame) -> DataFrame:
+    return transfers.select(
+        F.col("timestamp").alias("t_time"),
+        X.case_fold("session_id").alias("t_session"),
+        F.col("line_item_id").alias("t_line_item"),
+        F.col("cpm_usd"),
     )
+
+
+def _pairs(events: DataFrame, prices: DataFrame) -> DataFrame:
+    e, t = events.alias("e"), prices.alias("t")
     cond = (
         (X.case_fold(F.col("e.sessionid")) == F.col("t.t_session"))
         & (F.col("e.line_item") == F.col("t.t_line_item"))
-        & (F.col("t.t_time") >= F.col("e.e_time") - F.expr(MATCH_WINDOW))
-        & (F.col("t.t_time") <= F.col("e.e_time") + F.expr(MATCH_WINDOW))
+        & (F.col("t.t_time") >= F.col("e.timestamp") - F.expr(MATCH_WINDOW))
+        & (F.col("t.t_time") <= F.col("e.timestamp") + F.expr(MATCH_WINDOW))
     )
     return e.join(t, cond, "inner").select(*[F.col(f"e.{c}") for c in EVENT_COLUMNS], "cpm_usd")
 
 
+def matched_pairs(events: DataFrame, transfers: DataFrame) -> DataFrame:
+    """Event x transfer pairs on impression key within one hour (stream-stream inner join), for events on time."""
+    on_time = keyed_gam_events(events).filter(_on_time()).withWatermark("timestamp", MAX_DELAY)
+    return _pairs(on_time, _price_rows(transfers).withWatermark("t_time", MAX_DELAY))
+
+
+def late_pairs(gam_events: DataFrame, transfers: DataFrame) -> DataFrame:
+    """The pairs of stored events that arrived too late for the stream, such as those with a placeholder time."""
+    return _pairs(gam_events.filter(~_on_time()), _price_rows(transfers))
+
+
 def start_gam_match(
     events: DataFrame,
     transfers: DataFrame,
@@ -76,11 +80,10 @@ def start_gam_match(
     events_path: str,
     checkpoint: str,
     available_now: bool = True,
-    watermark: str = "1 day",
 ) -> list[StreamingQuery]:
     """Start the pair stream and the GAM-event stream, each to its own file sink."""
     pair_q = (
-        matched_pairs(events, transfers, watermark)
+        matched_pairs(events, transfers)
         .writeStream.format("parquet")
         .option("checkpointLocation", f"{checkpoint}/pairs")
         .option("path", pairs_path)

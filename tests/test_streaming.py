@@ -54,9 +54,10 @@ def test_streaming_rollup_resumes_without_double_counting(spark):
 
 
 def test_gam_match_resumes_without_losing_pairs(spark):
-    src = Sources(spark, f"{data_root()}/sf0.001")
+    """Six batches, with events days late and events with a placeholder time among them."""
+    src = Sources(spark, f"{data_root()}/sf0.01")
     work = tempfile.mkdtemp(prefix="stream-gam-")
-    ev_parts = arrival_parts(src.events, 3).cache()
+    ev_parts = arrival_parts(src.events, PARTS).cache()
     tr = src.actuals.withColumn("_part", F.lit(1))
 
     def run():
@@ -68,13 +69,14 @@ def test_gam_match_resumes_without_losing_pairs(spark):
     land(ev_parts, f"{work}/events_in", 1)
     land(tr, f"{work}/transfers_in", 1)
     run()
-    land(ev_parts, f"{work}/events_in", 2)
-    land(ev_parts, f"{work}/events_in", 3)
+    for part in range(2, PARTS + 1):
+        land(ev_parts, f"{work}/events_in", part)
     run()
-    streamed = gam_match.priced_events(
-        spark.read.parquet(f"{work}/events"), spark.read.parquet(f"{work}/pairs")
-    )
-    batch = jobs.streaming_gam_match(spark, f"{data_root()}/sf0.001")
+    events = spark.read.parquet(f"{work}/events")
+    late = gam_match.late_pairs(events, src.actuals)
+    assert late.count() > 0
+    streamed = gam_match.priced_events(events, spark.read.parquet(f"{work}/pairs").unionByName(late))
+    batch = jobs.streaming_gam_match(spark, f"{data_root()}/sf0.01")
     assert_same_rows(streamed.collect(), batch.collect())
 
 
