@@ -1,7 +1,7 @@
 """Learned estimates: actual ad-server prices, partner revenue before reports, revenue anomalies.
 
 All three are fitted with grouped aggregates - medians and ratio estimators
-per segment, with coarser segments as fallback - so training is a couple of
+per segment, drawn towards coarser segments where rows are few - so training is a couple of
 distributed aggregations and scoring a join against small model tables.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions import expressions as X
 from adtally.operators import reconcile
+from adtally.session import stage_table
 
 MEDIAN_ACCURACY = 10_000
 
@@ -44,7 +45,7 @@ def cpm_examples(events: DataFrame, actuals: DataFrame) -> DataFrame:
 CPM_SEGMENTS = [["adunit"], ["organization_id", "media_type"], ["media_type"]]
 
 
-def fit_cpm_model(examples: DataFrame, train_before: dt.date, min_support: int = 10) -> dict[str, DataFrame]:
+def fit_cpm_model(examples: DataFrame, train_before: dt.date) -> dict[str, DataFrame]:
     """Median actual/estimate ratio per segment, over examples dated before ``train_before``."""
     train = examples.filter(
         F.col("label").isNotNull() & (F.col("date") < F.lit(train_before)) & (F.col("cpm") > 0)
@@ -53,27 +54,30 @@ def fit_cpm_model(examples: DataFrame, train_before: dt.date, min_support: int =
     for i, seg in enumerate(CPM_SEGMENTS):
         model[f"seg{i}"] = (
             train.groupBy(*seg)
-            .agg(_median("ratio").alias(f"ratio{i}"), F.count(F.lit(1)).alias("n"))
-            .filter(F.col("n") >= min_support)
-            .drop("n")
+            .agg(_median("ratio").alias(f"ratio{i}"), F.count(F.lit(1)).alias(f"n{i}"))
         )
     model["global"] = train.agg(_median("ratio").alias("ratio_all"), _median("label").alias("label_all"))
     return model
 
 
-def predict_cpm(examples: DataFrame, model: dict[str, DataFrame]) -> DataFrame:
+def predict_cpm(examples: DataFrame, model: dict[str, DataFrame], parent_weight: int = 10) -> DataFrame:
+    """Estimate times learned ratio; a coarser segment's ratio counts as ``parent_weight`` rows of the finer one."""
     scored = examples
     for i, seg in enumerate(CPM_SEGMENTS):
         scored = scored.join(model[f"seg{i}"], seg, "left")
     glob = model["global"].first()
-    ratio = F.coalesce(*[F.col(f"ratio{i}") for i in range(len(CPM_SEGMENTS))], F.lit(glob["ratio_all"] or 1.0))
+    ratio = F.lit(glob["ratio_all"] or 1.0)
+    for i in reversed(range(len(CPM_SEGMENTS))):
+        own = F.coalesce(F.col(f"ratio{i}") * F.col(f"n{i}"), F.lit(0.0))
+        ratio = (own + parent_weight * ratio) / (F.coalesce(f"n{i}", F.lit(0)) + parent_weight)
     predicted = F.when(F.col("cpm") > 0, F.col("cpm") * ratio).otherwise(F.lit(glob["label_all"] or 0.0))
     return scored.withColumn("predicted_cpm", F.greatest(predicted, F.lit(0.0)))
 
 
 def actual_cpm_model(events: DataFrame, actuals: DataFrame, holdout_start: dt.date) -> DataFrame:
     """Predicted actual CPM for every GAM event, from a model trained before ``holdout_start``."""
-    examples = cpm_examples(events, actuals)
+    used = ["timestamp", "sessionid", "line_item", "organization_id", "cpm", "adunit", "media_type", "date", "label"]
+    examples = stage_table(cpm_examples(events, actuals).select(*used), "cpm-examples")
     model = fit_cpm_model(examples, holdout_start)
     return predict_cpm(examples, model).select(
         "timestamp", "sessionid", "line_item", "organization_id", "cpm", "predicted_cpm"
@@ -110,13 +114,14 @@ def _ratio_model(train: DataFrame, keys: list[str] | None):
     return train.groupBy(*keys).agg(ratio) if keys else train.agg(ratio)
 
 
-def _apply_ratio(df: DataFrame, keys: list[str] | None, model) -> DataFrame:
+def _apply_ratio(df: DataFrame, keys: list[str] | None, model, name: str = "_ratio") -> DataFrame:
     if keys is None:
-        return df.withColumn("_ratio", F.lit(1.0))
+        return df.withColumn(name, F.lit(1.0))
     if not keys:
         value = model.first()["_ratio"]
-        return df.withColumn("_ratio", F.lit(value if value is not None else 1.0))
-    return df.join(model, keys, "left").withColumn("_ratio", F.coalesce("_ratio", F.lit(1.0)))
+        return df.withColumn(name, F.lit(value if value is not None else 1.0))
+    model = model.withColumnRenamed("_ratio", name)
+    return df.join(model, keys, "left").withColumn(name, F.coalesce(name, F.lit(1.0)))
 
 
 def partner_revenue_nowcast(
@@ -134,19 +139,18 @@ def partner_revenue_nowcast(
     keys = ["report_date", "partner_name", "property_code", "geo"]
     est = partner_estimates(events)
     rep = reconcile.summed_reports(reports).select(*keys, F.col("report_revenue").alias("reported_revenue"))
-    both = est.join(rep, keys, "left")
+    both = stage_table(est.join(rep, keys, "left"), "partner-examples")
     reported = F.col("reported_revenue").isNotNull()
     train = both.filter(reported & (F.col("report_date") < F.lit(train_before)))
     split = train_before - dt.timedelta(days=validation_days)
     fit, check = train.filter(F.col("report_date") < F.lit(split)), train.filter(F.col("report_date") >= F.lit(split))
 
-    def error(name: str) -> float:
-        cand = NOWCAST_CANDIDATES[name]
-        scored = _apply_ratio(check, cand, _ratio_model(fit, cand))
-        value = scored.agg(F.avg(F.abs(F.col("_ratio") * F.col("estimated_revenue") - F.col("reported_revenue")))).first()[0]
-        return float("inf") if value is None else value
-
-    chosen = min(NOWCAST_CANDIDATES, key=error)
+    for name, cand in NOWCAST_CANDIDATES.items():
+        check = _apply_ratio(check, cand, _ratio_model(fit, cand), f"_{name}")
+    errors = check.agg(
+        *[F.avg(F.abs(F.col(f"_{n}") * F.col("estimated_revenue") - F.col("reported_revenue"))).alias(n) for n in NOWCAST_CANDIDATES]
+    ).first()
+    chosen = min(NOWCAST_CANDIDATES, key=lambda name: float("inf") if errors[name] is None else errors[name])
     cand = NOWCAST_CANDIDATES[chosen]
     scored = _apply_ratio(both, cand, _ratio_model(train, cand))
     return scored.select(
