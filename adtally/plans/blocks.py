@@ -3,11 +3,14 @@
 Each job applies one operator - a scan, filter, join, aggregate, scalar
 expression or ledger write - to the full source tables with the ledger's
 default parameters, calling the same function the composed runs call.
-They let a data team inspect one step in isolation.
+They let a data team inspect one step in isolation.  Jobs with ``start`` and
+``end`` cover every date found in the tables unless these are given.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,7 +19,7 @@ from adtally.functions import expressions as X
 from adtally.operators import feeds, reconcile, rollup
 from adtally.operators import ledger as L
 from adtally.plans import build
-from adtally.plans.jobs import RUN_DATE, CURRENT_HOUR, SPAN_END, SPAN_START, fresh_ledger, inputs_of
+from adtally.plans.jobs import RUN_DATE, CURRENT_HOUR, fresh_ledger, inputs_of
 from adtally.session import new_work_dir, use_utc
 from adtally.sources import ingest, validate
 from adtally.sources.scan import Sources
@@ -28,6 +31,19 @@ def _lookback():
     return X.lookback(RUN_DATE)
 
 
+def _span(inputs: build.LedgerInputs, start=None, end=None) -> tuple[dt.date, dt.date]:
+    """``start`` and ``end``; one that is None is the first or last date found in the dated tables."""
+    if start is None or end is None:
+        times = [rows.select(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")) for rows in (inputs.events, inputs.actuals)]
+        found = times[0].unionByName(times[1]).select(X.event_date("lo").alias("lo"), X.event_date("hi").alias("hi"))
+        for rows, day in ((inputs.ssp, "report_date"), (inputs.partner_reports, "report_date"), (inputs.syndication, "transaction_date")):
+            found = found.unionByName(rows.select(F.min(day).alias("lo"), F.max(day).alias("hi")))
+        first, last = found.agg(F.min("lo"), F.max("hi")).first()
+        # Tables without any date give no rows, whatever the span.
+        start, end = start or first or end or RUN_DATE, end or last or start or RUN_DATE
+    return X.as_date(start), X.as_date(end)
+
+
 # --- scans, tables and constraints ---------------------------------------------------------
 
 
@@ -200,47 +216,50 @@ def impression_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile.pair_with_prices(gam, reconcile.actual_prices(inputs.actuals))
 
 
-def _span_parts(spark, tables_dir):
+def _span_parts(spark, tables_dir, start, end):
+    inputs = inputs_of(spark, tables_dir)
+    start, end = _span(inputs, start, end)
+    hourly = build.span_hours(inputs, start, end)
+    payers = reconcile.payer_groups(build.scoped_events(inputs, start, end, mapping=False))
+    summed = reconcile.summed_reports(inputs.partner_reports, start, end)
+    return hourly, payers, summed
+
+
+def _span_corrections(spark, tables_dir, start, end):
     inputs = inputs_of(spark, tables_dir)
-    hourly = build.span_hours(inputs, SPAN_START, SPAN_END)
-    payers = reconcile.payer_groups(build.scoped_events(inputs, SPAN_START, SPAN_END, mapping=False))
-    summed = reconcile.summed_reports(inputs.partner_reports, SPAN_START, SPAN_END)
-    return inputs, hourly, payers, summed
+    start, end = _span(inputs, start, end)
+    hourly = build.span_hours(inputs, start, end)
+    partner = build.partner_corrections(inputs, hourly, start, end, stage=build.stage_pairs)
+    return hourly, build.gam_corrections(inputs, start, end).unionByName(partner)
 
 
-def payer_recovery_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+def payer_recovery_join(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     """Hourly ledger rows of the span paired with the payer groups they match."""
-    _, hourly, payers, _ = _span_parts(spark, tables_dir)
+    hourly, payers, _ = _span_parts(spark, tables_dir, start, end)
     return reconcile.ledger_payer_pairs(hourly, payers)
 
 
-def partner_report_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+def partner_report_join(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     """Ledger-payer pairs of the span that meet a summed partner report."""
-    _, hourly, payers, summed = _span_parts(spark, tables_dir)
+    hourly, payers, summed = _span_parts(spark, tables_dir, start, end)
     return reconcile.pairs_with_reports(reconcile.ledger_payer_pairs(hourly, payers), summed)
 
 
-def group_total_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+def group_total_join(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     """Report-matched pairs with their allocation denominator and allocated revenue."""
-    _, hourly, payers, summed = _span_parts(spark, tables_dir)
+    hourly, payers, summed = _span_parts(spark, tables_dir, start, end)
     return reconcile.partner_allocations(hourly, payers, summed)
 
 
-def unreconciled_passthrough(spark: SparkSession, tables_dir: str) -> DataFrame:
+def unreconciled_passthrough(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     """Hourly rows of the span that neither reconciliation touches; they keep their estimate."""
-    inputs, hourly, _, _ = _span_parts(spark, tables_dir)
-    corrections = build.gam_corrections(inputs, SPAN_START, SPAN_END).unionByName(
-        build.partner_corrections(inputs, hourly, SPAN_START, SPAN_END, stage=build.stage_pairs)
-    )
+    hourly, corrections = _span_corrections(spark, tables_dir, start, end)
     return reconcile.unreconciled(hourly, corrections)
 
 
-def grain_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+def grain_match(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     """Hourly rows of the span matched to a correction on the ledger key, with the new revenue."""
-    inputs, hourly, _, _ = _span_parts(spark, tables_dir)
-    corrections = build.gam_corrections(inputs, SPAN_START, SPAN_END).unionByName(
-        build.partner_corrections(inputs, hourly, SPAN_START, SPAN_END, stage=build.stage_pairs)
-    )
+    hourly, corrections = _span_corrections(spark, tables_dir, start, end)
     return reconcile.corrected_rows(hourly, corrections)
 
 
@@ -265,19 +284,20 @@ def paying_entity_by_grain(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile.payer_groups(rollup.with_grain(inputs_of(spark, tables_dir).events, None))
 
 
-def partner_impression_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def partner_impression_totals(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     """Allocation denominators of the span: events per date, property, country and payer, reported or not."""
-    _, hourly, payers, _ = _span_parts(spark, tables_dir)
+    hourly, payers, _ = _span_parts(spark, tables_dir, start, end)
     return reconcile.allocation_totals(reconcile.ledger_payer_pairs(hourly, payers))
 
 
-def revenue_stream_union(spark: SparkSession, tables_dir: str) -> DataFrame:
+def revenue_stream_union(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     """Hourly, SSP and syndication rows of the span as one ledger, without deduplication."""
     inputs = inputs_of(spark, tables_dir)
+    start, end = _span(inputs, start, end)
     return L.revenue_stream_union(
-        build.range_rows(inputs, SPAN_START, SPAN_END),
-        build.ssp_rows(inputs, SPAN_START, SPAN_END),
-        build.syndication_rows(inputs, SPAN_START, SPAN_END),
+        build.range_rows(inputs, start, end),
+        build.ssp_rows(inputs, start, end),
+        build.syndication_rows(inputs, start, end),
     )
 
 
@@ -326,7 +346,7 @@ def cpm_to_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.select("cpm", X.cpm_to_revenue(F.col("cpm")).alias("revenue"))
 
 
-def pro_rata_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pro_rata_share(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     """The allocation arithmetic of the span: report revenue x event_count / total per pair."""
-    alloc = group_total_join(spark, tables_dir)
+    alloc = group_total_join(spark, tables_dir, start, end)
     return alloc.select(*GRAIN, "report_revenue", "event_count", "total", "revenue")
