@@ -1,18 +1,22 @@
 """Repeated lines and sentences: keep the earliest occurrence, remove the rest.
 
-A text is cut into units at line breaks and after sentence ends.  Units of at
-least ``min_words`` words are normalised (ASCII lower case, single spaces) and
-hashed to 128 bits; equal digests are grouped over all documents.  The
-occurrence with the smallest (document id, offset) stays, whatever its
-partition; every other one is cut out, and its place in the original UTF-8
-bytes is reported.
+Units are the shortest runs of sentences in a line that have at least
+``min_chars`` characters: one that begins and one that ends at each sentence.
+A shorter line is one unit if it holds a word.  So whole lines go whatever
+their length, and a short sentence inside a line goes when it is repeated
+together with its neighbours.
+Units are normalised (ASCII lower case, single spaces) and hashed to 128 bits;
+equal digests are grouped over all documents.  The occurrence with the smallest
+(document id, offset) stays, whatever its partition; every other one is cut
+out, and its place in the original UTF-8 bytes is reported.  Line breaks stay.
 
 A null text counts as empty.  A null id ranks first.  Rows that repeat both id
-and text are one document and are cut alike.  Shorter units always stay.
+and text are one document and are cut alike.
 """
 
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -22,21 +26,44 @@ from pyspark.sql import functions as F
 from adtally.llm.frames import free_name, utf8
 from adtally.session import stage_table
 
-MIN_WORDS = 5
-_UNIT = re.compile(rb"[^\n.!?]+[.!?]*")
-
-
-def text_units(text: bytes, min_words: int = MIN_WORDS) -> list[tuple[bytes, int, int]]:
-    """(digest, start, end) of the units that count."""
-    units = []
-    for unit in _UNIT.finditer(text):
-        words = unit[0].lower().split()
-        if len(words) >= min_words:
-            units.append((xxhash.xxh3_128_digest(b" ".join(words)), unit.start(), unit.end()))
+# Five words have at least nine characters; scripts without spaces need no word count.
+MIN_CHARS = 9
+_ENDS = ".!?。！？｡।۔؟"
+_SENTENCE = re.compile(f"[{_ENDS}]*+[^{_ENDS}]+[{_ENDS}]*|[{_ENDS}]+")
+
+
+def _sentence_runs(sizes: list[int], min_chars: int) -> set[tuple[int, int]]:
+    """The shortest runs [i, j) of at least ``min_chars`` that begin or end at each sentence."""
+    runs, i, total = set(), 0, 0
+    for j, size in enumerate(sizes, 1):
+        total += size
+        while total >= min_chars:
+            runs.add((i, j))
+            total -= sizes[i]
+            i += 1
+        if i:
+            runs.add((i - 1, j))
+    return runs
+
+
+def text_units(text: str, min_chars: int = MIN_CHARS) -> list[tuple[bytes, int, int]]:
+    """(digest, start, end) of the units; places count UTF-8 bytes."""
+    units, at = [], 0
+    for line in text.split("\n"):
+        body = line.rstrip()
+        found = _SENTENCE.findall(body)
+        sizes = [len(" ".join(s.split())) if any(map(str.isalnum, s)) else 0 for s in found]
+        # The runs of a longer line cover all of it, so they stand for the whole line as well.
+        runs = _sentence_runs(sizes, min_chars) or ({(0, len(found))} if any(sizes) else ())
+        places = list(accumulate((len(s.encode()) for s in found), initial=at))
+        for i, j in runs:
+            words = " ".join("".join(found[i:j]).split())
+            units.append((xxhash.xxh3_128_digest(words.encode().lower()), places[i], places[j]))
+        at += len(line.encode()) + 1
     return units
 
 
-def _units(docs: DataFrame, min_words: int) -> DataFrame:
+def _units(docs: DataFrame, min_chars: int) -> DataFrame:
     """A row per unit: digest, doc_id, text_hash, start, end."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,7 +72,7 @@ def _units(docs: DataFrame, min_words: int) -> DataFrame:
                 part = batch.slice(at, 1024)
                 digests, starts, ends, owners = [], [], [], []
                 for i, text in enumerate(part.column(2).to_pylist()):
-                    for digest, start, end in text_units(text, min_words):
+                    for digest, start, end in text_units(text.decode(), min_chars):
                         digests.append(digest), starts.append(start), ends.append(end), owners.append(i)
                 own = pa.array(owners, pa.int32())
                 yield pa.RecordBatch.from_arrays(
@@ -56,22 +83,37 @@ def _units(docs: DataFrame, min_words: int) -> DataFrame:
     return docs.mapInArrow(cut, "digest binary, doc_id bigint, text_hash bigint, start int, end int")
 
 
-def repeated_units(docs: DataFrame, min_words: int = MIN_WORDS, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """Per document that loses units: doc_id, text_hash and removed, the spans in ascending order."""
+def _disjoint(spans: list[dict]) -> list[dict]:
+    """Ascending spans with those that overlap joined into one."""
+    joined = []
+    for span in spans:
+        if joined and span["start"] < joined[-1]["end"]:
+            joined[-1]["end"] = max(joined[-1]["end"], span["end"])
+        else:
+            joined.append(dict(span))
+    return joined
+
+
+def repeated_units(docs: DataFrame, min_chars: int = MIN_CHARS, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """Per document that loses units: doc_id, text_hash and removed, the disjoint spans in ascending order."""
     keyed = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(utf8(text)).alias("text_hash"), utf8(text).alias("t"))
-    units = stage_table(_units(keyed, min_words), "text-units")
+    units = stage_table(_units(keyed, min_chars), "text-units")
     place = F.struct("doc_id", "text_hash", "start")
-    firsts = (
-        units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        .filter(~F.col("first").eqNullSafe(F.col("last"))).select("digest", "first")
-    )
+    firsts = units.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").select("digest", "first")
     again = units.join(firsts, "digest").filter(~place.eqNullSafe(F.col("first")))
-    return again.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("removed"))
+    spans = again.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("removed"))
+
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            removed = pa.array(map(_disjoint, batch.column(2).to_pylist()), batch.schema.field(2).type)
+            yield batch.set_column(2, batch.schema.field(2), removed)
+
+    return spans.mapInArrow(join_up, "doc_id bigint, text_hash bigint, removed array<struct<start:int,end:int>>")
 
 
-def remove_repeated_units(docs: DataFrame, min_words: int = MIN_WORDS, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+def remove_repeated_units(docs: DataFrame, min_chars: int = MIN_CHARS, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """The columns of ``docs`` with shortened texts, and ``removed``: the spans cut from the original UTF-8 bytes."""
-    spans = repeated_units(docs, min_words, text, doc_id).alias("r")
+    spans = repeated_units(docs, min_chars, text, doc_id).alias("r")
     removed = free_name(docs, "removed")
     joined = docs.alias("d").join(
         spans,

@@ -93,6 +93,18 @@ def test_lines_keep_their_first_occurrence(spark, docs, texts):
     assert line_dedup.remove_repeated_units(docs).count() == len(texts)
 
 
+def test_short_lines_and_lines_without_spaces_repeat_too(spark):
+    """Made-up texts: short whole lines, Chinese and Thai lines, and a short sentence inside a shared passage."""
+    passage = "The parcel left on Monday. Why? Nobody at the depot knew."
+    first = f"Yes.\n版权所有\nสงวนลิขสิทธิ์\n***\nWell. {passage} So."
+    second = f"Yes.\r\n版权所有\nสงวนลิขสิทธิ์\n***\nAnd yet: no. {passage} Why? Ah."
+    rows = spark.createDataFrame([(1, first), (2, second)], "doc_id long, text string")
+    out = {r.doc_id: (r.text, r.removed) for r in line_dedup.remove_repeated_units(rows).collect()}
+    assert out[1] == (first, [])
+    assert out[2][0] == "\r\n\n\n***\nAnd yet: no. Why? Ah."
+    assert all(a.end <= b.start for a, b in zip(out[2][1], out[2][1][1:]))
+
+
 def test_near_groups_match_all_pairs(docs, texts):
     prints = {i: simhash.fingerprint(t) & (1 << 64) - 1 for i, t in _bytes(texts).items()}
     group = {i: i for i in prints}
