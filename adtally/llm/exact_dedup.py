@@ -72,6 +72,18 @@ def match_groups(docs: DataFrame, index: DigestIndex, text: str = "text", doc_id
     )
 
 
+def index_in_batches(docs: DataFrame, index: DigestIndex, batches: int = 4, text: str = "text", doc_id: str = "doc_id") -> None:
+    """Bring ``docs`` into the index in ranges of falling ids, so that of each new text the largest id stays."""
+    at = F.col(doc_id).cast("long")
+    cuts = docs.select(at.alias("id")).approxQuantile("id", [i / batches for i in range(1, batches)], 0.01)
+    above = F.lit(False)
+    for cut in sorted({int(c) for c in cuts}, reverse=True):
+        reached = F.coalesce(at >= cut, F.lit(False))
+        match_groups(docs.filter(reached & ~above), index, text, doc_id)
+        above = reached
+    match_groups(docs.filter(~above), index, text, doc_id)
+
+
 def duplicate_report(docs: DataFrame, index: DigestIndex, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Per document: doc_id, keep_id, group_size, kept, text_sha256."""
     groups = stage_table(match_groups(docs, index, text, doc_id), "text-owners")

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adtally.llm import (
-    exact_dedup, line_dedup, mixing, packing, ppm, quality, simhash, suffix_dedup, token_files, url_filter,
+    exact_dedup, line_dedup, mixing, packing, ppm, quality, queries, simhash, suffix_dedup, token_files, url_filter,
 )
 from adtally.llm.tokens import tokenizer_path
 
@@ -61,6 +61,21 @@ def test_exact_duplicates_across_batches(spark, docs, texts):
     assert exact_dedup.duplicate_report(docs.limit(0), index).count() == 0
 
 
+def test_later_batches_meet_stored_digests(spark, docs, texts, tmp_path, monkeypatch):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    added, append = [], exact_dedup.DigestIndex.append
+
+    def counted(index, entries):
+        added.append(entries.count())
+        append(index, entries)
+
+    monkeypatch.setattr(exact_dedup.DigestIndex, "append", counted)
+    rows = queries.duplicate_texts(spark, str(tmp_path)).collect()
+    owner = {t: i for i, t in _bytes(texts).items()}
+    assert {r.doc_id: r.keep_id for r in rows} == {i: owner[t] for i, t in _bytes(texts).items()}
+    assert sum(added) == len(owner) and sum(n > 0 for n in added) > 1
+
+
 def test_repeated_spans_match_brute_force(docs, texts):
     span, seen, expected = suffix_dedup.SPAN, Counter(), {}
     for t in _bytes(texts).values():
