@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.llm import exact_dedup, line_dedup, mixing, packing, ppm, quality, simhash, suffix_dedup, token_files, url_filter
+from adtally.llm import (
+    exact_dedup, line_dedup, mixing, packing, personal_data, ppm, quality, resampling, simhash, suffix_dedup, token_files, url_filter,
+)
 from adtally.llm.tokens import tokenizer_path
 from adtally.session import new_work_dir
 
@@ -79,3 +81,13 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_work_dir(spark, "token-files")
     token_files.write_token_files(_table(spark, tables_dir, "documents"), path, tokenizer_path())
     return token_files.read_token_files(spark, path)
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's weight towards the benchmark's word runs, and the rank of those drawn."""
+    return resampling.resample_to_target(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's email addresses, IP addresses, card numbers and phone numbers, by place."""
+    return personal_data.personal_data_report(_table(spark, tables_dir, "documents"))
