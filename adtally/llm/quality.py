@@ -10,7 +10,7 @@ every document is scored.
 
 Words are runs without ASCII white space.  Null and empty texts have no words
 and fail the fixed limits.  Without any labelled good document, only the fixed
-limits decide.  Repeated rows get repeated answers.
+limits decide; a single one both grows the forest and sets its threshold.  Repeated rows get repeated answers.
 """
 
 from __future__ import annotations
@@ -158,16 +158,18 @@ def calibrate(stats: np.ndarray, good: np.ndarray, good_weight: float = 10.0, se
     usable = ~base_failed(stats[:, 0], stats[:, 4])
     stats, good = stats[usable], good[usable]
     rows = np.flatnonzero(good)
-    if len(rows) < 20:
+    if not len(rows):
         return QualityModel(None, 1.0)
     rows = np.random.default_rng(seed).permutation(rows)
     forest = IsolationForest(seed=seed).fit(features(stats[rows[::2]]))
-    rest = np.concatenate([rows[1::2], np.flatnonzero(~good)])
+    unseen = rows[1::2] if len(rows) > 1 else rows
+    rest = np.concatenate([unseen, np.flatnonzero(~good)])
     scores, is_good = forest.score(features(stats[rest])), good[rest]
     order = np.argsort(-scores, kind="stable")
     # Cost of rejecting the first k rows, for every k that does not part equal scores.
     cost = np.concatenate([[0.0], np.cumsum(np.where(is_good[order], good_weight, -1.0))])
-    ends = np.concatenate([[True], np.diff(scores[order]) < 0, [True]])
+    # A threshold that rejects every good row tells nothing apart.
+    ends = np.concatenate([[True], np.diff(scores[order]) < 0, [False]])
     k = int(np.flatnonzero(ends)[np.argmin(cost[ends])])
     if k == 0:
         return QualityModel(forest, 1.0)
