@@ -8,8 +8,8 @@ in random order there, which is one shuffle.
 
 ``weights`` gives named sources their share of the mix in text bytes; the
 remaining share goes to all other sources (a null source included) in
-proportion to their size.  A named source without any text gives nothing and
-its share falls away.  Null texts count as empty and follow their source's
+proportion to their size.  The share of a source without any text is spread
+over those that have some.  Null texts count as empty and follow their source's
 rate.  Rows that repeat both id and text get the same number of copies.
 """
 
@@ -22,14 +22,12 @@ from pyspark.sql import functions as F
 
 from adtally.llm.frames import free_name
 
-# Rates above this need more thresholds than an expression should carry.
-MAX_RATE = 1000.0
+# A higher rate is drawn in several steps, so that an expression carries a bounded number of thresholds.
+RATE_AT_ONCE = 1000.0
 
 
 def poisson_thresholds(rate: float) -> list[float]:
     """P(copies <= k) for k = 0, 1, ... until the rest is below what a double can tell from 1."""
-    if not 0 <= rate <= MAX_RATE:
-        raise ValueError(f"repetition rate must be between 0 and {MAX_RATE}, got {rate}")
     total, k, out = 0.0, 0, []
     while True:
         total += math.exp(k * math.log(rate) - rate - math.lgamma(k + 1)) if rate else float(k == 0)
@@ -53,7 +51,8 @@ def repetition_rates(
     size = {r["s"]: r["n"] or 0 for r in rows}
     total = epochs * sum(size.values())
     shares = dict(weights) | {None: max(0.0, 1 - sum(weights.values()))}
-    return {s: share * total / size[s] if size.get(s) else 0.0 for s, share in shares.items()}
+    present = sum(share for s, share in shares.items() if size.get(s)) or 1.0
+    return {s: share / present * total / size[s] if size.get(s) else 0.0 for s, share in shares.items()}
 
 
 def hashed_uniform(seed: int, *columns: Column) -> Column:
@@ -74,11 +73,16 @@ def mix_sources(
     """The mix: columns of ``docs`` and ``copy`` (from 1), in globally random order."""
     rates = repetition_rates(docs, weights, epochs, text, source)
     copy = free_name(docs, copy)
-    drawn = hashed_uniform(seed, F.col(doc_id), F.col(text))
 
     def copies(rate: float) -> Column:
-        steps = F.array(*[F.lit(p) for p in poisson_thresholds(rate)])
-        return F.size(F.filter(steps, lambda p: p <= drawn))
+        draws = max(1, math.ceil(rate / RATE_AT_ONCE))
+        steps = F.array(*[F.lit(p) for p in poisson_thresholds(rate / draws)])
+
+        def draw(*more: Column) -> Column:
+            return F.size(F.filter(steps, lambda p: p <= hashed_uniform(seed, F.col(doc_id), F.col(text), *more)))
+
+        # A sum of Poisson draws is a Poisson draw with the sum of the rates.
+        return draw() if draws == 1 else F.aggregate(F.sequence(F.lit(1), F.lit(draws)), F.lit(0), lambda n, i: n + draw(i))
 
     count = copies(rates[None])
     for name in weights:
