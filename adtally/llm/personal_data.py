@@ -42,7 +42,7 @@ PATTERNS = {
 # Forms that only the classifier can accept.
 WIDER_PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++\x20?[(\[]at[)\]]\x20?[A-Za-z0-9-]++(?:(?:\.|\x20?[(\[]dot[)\]]\x20?)[A-Za-z0-9-]++)++",
-    "phone": r"(?<![A-Za-z0-9+.)/-]|[0-9+)]\x20)\(?[0-9]{3,5}\)?[\x20.-][0-9]{3,4}[\x20.-][0-9]{3,4}(?![A-Za-z0-9@]|[\x20.-][0-9])",
+    "phone": r"(?<![A-Za-z0-9+.()/-]|[0-9+)]\x20)\(?[0-9]{3,5}\)?[\x20.-][0-9]{3,4}[\x20.-][0-9]{3,4}(?![A-Za-z0-9@]|[\x20.-][0-9])",
 }
 
 DOMAIN_ENDINGS = "com org net edu gov info biz io de fr es it uk us ca nl ch at be pl eu jp cn in br ru au".split()

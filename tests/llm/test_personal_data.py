@@ -63,6 +63,7 @@ def test_classifier_adds_forms_that_the_labelers_support(spark):
     assert [(s.kind, s.start, s.end, s.fixed) for s in found[1000]] == [("email", 16, 45, False)]
     assert [(s.kind, s.fixed) for s in found[1001]] == [("phone", False)]
     assert found[1002] == []
+    assert max(len(spans) for spans in found.values()) == 1
     assert all(s.fixed for i, spans in found.items() if i < 300 for s in spans)
 
 
