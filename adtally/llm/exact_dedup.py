@@ -45,16 +45,21 @@ class DigestIndex:
         return self.spark.table(self.name)
 
     def append(self, entries: DataFrame) -> None:
-        """Add digests; dealing them by digest first gives one file per bucket."""
-        entries.select("digest", "owner").repartition(self.buckets, "digest").write.insertInto(self.name)
+        """Add digests; dealing them by bucket number gives at most one file per bucket, whatever the number of tasks."""
+        bucket = F.pmod(F.hash("digest"), F.lit(self.buckets))
+        entries.select("digest", "owner").repartition(self.buckets, bucket).write.insertInto(self.name)
 
 
-def match_groups(docs: DataFrame, index: DigestIndex, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """One row per distinct text of ``docs``: digest, keep_id, group_size, n_keep (rows with the kept id).
+def text_ids(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """Per document: its text's digest and its id."""
+    return docs.select(text_digest(text).alias("digest"), F.col(doc_id).cast("long").alias("id"))
+
+
+def match_groups(ids: DataFrame, index: DigestIndex) -> DataFrame:
+    """One row per digest of ``ids``: digest, keep_id, group_size, n_keep (rows with the kept id).
 
     New digests are appended to ``index``.
     """
-    ids = docs.select(text_digest(text).alias("digest"), F.col(doc_id).cast("long").alias("id"))
     groups = stage_table(
         ids.groupBy("digest", "id")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -72,34 +77,40 @@ def match_groups(docs: DataFrame, index: DigestIndex, text: str = "text", doc_id
     )
 
 
-def index_in_batches(docs: DataFrame, index: DigestIndex, batches: int = 4, text: str = "text", doc_id: str = "doc_id") -> None:
-    """Bring ``docs`` into the index in ranges of falling ids, so that of each new text the largest id stays."""
-    at = F.col(doc_id).cast("long")
-    cuts = docs.select(at.alias("id")).approxQuantile("id", [i / batches for i in range(1, batches)], 0.01)
+def index_in_batches(ids: DataFrame, index: DigestIndex, batches: int) -> None:
+    """Bring ``ids`` into the index in ranges of falling ids, so that of each new text the largest id stays."""
+    cuts = ids.approxQuantile("id", [i / batches for i in range(1, batches)], 0.01)
     above = F.lit(False)
     for cut in sorted({int(c) for c in cuts}, reverse=True):
-        reached = F.coalesce(at >= cut, F.lit(False))
-        match_groups(docs.filter(reached & ~above), index, text, doc_id)
+        reached = F.coalesce(F.col("id") >= cut, F.lit(False))
+        match_groups(ids.filter(reached & ~above), index)
         above = reached
-    match_groups(docs.filter(~above), index, text, doc_id)
+    match_groups(ids.filter(~above), index)
 
 
-def duplicate_report(docs: DataFrame, index: DigestIndex, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """Per document: doc_id, keep_id, group_size, kept, text_sha256."""
-    groups = stage_table(match_groups(docs, index, text, doc_id), "text-owners")
-    ids = docs.select(F.col(doc_id).alias("doc_id"), text_digest(text).alias("digest"))
+def duplicate_report(
+    docs: DataFrame, index: DigestIndex, batches: int = 1, text: str = "text", doc_id: str = "doc_id"
+) -> DataFrame:
+    """Per document: doc_id, keep_id, group_size, kept, text_sha256.
+
+    With several ``batches`` the documents first enter the index in ranges of falling ids.  Texts are hashed once.
+    """
+    ids = stage_table(text_ids(docs, text, doc_id), "text-digests")
+    if batches > 1:
+        index_in_batches(ids, index, batches)
+    groups = stage_table(match_groups(ids, index), "text-owners")
     return ids.join(groups, "digest").select(
-        "doc_id",
+        F.col("id").alias("doc_id"),
         "keep_id",
         "group_size",
-        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
 
 def drop_duplicates(docs: DataFrame, index: DigestIndex, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """The documents that stay, with the columns of ``docs``."""
-    groups = stage_table(match_groups(docs, index, text, doc_id), "text-owners")
+    groups = stage_table(match_groups(text_ids(docs, text, doc_id), index), "text-owners")
     digest, repeats = free_name(docs, "digest"), free_name(docs, "n_keep")
     owners = groups.select(F.col("digest").alias("owner_digest"), "keep_id", F.col("n_keep").alias("owner_rows"))
     marked = docs.withColumn(digest, text_digest(text)).alias("d")

@@ -59,10 +59,8 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the copy of its text that stays, matched through a digest index filled in batches."""
-    docs = _table(spark, tables_dir, "documents")
     index = exact_dedup.DigestIndex(spark, new_work_dir(spark, "digest-index"))
-    exact_dedup.index_in_batches(docs, index)
-    return exact_dedup.duplicate_report(docs, index)
+    return exact_dedup.duplicate_report(_table(spark, tables_dir, "documents"), index, batches=4)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
