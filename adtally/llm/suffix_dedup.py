@@ -5,7 +5,9 @@ common prefixes.  A suffix travels as its distinguishing part: its first bytes a
 64-bit digest of all SPAN bytes.  Each block of documents sorts the suffixes it
 has to offer, equal ones once, and sends them as front-coded runs:
 per suffix the length of the prefix shared with the one before, and the rest.
-A loser tree merges the runs; it keeps for every waiting suffix how much it
+Runs go to ranges of the global order, cut at quantiles of a sample of beginnings; a
+beginning so common that it fills several ranges is spread over them by digest.
+A loser tree merges the runs of a range; it keeps for every waiting suffix how much it
 shares with the last winner and compares only what lies behind that.
 
 Most suffixes never travel.  The SPAN-byte window at every position is labelled with the
@@ -32,10 +34,12 @@ from adtally.llm.frames import text_blocks, utf8
 from adtally.session import stage_table
 
 SPAN = 200
-LABEL = 128  # bytes of the strings whose smallest hash labels a window
+LABEL = 96  # bytes of the strings whose smallest hash labels a window
 HEAD = 8  # bytes of a suffix that travel as they are
 WIDTH = HEAD + 8  # with the digest that stands for all SPAN bytes
 PIECE = 1 << 20  # longer texts are hashed piece by piece
+SAMPLE_EVERY = 64  # runs of windows per beginning that the ranges are cut by
+MAX_RANGES = 1 << 16
 _SPREAD = SPAN - LABEL + 1
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -59,6 +63,11 @@ def _among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return wanted[np.minimum(np.searchsorted(wanted, values), len(wanted) - 1)] == values
 
 
+def _signed(x: np.ndarray) -> np.ndarray:
+    """Unsigned numbers as signed ones in the same order."""
+    return (x ^ np.uint64(1 << 63)).view("i8")
+
+
 def _mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ x >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
     return x ^ x >> np.uint64(32)
@@ -81,7 +90,7 @@ class Piece:
         labels = np.minimum(short[: self.windows], short[gap : gap + self.windows])
         self.first = np.concatenate([[0], np.flatnonzero(labels[1:] != labels[:-1]) + 1])
         self.count = np.diff(np.append(self.first, self.windows))
-        self.labels = (labels[self.first] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+        self.labels = labels[self.first].view("i8")
         size = self.count + SPAN - 1
         text = (self.sums[self.first + size] - self.sums[self.first]) * inverses[self.first]
         self.runs = _mix(text + size.astype("u8") * _INVERSE).view("i8")
@@ -98,6 +107,13 @@ class Piece:
             out = out << np.uint64(8) | self.data[at + k].astype("u8")
         return out
 
+    def sampled_heads(self) -> pa.Array:
+        """The beginnings of a few runs, picked by label, and null for the others."""
+        left_out = self.labels % SAMPLE_EVERY != 0
+        heads = np.zeros(len(left_out), dtype="i8")
+        heads[~left_out] = _signed(self.heads(self.first[~left_out]))
+        return pa.array(heads, mask=left_out)
+
     def digests(self, at: np.ndarray) -> np.ndarray:
         """Hashes of the windows at the given places."""
         return _mix((self.sums[at + SPAN] - self.sums[at]) * _powers()[1][at]).view("i8")
@@ -195,7 +211,7 @@ def merge_runs(runs: list[Iterator[tuple[bytes, int]]]) -> Iterator[tuple[int, b
 
 
 def _label_rows(docs: DataFrame) -> DataFrame:
-    """A row per run of windows: label, run, block, again."""
+    """A row per run of windows: label, run, block, again, and for a sample of them head."""
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -209,11 +225,12 @@ def _label_rows(docs: DataFrame) -> DataFrame:
                             pa.array(np.concatenate([p.runs for _, p in found])),
                             pa.array(np.repeat([b for b, _ in found], [len(p.runs) for _, p in found]).astype(np.int32)),
                             pa.array(np.concatenate([p.again for _, p in found])),
+                            pa.concat_arrays([p.sampled_heads() for _, p in found]),
                         ],
-                        ["label", "run", "block", "again"],
+                        ["label", "run", "block", "again", "head"],
                     )
 
-    return docs.select("block", "t").mapInArrow(label, "label int, run bigint, block int, again boolean")
+    return docs.select("block", "t").mapInArrow(label, "label bigint, run bigint, block int, again boolean, head bigint")
 
 
 def _suspects(rows: DataFrame) -> DataFrame:
@@ -231,8 +248,21 @@ def _suspects(rows: DataFrame) -> DataFrame:
     )
 
 
-def _send_runs(texts: pa.Table, suspects: pa.Table, buckets: int) -> Iterator[dict]:
-    """The block's front-coded runs, one per bucket; equal suffixes share a bucket."""
+def _range_cuts(rows: DataFrame, ranges: int) -> np.ndarray:
+    """The beginnings at which the ranges of the sorted order meet; very common ones come up repeatedly."""
+    steps = [i / ranges for i in range(1, ranges)]
+    cuts = rows.agg(F.percentile_approx("head", steps, 10 * ranges)).first()[0] if steps else None
+    return np.array(cuts or [], dtype="i8")
+
+
+def range_of(heads: np.ndarray, digests: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """The range of each suffix; ascends with (head, digest)."""
+    first, last = np.searchsorted(cuts, _signed(heads), "left"), np.searchsorted(cuts, _signed(heads), "right")
+    return first + ((digests >> np.uint64(32)) * (last - first + 1).astype("u8") >> np.uint64(32)).astype(np.int64)
+
+
+def _send_runs(texts: pa.Table, suspects: pa.Table, cuts: np.ndarray) -> Iterator[dict]:
+    """The block's front-coded runs, one per range; equal suffixes share a range."""
     wanted = np.unique(suspects["run"].to_numpy())
     heads, digests = [], []
     for text in texts["t"].to_pylist() if len(wanted) else ():
@@ -246,7 +276,8 @@ def _send_runs(texts: pa.Table, suspects: pa.Table, buckets: int) -> Iterator[di
     if not heads:
         return
     table, twice = distinct_suffixes(np.concatenate(heads), np.concatenate(digests))
-    bucket = _mix(table[:, :HEAD].copy().view(">u8").ravel().astype("u8")) % np.uint64(buckets)
+    heads, digests = table.view(">u8").astype("u8").T
+    bucket = range_of(heads, digests, cuts)
     for k in np.unique(bucket):
         mine = bucket == k
         shared, rest = front_code(table[mine])
@@ -323,14 +354,16 @@ def remove_repeated_spans(docs: DataFrame, text: str = "text", doc_id: str = "do
         utf8(text).alias("t"),
         F.pmod(F.xxhash64(F.col(doc_id), F.col(text)), F.lit(blocks)).cast("int").alias("block"),
     )
-    suspects = stage_table(_suspects(stage_table(_label_rows(rows), "text-labels")), "suspect-runs")
-    buckets = 2 * blocks
+    labels = stage_table(_label_rows(rows), "text-labels")
+    suspects = stage_table(_suspects(labels.drop("head")), "suspect-runs")
+    cuts = _range_cuts(labels, min(2 * blocks, MAX_RANGES))
 
     def send(texts: pa.Table, found: pa.Table) -> pa.Table:
         kinds = [("bucket", pa.int32()), ("block", pa.int32()), *((c, pa.binary()) for c in ("shared", "rest", "twice"))]
-        return pa.Table.from_pylist(list(_send_runs(texts, found, buckets)), schema=pa.schema(kinds))
+        return pa.Table.from_pylist(list(_send_runs(texts, found, cuts)), schema=pa.schema(kinds))
 
-    sent = rows.select("block", "t").groupBy("block").cogroup(suspects.filter("sorted").groupBy("block")).applyInArrow(
+    # Both times whole rows are grouped, so that Spark deals the texts once and reads them twice.
+    sent = rows.groupBy("block").cogroup(suspects.filter("sorted").groupBy("block")).applyInArrow(
         send, "bucket int, block int, shared binary, rest binary, twice binary"
     )
     windows = sent.groupBy("bucket").applyInArrow(_merge_bucket, "block int, key bigint, whole boolean")
