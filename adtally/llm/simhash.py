@@ -112,7 +112,9 @@ def near_pairs(prints: DataFrame) -> DataFrame:
 def near_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Per document: doc_id, text_hash, fingerprint (number) and root, the same number for all of its group."""
     prints = stage_table(fingerprints(docs, shingle_words, text, doc_id), "fingerprints")
-    roots = component_roots(near_pairs(prints.select("fingerprint").distinct()))
+    # Each fingerprint gives 72 join keys; dealing them out first spreads that work over all tasks.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    roots = component_roots(near_pairs(prints.select("fingerprint").distinct().repartition(tasks)))
     linked = prints.join(roots, prints["fingerprint"] == roots["node"], "left")
     return linked.select("doc_id", "text_hash", "fingerprint", F.coalesce("root", "fingerprint").alias("root"))
 
