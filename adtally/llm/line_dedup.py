@@ -28,6 +28,7 @@ from adtally.session import stage_table
 
 # Five words have at least nine characters; scripts without spaces need no word count.
 MIN_CHARS = 9
+COMMON = 1000  # the most units that are sent to every task
 _ENDS = ".!?。！？｡।۔؟"
 _SENTENCE = re.compile(f"[{_ENDS}]*+[^{_ENDS}]+[{_ENDS}]*|[{_ENDS}]+")
 
@@ -99,8 +100,13 @@ def repeated_units(docs: DataFrame, min_chars: int = MIN_CHARS, text: str = "tex
     keyed = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(utf8(text)).alias("text_hash"), utf8(text).alias("t"))
     units = stage_table(_units(keyed, min_chars), "text-units")
     place = F.struct("doc_id", "text_hash", "start")
-    firsts = units.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").select("digest", "first")
-    again = units.join(firsts, "digest").filter(~place.eqNullSafe(F.col("first")))
+    firsts = units.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    firsts = stage_table(firsts, "repeated-units")
+    # At most COMMON units can hold more than their share of all places; they are matched where they lie, the others are shuffled.
+    share = firsts.agg(F.sum("n")).first()[0] or 0
+    common = F.broadcast(firsts.filter(F.col("n") > share / COMMON).drop("n"))
+    rare = units.join(common, "digest", "left_anti").join(firsts.filter(F.col("n") <= share / COMMON).drop("n"), "digest")
+    again = units.join(common, "digest").unionByName(rare).filter(~place.eqNullSafe(F.col("first")))
     spans = again.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("removed"))
 
     def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

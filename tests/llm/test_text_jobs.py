@@ -61,6 +61,14 @@ def test_exact_duplicates_across_batches(spark, docs, texts):
     assert exact_dedup.duplicate_report(docs.limit(0), index).count() == 0
 
 
+def test_an_append_writes_one_file_per_bucket(spark):
+    path = tempfile.mkdtemp(prefix="digests-") + "/index"
+    index = exact_dedup.DigestIndex(spark, path, 8)
+    ids = spark.range(20_000).select(F.unhex(F.sha2(F.col("id").cast("string"), 256)).alias("digest"), F.col("id").alias("owner"))
+    index.append(ids.repartition(50))
+    assert len([f for f in os.listdir(path) if f.endswith(".parquet")]) == 8
+
+
 def test_later_batches_meet_stored_digests(spark, docs, texts, tmp_path, monkeypatch):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     added, append = [], exact_dedup.DigestIndex.append
@@ -91,6 +99,25 @@ def test_repeated_spans_match_brute_force(docs, texts):
     assert all(r.n_bytes - sum(s.end - s.start for s in r.removed) == len(r.kept) for r in rows)
 
 
+def test_ranges_follow_the_global_order():
+    rng = np.random.default_rng(6)
+    heads = rng.choice(np.array([0, 5, 1 << 62, (1 << 63) + 9, (1 << 64) - 1], dtype="u8"), 2000, p=[0.1, 0.6, 0.1, 0.1, 0.1])
+    digests = rng.integers(0, 1 << 63, 2000).astype("u8") * np.uint64(2)
+    cuts = np.sort(suffix_dedup._signed(heads))[::100][1:]
+    order = np.lexsort((digests, heads))
+    found = suffix_dedup.range_of(heads, digests, cuts)[order]
+    assert (np.diff(found) >= 0).all() and np.bincount(found).max() < 400
+
+
+def test_texts_of_several_pieces_lose_what_they_share(spark):
+    rng = random.Random(12)
+    body = "".join(rng.choices("abcdefgh ", k=suffix_dedup.PIECE + 5000))
+    rows = [(1, "x" + body[-8000:] + "y"), (2, body), (3, body[:150])]
+    found = {r.doc_id: r for r in suffix_dedup.remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert bytes(found[1].kept) == b"xy" and bytes(found[2].kept).decode() == body[:-8000] and found[3].removed == []
+    assert suffix_dedup.remove_repeated_spans(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 def test_merge_runs_sorts_and_reports_shared_prefixes():
     rng = np.random.default_rng(2)
     runs = [suffix_dedup.distinct_suffixes(*rng.integers(0, 3, (2, n)).astype("u8"))[0] for n in (0, 1, 5, 9, 4)]
@@ -172,6 +199,10 @@ def test_quality_rules(spark, docs, texts):
     bad = good[:60] + [0, 400, 300, 0, 0]
     model = quality.calibrate(np.concatenate([good, bad]), np.arange(460) < 400)
     assert model.reject(good).mean() < 0.02 and model.reject(bad).mean() > 0.9
+    for n in (1, 2, 5, 19):
+        few = quality.calibrate(np.concatenate([good[:n], bad]), np.arange(n + 60) < n)
+        assert few.forest is not None and few.reject(good).mean() < 1
+    assert quality.calibrate(bad, np.zeros(60, dtype=bool)).forest is None
     labels = spark.createDataFrame([(1, 1), (None, 0)], "doc_id long, quality int")
     model = quality.fit_quality(docs, labels)
     assert quality.judge_quality(docs, model).count() == len(texts)
@@ -187,6 +218,15 @@ def test_mixing_meets_rates(spark, docs):
     shares = {r.source: r["count"] for r in mixed.groupBy("source").count().collect()}
     assert shares["big"] == pytest.approx(10_000, rel=0.05) and shares[None] == pytest.approx(10_000, rel=0.05)
     assert mixing.mix_sources(docs, {"big": 0.3}).columns == [*docs.columns, "_copy"]
+    assert mixing.mix_sources(rows, {"absent": 0.4}).count() == pytest.approx(20_000, rel=0.03)
+
+
+def test_a_tiny_source_may_fill_half_of_the_mix(spark):
+    rows = spark.range(8001).select(F.col("id").alias("doc_id"), F.lit("four").alias("text"), F.when(F.col("id") == 0, "tiny").alias("source"))
+    rates = mixing.repetition_rates(rows, {"tiny": 0.5})
+    assert rates["tiny"] > mixing.RATE_AT_ONCE
+    shares = {r.source: r["count"] for r in mixing.mix_sources(rows, {"tiny": 0.5}).groupBy("source").count().collect()}
+    assert shares["tiny"] == pytest.approx(4000, rel=0.1) and shares[None] == pytest.approx(4000, rel=0.1)
 
 
 def test_url_rules(spark):
