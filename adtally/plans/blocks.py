@@ -24,7 +24,7 @@ from adtally.session import new_work_dir, use_utc
 from adtally.sources import ingest, validate
 from adtally.sources.scan import Sources
 from adtally.sources.schemas import GRAIN, REQUIRED, SOURCES, SSP_EXTERNAL, SYNDICATION
-from adtally.sources.store import LedgerTable, SnapshotTable
+from adtally.sources.store import LedgerTable, PartitionedTable
 
 
 def _lookback():
@@ -62,10 +62,10 @@ STORED = T.StructType(
 )
 
 
-def table_create(spark: SparkSession, tables_dir: str) -> DataFrame:
+def table_create(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Create the five dated source tables and the ledger if absent, seed empty ones, list them with row counts."""
     use_utc(spark)
-    root = new_work_dir(spark, "tables")
+    root = root or new_work_dir(spark, "tables")
     src = Sources(spark, tables_dir)
     out = []
     for name in ingest.INGEST:
@@ -82,9 +82,9 @@ def table_create(spark: SparkSession, tables_dir: str) -> DataFrame:
                 "rows",
             )
         )
-    mapping = SnapshotTable(spark, f"{root}/line_items_mapping", SOURCES["line_items_mapping"])
-    if mapping.current() is None:
-        mapping.replace(src.mapping)
+    mapping = PartitionedTable(spark, f"{root}/line_items_mapping", SOURCES["line_items_mapping"], [], "mapping")
+    if mapping.is_empty():
+        mapping.replace_all(src.mapping)
     ledger = LedgerTable(spark, f"{root}/ledger")
     for stored, name, parts in [(mapping.read(), "line_items_mapping", ""), (ledger.read(), "ssot", "date,slot")]:
         out.append(
@@ -104,8 +104,8 @@ def table_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_work_dir(spark, "reload")
     copies = {}
     for name in SOURCES:
-        copies[name] = SnapshotTable(spark, f"{root}/{name}", SOURCES[name])
-        copies[name].replace(src.table(name))
+        copies[name] = PartitionedTable(spark, f"{root}/{name}", SOURCES[name], [], "copy")
+        copies[name].replace_all(src.table(name))
     return copies["ad_events"].read()
 
 
@@ -165,7 +165,7 @@ def update_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every hourly ledger row of the LOOKBACK after both revenue updates (all rows kept)."""
     inputs = inputs_of(spark, tables_dir)
     start, end = _lookback()
-    return build.reconciled(inputs, build.range_rows(inputs, start, end), start, end)
+    return build.reconciled(inputs, build.span_hours(inputs, start, end), start, end, stage=build.stage_pairs)
 
 
 # --- filters and projections ---------------------------------------------------------------
@@ -248,7 +248,7 @@ def partner_report_join(spark: SparkSession, tables_dir: str, start=None, end=No
 def group_total_join(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     """Report-matched pairs with their allocation denominator and allocated revenue."""
     hourly, payers, summed = _span_parts(spark, tables_dir, start, end)
-    return reconcile.partner_allocations(hourly, payers, summed)
+    return reconcile.partner_allocations(hourly, payers, summed, stage=build.stage_pairs)
 
 
 def unreconciled_passthrough(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:

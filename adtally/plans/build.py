@@ -305,13 +305,19 @@ def quarantine_ssp(ledger: LedgerTable, inputs: LedgerInputs, start: dt.date, en
 
 
 def run_hourly_rollup(ledger: LedgerTable, inputs: LedgerInputs, run_date, current_hour: int, opts: Options = DEFAULT, validated: bool = False) -> None:
-    """Replace the refresh window's two hourly slots."""
+    """Replace the refresh window's two hourly slots.
+
+    Unless the inputs are ``validated``, the events are checked in the same scan that rolls them up, and
+    nothing is published if a required column holds a NULL.
+    """
     slots = rollup.window_slots(run_date, current_hour, opts.cross_midnight)
+    watch = validate.NullWatch()
     if not validated:
+        validate.require_unique_mapping(inputs.mapping)
         days = [d for d, _ in slots]
-        validate_inputs(inputs, min(days), max(days))
-    rows = hourly_rows(inputs, run_date, current_hour, opts)
-    ledger.replace_hours(rows, slots)
+        read = X.in_timestamp_dates("timestamp", min(days), max(days)) | F.col("timestamp").isNull()
+        inputs = replace(inputs, events=watch.over("ad_events", inputs.events.filter(read), REQUIRED["ad_events"]))
+    ledger.replace_hours(hourly_rows(inputs, run_date, current_hour, opts), slots, watch.check)
 
 
 def run_daily_loads(ledger: LedgerTable, inputs: LedgerInputs, run_date, kinds=(SSP_EXTERNAL, SYNDICATION)) -> None:

@@ -28,7 +28,7 @@ from adtally.sources.scan import Sources
 from adtally.sources.schemas import GRAIN as GRAIN_COLUMNS
 from adtally.sources.schemas import LEDGER, LEDGER_COLUMNS, SSP_EXTERNAL, SYNDICATION
 from adtally.sources.schemas import SOURCES as SOURCE_SCHEMAS
-from adtally.sources.store import LedgerTable, PartitionedTable, SnapshotTable, hour_slot
+from adtally.sources.store import LedgerTable, PartitionedTable, hour_slot
 from pyspark.sql import types as T
 
 # The run the jobs default to, and the span of the event data.
@@ -52,7 +52,8 @@ def fresh_ledger(spark: SparkSession, label: str = "ledger") -> LedgerTable:
 
 
 def _slots_of(ledger: LedgerTable, slots: list[tuple[dt.date, int]]) -> DataFrame:
-    return ledger.read().filter(L.in_hour_slots(slots))
+    days = [d for d, _ in slots]
+    return ledger.read_dates(min(days), max(days), hourly_only=True).filter(L.in_hour_slots(slots))
 
 
 # --- hourly rollup -------------------------------------------------------------------------
@@ -69,8 +70,9 @@ def hourly_event_rollup(
     """
     inputs = inputs_of(spark, tables_dir)
     ledger = fresh_ledger(spark)
+    build.validate_inputs(inputs, *X.lookback(run_date))
     build.run_daily_loads(ledger, inputs, run_date)
-    build.run_hourly_rollup(ledger, inputs, run_date, current_hour, opts)
+    build.run_hourly_rollup(ledger, inputs, run_date, current_hour, opts, validated=True)
     return _slots_of(ledger, rollup.window_slots(run_date, current_hour, opts.cross_midnight))
 
 
@@ -109,7 +111,7 @@ def syndication_load(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) ->
 
 
 def _reconcile_job(spark, tables_dir, run_date, kind, opts) -> DataFrame:
-    """Write every hour of the LOOKBACK, reconcile one kind in place, return the changed rows."""
+    """Write every hour of the LOOKBACK, reconcile one kind in place with corrections computed once, return the changed rows."""
     inputs = inputs_of(spark, tables_dir)
     start, end = X.lookback(run_date)
     ledger = fresh_ledger(spark)
@@ -120,7 +122,8 @@ def _reconcile_job(spark, tables_dir, run_date, kind, opts) -> DataFrame:
         corrections = build.gam_corrections(inputs, start, end, opts)
     else:
         corrections = build.partner_corrections(inputs, stored_before, start, end, opts, build.stage_pairs)
-    build.run_reconciliation(ledger, inputs, start, end, opts, kinds=(kind,))
+    corrections = stage_table(corrections.select(*GRAIN_COLUMNS, "revenue"), "corrections")
+    ledger.rewrite(reconcile.update_revenue(stored_before, corrections))
     after = ledger.read_dates(start, end, hourly_only=True)
     if kind == "gam":
         return after.filter(X.gam_events("network"))
@@ -392,18 +395,18 @@ syndication_ingest = _ingest_job("syndication_revenue")
 def line_item_mapping_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the stored advertiser mapping as a whole, refusing repeated ids or NULLs first."""
     mapping = Sources(spark, tables_dir).mapping
-    stored = SnapshotTable(spark, new_work_dir(spark, "mapping"), SOURCE_SCHEMAS["line_items_mapping"])
+    stored = PartitionedTable(spark, new_work_dir(spark, "mapping"), SOURCE_SCHEMAS["line_items_mapping"], [], "mapping")
     validate.require_unique_mapping(mapping)
-    stored.replace(mapping)
+    stored.replace_all(mapping)
     return stored.read()
 
 
 def source_table_reload(spark: SparkSession, tables_dir: str, name: str = "ssp_report") -> DataFrame:
     """Truncate and reload the stored copy of one source from its current input, atomically for readers."""
     src = Sources(spark, tables_dir).table(name)
-    stored = SnapshotTable(spark, new_work_dir(spark, f"copy-{name}"), SOURCE_SCHEMAS[name])
-    stored.replace(src.limit(0))  # an earlier, different copy: replaced below
-    stored.replace(src)
+    stored = PartitionedTable(spark, new_work_dir(spark, f"copy-{name}"), SOURCE_SCHEMAS[name], [], "copy")
+    stored.replace_all(src.limit(0))  # an earlier, different copy: replaced below
+    stored.replace_all(src)
     return stored.read()
 
 
@@ -431,12 +434,15 @@ GROUP BY date, event
 
 
 def parameterized_ledger_query(
-    spark: SparkSession, tables_dir: str, sql: str = DEFAULT_LEDGER_QUERY, params: dict | None = None
+    spark: SparkSession, tables_dir: str, sql: str = DEFAULT_LEDGER_QUERY, params: dict | None = None, ledger_path: str | None = None
 ) -> DataFrame:
-    """Run caller SQL with named ``:markers`` over the ledger and the source tables (as views)."""
+    """Run caller SQL with named ``:markers`` over the ledger and the source tables (as views).
+
+    The ledger is the stored one at ``ledger_path``; without a path it is built for the span.
+    """
     inputs = inputs_of(spark, tables_dir)
     views = {
-        "ledger": build.backfill_frame(inputs, SPAN_START, SPAN_END),
+        "ledger": LedgerTable(spark, ledger_path).read() if ledger_path else build.backfill_frame(inputs, SPAN_START, SPAN_END),
         "ad_events": inputs.events,
         "line_items_mapping": inputs.mapping,
         "gam_data_transfer": inputs.actuals,

@@ -13,11 +13,14 @@ partitions:
 * in-scope partitions that receive no rows leave the catalog, so withdrawn
   data disappears instead of lingering.
 
-Which folder holds which partition is also recorded beside the rows, for
-sessions whose catalog does not outlive them.  Writers that share a table at
-the same time need a shared catalog (a metastore).  Replaced folders are left
-for the storage's retention; only :meth:`PartitionedTable.empty_partitions`
-deletes rows, through Spark's writer.
+A table without partitions is replaced as a whole in the same way: a load that
+fails leaves the previous copy readable.
+
+The catalog alone knows which folders are current.  Sessions that come later or
+share a table need the same catalog (a metastore); one that lacks the table refuses
+to start it anew over stored rows.  Replaced folders are left for the storage's
+retention; only :meth:`PartitionedTable.empty_partitions` deletes rows,
+through Spark's writer.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -33,7 +36,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adtally.session import stage_table
 from adtally.sources.schemas import LEDGER, LEDGER_COLUMNS
 
 WRITE_MODES = ("append", "replace", "fail")
@@ -57,22 +59,8 @@ def _table_name(prefix: str, path: str) -> str:
     return f"{prefix}_{hashlib.sha1(path.encode()).hexdigest()[:16]}"
 
 
-# Which folder a partition was pointed at, and when; without a folder it was removed.
-PLACEMENTS = T.StructType(
-    [
-        T.StructField("partition", T.StringType(), False),
-        T.StructField("folder", T.StringType()),
-        T.StructField("placed_at", T.TimestampType(), False),
-    ]
-)
-
-
 class PartitionedTable:
-    """A Parquet table at ``path``, registered in the session catalog under a stable name.
-
-    A table written by an earlier session is registered as that session
-    left it, once; after that the catalog alone says where its rows are.
-    """
+    """A Parquet table at ``path``, registered in the session catalog under a stable name."""
 
     def __init__(
         self,
@@ -92,14 +80,23 @@ class PartitionedTable:
         self.column_order = [f.name for f in data_fields] + self.partition_by
         if spark.catalog.tableExists(self.name):
             return
+        if self._holds_rows():
+            raise RuntimeError(f"{self.path} holds rows, but this session's catalog does not know the table {self.name}; use the catalog that does")
         partitioned = f"PARTITIONED BY ({', '.join(self.partition_by)}) " if self.partition_by else ""
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} "
             f"({_ddl(T.StructType(data_fields + part_fields))}) USING parquet "
             f"{partitioned}LOCATION '{self.path}'"
         )
-        if self.partition_by:
-            self._add(self._recorded())
+
+    def _holds_rows(self) -> bool:
+        try:
+            self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(f"{self.path}/rows")
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return False
+        return True
 
     # reading ---------------------------------------------------------------------------------
 
@@ -136,22 +133,6 @@ class PartitionedTable:
     def _spec(self, values: tuple) -> str:
         return ", ".join(f"{c} = {_sql_literal(v)}" for c, v in zip(self.partition_by, values))
 
-    def _recorded(self) -> dict[str, str]:
-        """The folder of each partition by the record beside the rows."""
-        try:
-            record = self.spark.read.schema(PLACEMENTS).parquet(f"{self.path}/placements")
-        except AnalysisException as err:  # a new table has no record yet
-            if err.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return {}
-        latest = record.groupBy("partition").agg(F.max_by("folder", "placed_at").alias("folder"))
-        return {r["partition"]: r["folder"] for r in latest.filter("folder is not null").collect()}
-
-    def _record(self, folders: dict[str, str | None]) -> None:
-        now = dt.datetime.now(dt.timezone.utc)
-        rows = self.spark.createDataFrame([(spec, folder, now) for spec, folder in folders.items()], PLACEMENTS)
-        rows.coalesce(1).write.mode("append").parquet(f"{self.path}/placements")
-
     def _add(self, folders: dict[str, str]) -> None:
         if folders:
             places = " ".join(f"PARTITION ({spec}) LOCATION {_sql_literal(folder)}" for spec, folder in folders.items())
@@ -182,15 +163,20 @@ class PartitionedTable:
         return self.spark.read.schema(schema).option("basePath", root).parquet(*(folders or (root,)))
 
     def overwrite_partitions(
-        self, rows: DataFrame, scope: Iterable[tuple] | None = None, owned: tuple[str, set] | None = None
+        self, rows: DataFrame, scope: Iterable[tuple] | None = None, owned: tuple[str, set] | None = None,
+        check: Callable[[bool], None] | None = None,
     ) -> None:
         """Replace every partition that ``rows`` touches, and remove the others that this change owns.
 
         ``scope`` lists the partition value tuples (in ``partition_by`` order)
         that it owns; rows outside are refused.  Or ``owned`` names a partition
         column and its values: it owns all stored partitions with one of them.
+        ``check`` runs once the new rows are written (it is told if there are any) and before
+        any partition is replaced; if it raises, the table stays as it was.
         """
         _, folders = self._write_rows(rows)
+        if check:
+            check(bool(folders))
         if scope is None:
             column, values = owned or (self.partition_by[0], {p[0] for p in folders})
             known = self.existing_partitions(column, values)
@@ -205,8 +191,6 @@ class PartitionedTable:
 
     def _replace(self, folders: dict[tuple, str], known: set[tuple], stale: set[tuple]) -> None:
         """Point partitions at their new folders; ``known`` ones are in the catalog, ``stale`` ones leave it."""
-        if folders or stale:
-            self._record({self._spec(p): folders.get(p) for p in [*folders, *stale]})
         for p in known & set(folders):
             self.spark.sql(f"ALTER TABLE {self.name} PARTITION ({self._spec(p)}) SET LOCATION {_sql_literal(folders[p])}")
         self._add({self._spec(p): folder for p, folder in folders.items() if p not in known})
@@ -229,7 +213,9 @@ class PartitionedTable:
             known = self.existing_partitions()
             self._replace(folders, known, known - set(folders))
         else:
-            stage_table(rows.select(*self.column_order), self.name).write.insertInto(self.name, overwrite=True)
+            folder = f"{self.path}/rows/{uuid.uuid4().hex}"
+            rows.select(*self.column_order).write.mode("errorifexists").parquet(folder)
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_sql_literal(folder)}")
             self.spark.catalog.refreshTable(self.name)
 
     def append(self, rows: DataFrame) -> None:
@@ -293,13 +279,13 @@ class LedgerTable:
     def _with_slot(self, rows: DataFrame) -> DataFrame:
         return rows.select(*LEDGER_COLUMNS).withColumn("slot", slot_of(F.col("rounded_hour"), F.col("event")))
 
-    def replace_slots(self, rows: DataFrame, scope: Iterable[tuple[dt.date, str]]) -> None:
-        """Replace the given (date, slot) partitions by ``rows``; empty ones are cleared."""
-        self.table.overwrite_partitions(self._with_slot(rows), scope)
+    def replace_slots(self, rows: DataFrame, scope: Iterable[tuple[dt.date, str]], check: Callable[[bool], None] | None = None) -> None:
+        """Replace the given (date, slot) partitions by ``rows``, if ``check`` passes; empty ones are cleared."""
+        self.table.overwrite_partitions(self._with_slot(rows), scope, check=check)
 
-    def replace_hours(self, rows: DataFrame, slots: Iterable[tuple[dt.date, int]]) -> None:
+    def replace_hours(self, rows: DataFrame, slots: Iterable[tuple[dt.date, int]], check: Callable[[bool], None] | None = None) -> None:
         """Replace hourly slots; the date's daily rows (other slots) stay."""
-        self.replace_slots(rows, [(d, hour_slot(h)) for d, h in slots])
+        self.replace_slots(rows, [(d, hour_slot(h)) for d, h in slots], check)
 
     def replace_daily(self, rows: DataFrame, event: str, dates: Iterable[dt.date]) -> None:
         """Replace the daily rows of one revenue kind on the given dates."""
@@ -314,47 +300,3 @@ class LedgerTable:
 
     def row_count(self) -> int:
         return self.read().count()
-
-
-# --- whole-table snapshots -----------------------------------------------------------------
-
-SNAPSHOT_LOG = T.StructType(
-    [
-        T.StructField("snapshot", T.StringType(), False),
-        T.StructField("committed_at", T.TimestampType(), False),
-    ]
-)
-
-
-class SnapshotTable:
-    """A table replaced as a whole, atomically from the reader's point of view.
-
-    Each replacement is written to its own folder ``<path>/snapshot=<id>``;
-    only after that write has committed is the id appended to the log at
-    ``<path>/_log``.  Readers take the latest logged snapshot, so a failed
-    load leaves the previous copy readable and never exposes a half-written
-    one.  Older snapshots stay in place for audit until retention removes them.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self.log = PartitionedTable(spark, f"{self.path}/_log", SNAPSHOT_LOG, [], "snaplog")
-
-    def current(self) -> str | None:
-        row = self.log.read().agg(F.max("snapshot").alias("s")).first()
-        return row["s"] if row else None
-
-    def read(self) -> DataFrame:
-        snap = self.current()
-        if snap is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/snapshot={snap}")
-
-    def replace(self, rows: DataFrame) -> None:
-        now = dt.datetime.now(dt.timezone.utc)
-        snap = now.strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-        staged = rows.select(*[f.name for f in self.schema.fields])
-        staged.write.mode("errorifexists").parquet(f"{self.path}/snapshot={snap}")
-        self.log.append(self.spark.createDataFrame([(snap, now)], SNAPSHOT_LOG))

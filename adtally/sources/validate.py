@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -39,6 +39,32 @@ def require_not_null(tables: dict[str, tuple[DataFrame, list[str]]]) -> None:
         raise ValidationError(f"NULL in required columns: {found}")
 
 
+class NullWatch:
+    """Counts NULLs in required columns while a job reads its rows, so that the check needs no scan of its own."""
+
+    def __init__(self) -> None:
+        self.watched: dict[str, tuple[DataFrame, list[str], Observation]] = {}
+
+    def over(self, name: str, rows: DataFrame, required: Iterable[str]) -> DataFrame:
+        """``rows`` under watch; they must be read by one job, once."""
+        required, seen = list(required), Observation(f"{name}-nulls")
+        self.watched[name] = rows, required, seen
+        return rows.observe(seen, *[F.count_if(F.col(c).isNull()).alias(c) for c in required])
+
+    def check(self, any_rows: bool) -> None:
+        """Fail if the finished job met a NULL.
+
+        Spark drops the counts of a job that comes to nothing, so one without ``any_rows`` is followed by a scan.
+        """
+        if not any_rows:
+            if self.watched:
+                require_not_null({name: (rows, required) for name, (rows, required, _) in self.watched.items()})
+            return
+        found = [f"{name}.{c} ({n} rows)" for name, (_, _, seen) in self.watched.items() for c, n in seen.get.items() if n]
+        if found:
+            raise ValidationError(f"NULL in required columns: {', '.join(found)}")
+
+
 def null_counts(df: DataFrame, required: Iterable[str]) -> DataFrame:
     """One row per required column with the number of rows where it is NULL."""
     required = list(required)

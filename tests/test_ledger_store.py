@@ -6,13 +6,15 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from adtally.plans import build
+from adtally.plans import blocks, build
 from adtally.plans.progress import BackfillProgress
+from adtally.sources.scan import Sources
 from adtally.sources.schemas import SOURCES
-from adtally.sources.store import LedgerTable, SnapshotTable
+from adtally.sources.store import LedgerTable, PartitionedTable
 from adtally.sources.validate import ValidationError
 
 from frames import actual, event, inputs, report, ts
+from table_rows import data_root
 
 RUN = dt.date(2026, 5, 16)
 
@@ -151,12 +153,12 @@ def test_write_modes(spark):
         assert ledger.read().count() == expected
 
 
-def test_snapshot_replace_and_empty(spark):
-    table = SnapshotTable(spark, tempfile.mkdtemp(prefix="snap-") + "/copy", SOURCES["ssp_report"])
+def test_whole_copy_replace_and_empty(spark):
+    table = PartitionedTable(spark, tempfile.mkdtemp(prefix="copy-") + "/copy", SOURCES["ssp_report"], [], "copy")
     rows = scenario(spark).ssp
-    table.replace(rows)
+    table.replace_all(rows)
     assert table.read().count() == 1
-    table.replace(rows.limit(0))
+    table.replace_all(rows.limit(0))
     assert table.read().count() == 0
     assert table.read().columns == [f.name for f in SOURCES["ssp_report"].fields]
 
@@ -172,3 +174,15 @@ def test_backfill_restart_skips_finished_dates(spark):
     build.run_backfill(ledger, inp, RUN - dt.timedelta(days=1), RUN, progress=progress, dates_per_batch=1)
     assert progress.table.read().count() == marks
     assert sorted(map(tuple, ledger.read().collect()), key=str) == first
+
+
+def test_tables_are_created_once(spark):
+    """A second call finds the tables with their rows."""
+    tables = f"{data_root()}/sf0.001"
+    root = tempfile.mkdtemp(prefix="tables-")
+    first = blocks.table_create(spark, tables, root).collect()
+    counts = {t: Sources(spark, tables).table(t).count() for t in SOURCES}
+    assert {r.table: r.rows for r in first} | {"ssp_report": 0} == counts | {"ssot": 0, "ssp_report": 0}
+    assert {r.table: r.partitioned_by for r in first}["ssot"] == "date,slot"
+    assert all(r.columns >= len(SOURCES[r.table].fields) for r in first if r.table in SOURCES)
+    assert sorted(blocks.table_create(spark, tables, root).collect()) == sorted(first)

@@ -39,7 +39,7 @@ def test_failed_swap_leaves_whole_partitions(spark, monkeypatch):
 
     def stopping(values):
         calls.append(values)
-        if len(calls) == 5:  # three for the record, one for the first switch
+        if len(calls) == 2:
             raise KeyboardInterrupt
         return spec(values)
 
@@ -69,13 +69,24 @@ def test_later_session_finds_the_latest_rows(spark):
     table.overwrite_partitions(spark.createDataFrame([], SCHEMA), scope=[(B, "x")])
     expected = [(A, "x", 1), (A, "x", 3), (A, "y", 4)]
     assert stored(table) == expected
-    spark.sql(f"DROP TABLE {table.name}")  # as after a session whose catalog was in memory
-    again = PartitionedTable(spark, table.path, SCHEMA, ["day", "kind"], "swap")
+    again = PartitionedTable(spark.newSession(), table.path, SCHEMA, ["day", "kind"], "swap")
     assert stored(again) == expected
     again.empty_partitions([(A, "x")])
     assert stored(again) == [(A, "y", 4)]
     again.replace_all(spark.createDataFrame([(B, "z", 9)], SCHEMA))
     assert stored(again) == [(B, "z", 9)]
+    spark.sql(f"DROP TABLE {table.name}")  # as with a catalog that never knew it
+    with pytest.raises(RuntimeError, match="catalog"):
+        PartitionedTable(spark, table.path, SCHEMA, ["day", "kind"], "swap")
+
+
+def test_failed_reload_leaves_the_previous_copy(spark):
+    copy = PartitionedTable(spark, tempfile.mkdtemp(prefix="copy-") + "/t", SCHEMA, [], "copy")
+    copy.replace_all(spark.createDataFrame([(A, "x", 1)], SCHEMA))
+    broken = spark.createDataFrame([(A, "y", 2)], SCHEMA).withColumn("n", F.raise_error("made-up fault").cast("long"))
+    with pytest.raises(Exception, match="made-up fault"):
+        copy.replace_all(broken)
+    assert stored(copy) == [(A, "x", 1)]
 
 
 def test_large_partition_is_written_by_several_tasks(spark):

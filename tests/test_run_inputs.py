@@ -6,7 +6,7 @@ from dataclasses import replace
 
 import pytest
 
-from adtally.plans import build
+from adtally.plans import build, jobs
 from adtally.sources.schemas import SSP_EXTERNAL, SYNDICATION
 from adtally.sources.store import LedgerTable
 from adtally.sources.validate import ValidationError
@@ -47,6 +47,28 @@ def test_each_bad_input_stops_the_run(spark):
     assert kinds(ledger) == [SYNDICATION]
 
 
+def test_hours_with_nulls_are_not_published(spark):
+    good = morning(spark)
+    ledger = LedgerTable(spark, tempfile.mkdtemp(prefix="watched-") + "/t")
+    build.run_hourly_rollup(ledger, good, RUN, 9)
+    for bad in ([event(ts(16, 9), cpm=9.0), event(ts(16, 3), org=None)], [event(None, ingested=ts(16, 9))]):
+        with pytest.raises(ValidationError, match="ad_events"):
+            build.run_hourly_rollup(ledger, replace(good, events=spark.createDataFrame(bad, good.events.schema)), RUN, 9)
+        assert [r.revenue for r in ledger.read().collect()] == [0.002]
+    build.run_hourly_rollup(ledger, replace(good, events=good.events.limit(0)), RUN, 9)
+    assert ledger.read().count() == 0
+
+
+def test_a_repeated_mapping_id_leaves_the_ledger_empty(spark, tmp_path, monkeypatch):
+    data = replace(morning(spark), mapping=spark.createDataFrame([("100", "A"), ("100", "B")], "line_item_id string, advertiser string"))
+    ledger = LedgerTable(spark, f"{tmp_path}/t")
+    monkeypatch.setattr(jobs, "inputs_of", lambda *_: data)
+    monkeypatch.setattr(jobs, "fresh_ledger", lambda *_: ledger)
+    with pytest.raises(ValidationError):
+        jobs.hourly_event_rollup(spark, "unused", RUN, 9)
+    assert ledger.read().count() == 0
+
+
 def test_rows_without_publisher_are_quarantined(spark):
     ledger = LedgerTable(spark, tempfile.mkdtemp(prefix="quarantine-") + "/t")
     data = morning(spark)
