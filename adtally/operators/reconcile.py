@@ -146,7 +146,16 @@ def payer_groups(graded_events: DataFrame, start=None, end=None) -> DataFrame:
     served = graded_events.filter(X.partner_events("event", "network"))
     if start is not None:
         served = served.filter(X.in_dates("date", start, end))
-    return served.groupBy(*PAYER_GRAIN).agg(F.max("paying_entity").alias("payer"))
+    return greatest_payers(served, PAYER_GRAIN)
+
+
+def greatest_payers(graded_events: DataFrame, columns: list[str] = GRAIN) -> DataFrame:
+    """The greatest ``paying_entity`` per group of ``columns``, NULL if none is named.
+
+    A greatest text needs sorted rows, so the events are first reduced to one row per group and payer by hashing.
+    """
+    named = graded_events.groupBy(*columns, "paying_entity").agg(F.count(F.lit(1)).alias("_events"))
+    return named.groupBy(*columns).agg(F.max("paying_entity").alias("payer"))
 
 
 def summed_reports(reports: DataFrame, start=None, end=None) -> DataFrame:

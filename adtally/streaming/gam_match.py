@@ -4,14 +4,15 @@ Two streams are joined on lower-cased session and line item, with the
 transfer row's time within one hour of the event's either way.  Watermarks
 on both sides bound the join state to events that arrive within ``MAX_DELAY``;
 older ones are paired in the batch step, so the result does not depend on how
-the input falls into micro-batches.  The join emits matched pairs only; pairs and the GAM events themselves go to append-only, checkpointed file
+the input falls into micro-batches.  The placeholder session of users without consent holds a tenth of
+all events; its keys are spread over several state partitions, each of which gets its transfers.  The join emits matched pairs only; pairs and the GAM events themselves go to append-only, checkpointed file
 sinks (exactly once across restarts), and a batch step combines them into
 one row per event: its pair count and its revenue at actual prices.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +23,8 @@ from adtally.sources.schemas import AD_EVENTS, GAM_DATA_TRANSFER
 EVENT_COLUMNS = [f.name for f in AD_EVENTS.fields]
 MATCH_WINDOW = "INTERVAL 1 HOUR"
 MAX_DELAY = "6 days"
+PLACEHOLDER_SESSIONS = ("not-set",)
+SPREAD = 16  # state partitions of a placeholder session's keys
 
 
 def transfer_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -37,25 +40,35 @@ def keyed_gam_events(events: DataFrame) -> DataFrame:
     )
 
 
-def _on_time() -> F.Column:
+def _on_time() -> Column:
     """Did the event arrive soon enough for the join state to hold its transfers?"""
     return F.coalesce(F.col("timestamp") >= F.col("ingested_at") - F.expr(f"INTERVAL {MAX_DELAY}"), F.lit(False))
 
 
-def _price_rows(transfers: DataFrame) -> DataFrame:
+def event_part(spread: int = SPREAD) -> Column:
+    """The part of its key that an event belongs to: a hash of the event for placeholder sessions, else 0."""
+    part = F.pmod(F.xxhash64(*EVENT_COLUMNS), F.lit(spread)).cast("int")
+    return F.when(X.case_fold("sessionid").isin(*PLACEHOLDER_SESSIONS), part).otherwise(0)
+
+
+def _price_rows(transfers: DataFrame, spread: int = SPREAD) -> DataFrame:
+    """The transfers with their keys; those of placeholder sessions once for every part."""
+    last = F.when(X.case_fold("session_id").isin(*PLACEHOLDER_SESSIONS), spread - 1).otherwise(0)
     return transfers.select(
         F.col("timestamp").alias("t_time"),
         X.case_fold("session_id").alias("t_session"),
         F.col("line_item_id").alias("t_line_item"),
         F.col("cpm_usd"),
+        F.explode(F.sequence(F.lit(0), last)).alias("t_part"),
     )
 
 
 def _pairs(events: DataFrame, prices: DataFrame) -> DataFrame:
-    e, t = events.alias("e"), prices.alias("t")
+    e, t = events.withColumn("part", event_part()).alias("e"), prices.alias("t")
     cond = (
         (X.case_fold(F.col("e.sessionid")) == F.col("t.t_session"))
         & (F.col("e.line_item") == F.col("t.t_line_item"))
+        & (F.col("e.part") == F.col("t.t_part"))
         & (F.col("t.t_time") >= F.col("e.timestamp") - F.expr(MATCH_WINDOW))
         & (F.col("t.t_time") <= F.col("e.timestamp") + F.expr(MATCH_WINDOW))
     )

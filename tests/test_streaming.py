@@ -85,3 +85,17 @@ def test_late_monitor_counts_the_dropped_rows(spark):
     got = jobs.streaming_late_event_monitor(spark, tables).agg(F.sum("dropped_events")).first()[0]
     src = Sources(spark, tables)
     assert got == src.events.filter(~stream_rollup.on_time()).count()
+
+
+def test_a_placeholder_session_is_spread_over_state_partitions(spark):
+    """The same pairs as with one part per key, from several parts."""
+    src = Sources(spark, f"{data_root()}/sf0.01")
+    hot = gam_match.keyed_gam_events(src.events).filter("lower(sessionid) = 'not-set'")
+    assert hot.select(gam_match.event_part()).distinct().count() == gam_match.SPREAD
+    assert gam_match.keyed_gam_events(src.events).filter("lower(sessionid) <> 'not-set'").select(gam_match.event_part()).distinct().count() == 1
+    # A made-up price for each line item of the session.
+    prices = hot.select("timestamp", F.lit("NOT-SET").alias("session_id"), F.col("line_item").alias("line_item_id"), F.lit(2.0).alias("cpm_usd"))
+    pairs = gam_match._pairs(hot, gam_match._price_rows(prices)).count()
+    e, p = hot.alias("e"), prices.alias("p")
+    near = F.abs(F.unix_micros("e.timestamp") - F.unix_micros("p.timestamp")) <= 3_600_000_000
+    assert pairs == e.join(p, (F.col("e.line_item") == F.col("p.line_item_id")) & near).count() > 0
