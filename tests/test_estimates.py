@@ -48,26 +48,21 @@ def test_approx_cpm_quantiles_rank_error(spark, src):
 
 
 def test_sampled_revenue_within_bound(spark):
-    """Exact group sizes, a 1% overall keep rate, and the 5-sigma bound wherever the normal approximation holds.
-
-    Groups of a handful of rows are left out of the bound: one kept row
-    already overshoots it there, whatever the seed.
-    """
+    """Exact group sizes, a 1% overall keep rate, and an error bound that holds for groups of any size."""
     f = 0.01
     src = Sources(spark, f"{data_root()}/sf0.1")
     got = reports.sampled_revenue_estimate(src.events, f, seed=11)
     exact = src.events.groupBy(F.to_date("timestamp").alias("date"), "organization_id").agg(
-        F.count("*").alias("n"), (F.sum("cpm") / 1000).alias("exact"), F.sum((F.col("cpm") / 1000) ** 2).alias("s")
+        F.count("*").alias("n"), (F.sum("cpm") / 1000).alias("exact"), F.sum((F.col("cpm") / 1000) ** 2).alias("s"),
+        (F.max(F.abs("cpm")) / 1000).alias("m"),
     )
     rows = got.join(exact, ["date", "organization_id"], "full_outer").collect()
     assert all(r.rows == r.n for r in rows)
     total = sum(r.n for r in rows)
     kept = sum(r.sampled_rows for r in rows)
     assert abs(kept - f * total) <= 5 * math.sqrt(total * f * (1 - f))
-    large = [r for r in rows if r.n * f >= 5]
-    assert large
-    misses = sum(1 for r in large if abs(r.estimate - r.exact) > 5 * math.sqrt((1 - f) / f * r.s) + 1e-12)
-    assert misses <= max(1, len(large) // 1000)
+    bound = {r: 5 * math.sqrt((1 - f) / f * r.s) + 2 * (1 - f) / f * r.m for r in rows}
+    assert sum(abs(r.estimate - r.exact) > most for r, most in bound.items()) <= len(rows) // 1000
 
 
 def test_heavy_hitters_meet_bounds(spark, src):
