@@ -50,6 +50,16 @@ class LedgerInputs:
         """The same inputs with only the events ingested before ``cutoff``."""
         return replace(self, events=self.events.filter(F.col("ingested_at") < F.lit(cutoff)))
 
+    def known_on(self, day: dt.date) -> "LedgerInputs":
+        """What has arrived by the end of ``day``: events ingested by then, prices and reports dated before ``day``."""
+        return replace(
+            self.arrived_before(X.utc_instant(day, 24)),
+            actuals=self.actuals.filter(F.col("timestamp") < F.lit(X.utc_instant(day))),
+            ssp=self.ssp.filter(F.col("report_date") < F.lit(day)),
+            partner_reports=self.partner_reports.filter(F.col("report_date") < F.lit(day)),
+            syndication=self.syndication.filter(F.col("transaction_date") < F.lit(day)),
+        )
+
 
 @dataclass(frozen=True)
 class Options:
@@ -70,6 +80,9 @@ RECONCILIATIONS = ("gam", "partner")
 REFRESH_HOURS = "hours"
 HOURLY_STEPS = (REFRESH_HOURS, *DAILY_EVENTS, *RECONCILIATIONS)
 
+# The hours at which each step's source is due: its arrival and one more, in case it is late.
+SOURCE_SCHEDULE = {REFRESH_HOURS: range(24), SSP_EXTERNAL: (8, 9), SYNDICATION: (8, 9), "gam": (16, 17), "partner": (9, 10)}
+
 
 # --- validation ----------------------------------------------------------------------------
 
@@ -419,15 +432,44 @@ def run_hourly_sequence(ledger: LedgerTable, inputs: LedgerInputs, run_date, opt
         run_ledger_build(ledger, arrived, d, h, opts, validated=True)
 
 
+def steps_due(current_hour: int) -> tuple[str, ...]:
+    """The steps of an hourly run whose sources are due at that hour."""
+    return tuple(step for step in HOURLY_STEPS if current_hour in SOURCE_SCHEDULE[step])
+
+
+def run_scheduled_hour(
+    ledger: LedgerTable, inputs: LedgerInputs, run_date, current_hour: int, steps=None, opts: Options = DEFAULT, validated: bool = False
+) -> None:
+    """One hourly run with the given ``steps``, by default those due; a step left out changes nothing."""
+    steps = steps_due(current_hour) if steps is None else tuple(steps)
+    if steps == (REFRESH_HOURS,):
+        run_hourly_rollup(ledger, inputs, run_date, current_hour, opts, validated)  # rewrites two hours, not four dates
+    elif steps:
+        run_ledger_build(ledger, inputs, run_date, current_hour, opts, validated, steps)
+
+
+def run_scheduled_day(ledger: LedgerTable, inputs: LedgerInputs, run_date, opts: Options = DEFAULT) -> None:
+    """run_date's 24 hourly runs, each with the steps due and the events ingested by its end."""
+    d = X.as_date(run_date)
+    validate_inputs(inputs, *X.lookback(d))
+    for h in range(24):
+        run_scheduled_hour(ledger, inputs.arrived_before(X.utc_instant(d, h + 1)), d, h, opts=opts, validated=True)
+
+
+def run_daily_restatement(ledger: LedgerTable, inputs: LedgerInputs, run_date, opts: Options = DEFAULT) -> None:
+    """run_date's 24 hours rolled up, then its LOOKBACK restated; the inputs have been validated."""
+    d = X.as_date(run_date)
+
+    def transition(current: DataFrame) -> DataFrame:
+        refreshed = L.replace_hour_window(current, range_rows(inputs, d, d, opts), [(d, h) for h in range(24)])
+        return restate_transition(refreshed, inputs, d, opts, stage_pairs)
+
+    apply_to_dates(ledger, X.date_span(*X.lookback(d)), transition)
+
+
 def run_rolling_restatement(ledger: LedgerTable, inputs: LedgerInputs, start, end, opts: Options = DEFAULT) -> None:
     """Replay the daily schedule: each date's 24 hours rolled up, then its LOOKBACK restated."""
     start, end = X.as_date(start), X.as_date(end)
     validate_inputs(inputs, X.lookback(start)[0], end)
     for d in X.date_span(start, end):
-        w_start, w_end = X.lookback(d)
-
-        def transition(cur, d=d):
-            refreshed = L.replace_hour_window(cur, range_rows(inputs, d, d, opts), [(d, h) for h in range(24)])
-            return restate_transition(refreshed, inputs, d, opts, stage_pairs)
-
-        apply_to_dates(ledger, X.date_span(w_start, w_end), transition)
+        run_daily_restatement(ledger, inputs, d, opts)

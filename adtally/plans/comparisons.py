@@ -130,3 +130,27 @@ def report_repeated_keys(ssp: DataFrame, syndication: DataFrame, partner_reports
         F.sum("_copies").alias("copies"), F.count(F.lit(1)).alias("distinct_rows"),
         F.sum(F.col("_copies") * F.col("_revenue")).alias("revenue"), F.min("_revenue").alias("min_revenue"), F.max("_revenue").alias("max_revenue"),
     ).filter("copies > 1")
+
+
+def ssp_external_overlap(ssp: DataFrame, events: DataFrame) -> DataFrame:
+    """Per date, property and placement: external SSP revenue that in-house SSP events may already carry.
+
+    Event revenue beyond the reported revenue of own inventory may belong to inventory reported as external.
+    """
+    key = ["date", "organization_id", "placement"]
+    external, own = X.external_inventory("site_type"), F.col("site_type").isin("own_site", "own_player")
+    reported = ssp.filter(external | own).select(
+        F.col("report_date").alias("date"), F.col("publisher_id").alias("organization_id"), F.col("placement_type").alias("placement"),
+        F.when(external, F.col("revenue_usd")).alias("external"), F.when(own, F.col("revenue_usd")).alias("own"), F.lit(None).cast("double").alias("cpm"),
+    )
+    placement = F.when(F.col("media_type") == "banner", "display").otherwise(F.col("media_type"))
+    served = events.filter((F.col("event") == "served") & (F.col("network") == X.HOUSE_SSP_NETWORK)).select(
+        X.event_date("timestamp").alias("date"), "organization_id", placement.alias("placement"),
+        F.lit(None).cast("double").alias("external"), F.lit(None).cast("double").alias("own"), "cpm",
+    )
+    sums = reported.unionByName(served).dropna(subset=key).groupBy(*key).agg(
+        F.sum("external").alias("external_revenue"), F.coalesce(F.sum("own"), F.lit(0.0)).alias("own_revenue"),
+        X.cpm_to_revenue(F.sum("cpm")).alias("event_revenue"),
+    )
+    beyond = F.least(F.col("event_revenue") - F.col("own_revenue"), F.col("external_revenue"))
+    return sums.dropna().withColumn("possible_double", F.greatest(beyond, F.lit(0.0)))

@@ -1,4 +1,4 @@
-"""Jobs that keep revenue current or compare its states; each takes ``(spark, tables_dir)``.
+"""Jobs that keep revenue current, compare its states or follow sessions; each takes ``(spark, tables_dir)``.
 
 They work on the same terms as :mod:`adtally.plans.jobs`.
 """
@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions import expressions as X
-from adtally.operators import reconcile
-from adtally.plans import build, comparisons, upkeep
+from adtally.operators import conform, reconcile
+from adtally.plans import audience, build, comparisons, upkeep
 from adtally.plans.jobs import RUN_DATE, SPAN_END, SPAN_START, fresh_ledger, inputs_of
+from adtally.plans.revisions import FigureHistory
 from adtally.session import new_work_dir, use_utc
 from adtally.sources.scan import Sources
 
@@ -115,3 +116,63 @@ def report_repeated_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys of the daily reports that came in more than one row, each of which the ledger adds up."""
     src = Sources(spark, tables_dir)
     return comparisons.report_repeated_keys(src.ssp, src.syndication, src.partner_reports)
+
+
+def scheduled_ledger_day(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
+    """The ledger after a day of hourly runs that take each source only at the hours when it is due.
+
+    It starts with the hourly rows of the three dates before, from the events ingested by then.
+    """
+    day = X.as_date(run_date)
+    inputs = inputs_of(spark, tables_dir)
+    start, before = X.lookback(day)[0], day - dt.timedelta(days=1)
+    ledger = fresh_ledger(spark)
+    earlier = build.range_rows(inputs.arrived_before(X.utc_instant(day)), start, before)
+    ledger.replace_hours(earlier, [(d, h) for d in X.date_span(start, before) for h in range(24)])
+    build.run_scheduled_day(ledger, inputs, day)
+    return ledger.read()
+
+
+def ledger_revision_history(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END) -> DataFrame:
+    """Every version of the daily figures over a sequence of daily runs, each of which sees only what has arrived."""
+    inputs = inputs_of(spark, tables_dir)
+    start, end = X.as_date(start), X.as_date(end)
+    build.validate_inputs(inputs, X.lookback(start)[0], end)
+    ledger = fresh_ledger(spark)
+    history = FigureHistory(spark, new_work_dir(spark, "figure-history"))
+    for day in X.date_span(start, end):
+        build.run_daily_restatement(ledger, inputs.known_on(day), day)
+        changed = X.lookback(day)
+        history.record(ledger.read_dates(*changed), day, *changed)
+    return history.read()
+
+
+def conformed_ledger(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END) -> DataFrame:
+    """The ledger of the span from sources brought to one vocabulary.
+
+    Country values without an ISO code are listed beside the ledger, in ``<ledger path>_unknown_countries``.
+    """
+    inputs = inputs_of(spark, tables_dir)
+    codes = conform.country_codes(spark)
+    ledger = fresh_ledger(spark)
+    conform.unknown_countries(inputs, codes).write.parquet(f"{ledger.path}_unknown_countries")
+    build.run_backfill(ledger, conform.conformed(inputs, codes), start, end)
+    return ledger.read()
+
+
+def ssp_external_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """External SSP revenue that in-house SSP events may already carry, per date, property and placement."""
+    inputs = inputs_of(spark, tables_dir)
+    return comparisons.ssp_external_overlap(inputs.ssp, inputs.events)
+
+
+def landing_page_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue of whole sessions by the page on which they began."""
+    inputs = inputs_of(spark, tables_dir)
+    return audience.landing_page_revenue(inputs.events, reconcile.actual_prices(inputs.actuals))
+
+
+def advertiser_reach_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many sessions saw each advertiser's ads how often."""
+    inputs = inputs_of(spark, tables_dir)
+    return audience.advertiser_reach_frequency(inputs.events, inputs.mapping)

@@ -134,3 +134,91 @@ REPORT_REPEATED_KEYS_SQL = "\nUNION ALL\n".join(
         ),
     ]
 )
+
+
+def _moment(hours: int, day: dt.date = RUN_DATE) -> str:
+    return f"TIMESTAMP '{dt.datetime.combine(day, dt.time()) + dt.timedelta(hours=hours)}'"
+
+
+def _rolled_by_run(hour: int) -> str:
+    """CTE ``hours_{hour}``: run_date's rows as the hourly runs up to ``hour`` roll them up."""
+    in_time = f"ingested < least(date_trunc('hour', ts) + INTERVAL 2 HOUR, {_moment(hour + 1)})"
+    rows = f"(SELECT * FROM graded WHERE date = DATE '{RUN_DATE}' AND ts < {_moment(hour + 1)} AND {in_time})"
+    return rollup_cte(f"hours_{hour}", rows)
+
+
+def _arrived(name: str, hour: int) -> str:
+    return f"{name} AS (SELECT * FROM graded WHERE ingested < {_moment(hour)})"
+
+
+def _hours_from(hour: int) -> str:
+    return f"(date = DATE '{RUN_DATE}' AND rounded_hour >= {hour})"
+
+
+# Partner revenue comes in runs 9 and 10, ad-server prices in 16 and 17; the second price run covers all rows of the first.
+SCHEDULED_LEDGER_DAY_SQL = (
+    "WITH "
+    + ",\n".join(
+        [
+            graded_events("graded", _dates_where(_START, RUN_DATE)),
+            *[_rolled_by_run(h) for h in (9, 10, 17, 23)],
+            *[_arrived(f"arrived_{h}", h) for h in (0, 10, 11, 18)],
+            rollup_cte("earlier", f"(SELECT * FROM arrived_0 WHERE date < DATE '{RUN_DATE}')"),
+            "before_9 AS (SELECT * FROM earlier UNION ALL SELECT * FROM hours_9)",
+            partner_ctes("p9_", "arrived_10", "before_9", _START, RUN_DATE),
+            update_cte("after_9", "before_9", ["p9_corr"]),
+            f"before_10 AS (SELECT * FROM after_9 WHERE NOT {_hours_from(9)} UNION ALL SELECT * FROM hours_10 WHERE {_hours_from(9)})",
+            partner_ctes("p10_", "arrived_11", "before_10", _START, RUN_DATE),
+            update_cte("after_10", "before_10", ["p10_corr"]),
+            f"before_17 AS (SELECT * FROM after_10 WHERE NOT {_hours_from(10)} UNION ALL SELECT * FROM hours_17 WHERE {_hours_from(10)})",
+            gam_ctes("g17_", "arrived_18", _START, RUN_DATE),
+            update_cte("after_17", "before_17", ["g17_corr"]),
+            daily_ctes(_START, RUN_DATE),
+        ]
+    )
+    + f"""
+SELECT * FROM after_17 WHERE NOT {_hours_from(17)} UNION ALL SELECT * FROM hours_23 WHERE {_hours_from(17)}
+UNION ALL SELECT * FROM ssp_rows UNION ALL SELECT * FROM synd_rows"""
+)
+
+SSP_EXTERNAL_OVERLAP_SQL = f"""
+WITH reported AS (
+    SELECT report_date AS date, publisher_id AS organization_id, placement_type AS placement,
+           sum(revenue_usd) FILTER (site_type IN ('external', 'ext_player')) AS external_revenue,
+           coalesce(sum(revenue_usd) FILTER (site_type IN ('own_site', 'own_player')), 0) AS own_revenue
+    FROM ssp_report GROUP BY 1, 2, 3
+),
+served AS (
+    SELECT {_UTC_DAY} AS date, organization_id, CASE media_type WHEN 'banner' THEN 'display' ELSE media_type END AS placement, sum(cpm) / 1000.0 AS event_revenue
+    FROM ad_events WHERE event = 'served' AND network = 'HouseSSP' GROUP BY 1, 2, 3
+)
+SELECT *, greatest(0, least(event_revenue - own_revenue, external_revenue))
+FROM reported JOIN served USING (date, organization_id, placement) WHERE external_revenue IS NOT NULL
+"""
+
+LANDING_PAGE_REVENUE_SQL = """
+WITH prices AS (
+    SELECT lower(session_id) AS sk, line_item_id AS lk, avg(cpm_usd) AS price FROM gam_data_transfer WHERE line_item_id IS NOT NULL GROUP BY 1, 2
+),
+priced AS (
+    SELECT e.*, regexp_extract(regexp_replace(url, '^[A-Za-z]+://', ''), '^[^?#]*') AS page, coalesce(price, cpm) AS paid,
+           nullif(sessionid, 'not-set') AS session
+    FROM ad_events e LEFT JOIN prices ON network = 'GAM' AND lower(sessionid) = sk AND line_item = lk
+),
+landings AS (
+    SELECT session, organization_id, page FROM priced WHERE session IS NOT NULL AND event = 'pageView' AND page IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY session ORDER BY timestamp, organization_id NULLS FIRST, page) = 1
+)
+SELECT l.organization_id, l.page, count(DISTINCT p.session), count(*) FILTER (event = 'pageView'), count(*) FILTER (event = 'served'), sum(paid) / 1000.0
+FROM priced p LEFT JOIN landings l ON p.session = l.session GROUP BY 1, 2
+"""
+
+ADVERTISER_REACH_FREQUENCY_SQL = """
+WITH per_session AS (
+    SELECT advertiser, sessionid, count(*) AS f FROM ad_events JOIN (SELECT DISTINCT * FROM line_items_mapping) ON line_item = line_item_id
+    WHERE event = 'served' AND sessionid <> 'not-set' GROUP BY 1, 2
+),
+levels AS (SELECT DISTINCT advertiser, f FROM per_session)
+SELECT l.advertiser, l.f, count(*) FILTER (s.f = l.f), count(*), CAST(sum(s.f - l.f) AS BIGINT)
+FROM levels l JOIN per_session s ON s.advertiser = l.advertiser AND s.f >= l.f GROUP BY 1, 2
+"""
