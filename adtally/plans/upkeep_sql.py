@@ -222,3 +222,42 @@ levels AS (SELECT DISTINCT advertiser, f FROM per_session)
 SELECT l.advertiser, l.f, count(*) FILTER (s.f = l.f), count(*), CAST(sum(s.f - l.f) AS BIGINT)
 FROM levels l JOIN per_session s ON s.advertiser = l.advertiser AND s.f >= l.f GROUP BY 1, 2
 """
+
+
+def _stored(cte: str) -> str:
+    """The CTE computed once, since later runs read it several times."""
+    return cte.replace(" AS (", " AS MATERIALIZED (")
+
+
+def ledger_revision_history_sql(start: dt.date = SPAN[0], end: dt.date = SPAN[1]) -> str:
+    """The runs of ``[start, end]`` one after the other, then a version wherever a figure differs from the run before."""
+    first = start - dt.timedelta(days=3)
+    ctes, figures, previous = [graded_events("graded", _dates_where(start, end)), daily_ctes(first, end)], [], None
+    for i in range((end - start).days + 1):
+        day = start + dt.timedelta(days=i)
+        since, before = day - dt.timedelta(days=3), day - dt.timedelta(days=1)
+        earlier = f"SELECT * FROM {previous} UNION ALL " if previous else ""
+        ctes += [
+            _stored(f"arrived{i} AS (SELECT * FROM graded WHERE ingested < {_moment(24, day)} AND date BETWEEN DATE '{since}' AND DATE '{day}')"),
+            rollup_cte(f"hours{i}", f"(SELECT * FROM arrived{i} WHERE date = DATE '{day}')"),
+            _stored(f"before{i} AS ({earlier}SELECT * FROM hours{i})"),
+            gam_ctes(f"g{i}_", f"arrived{i}", since, day, actuals_end=before),
+            partner_ctes(f"p{i}_", f"arrived{i}", f"before{i}", since, before),
+            _stored(update_cte(f"after{i}", f"before{i}", [f"g{i}_corr", f"p{i}_corr"])),
+        ]
+        previous = f"after{i}"
+        rows = " UNION ALL ".join([f"SELECT * FROM {previous}", *[f"SELECT * FROM {t} WHERE date < DATE '{day}'" for t in ("ssp_rows", "synd_rows")]])
+        figures.append(f"""SELECT date, organization_id, event, DATE '{day}' AS run, sum(revenue) AS revenue, CAST(sum(event_count) AS BIGINT) AS event_count
+FROM ({rows}) GROUP BY 1, 2, 3""")
+    return "WITH " + ",\n".join(ctes) + f""",
+figures AS ({" UNION ALL ".join(figures)}),
+compared AS (
+    SELECT *, lag(revenue) OVER runs AS old_revenue, lag(event_count) OVER runs AS old_count
+    FROM figures WINDOW runs AS (PARTITION BY date, organization_id, event ORDER BY run)
+)
+SELECT date, organization_id, event, run AS valid_from, lead(run) OVER (PARTITION BY date, organization_id, event ORDER BY run) AS valid_to, revenue, event_count
+FROM compared WHERE old_count IS DISTINCT FROM event_count OR abs(revenue - old_revenue) > 1e-9 * greatest(abs(revenue), abs(old_revenue))
+"""
+
+
+LEDGER_REVISION_HISTORY_SQL = ledger_revision_history_sql()
