@@ -1,6 +1,6 @@
-"""Learned estimates: actual ad-server prices, partner revenue before reports, revenue anomalies.
+"""Learned estimates: actual ad-server prices and revenue, partner revenue before reports, revenue anomalies.
 
-All three are fitted with grouped aggregates - medians and ratio estimators
+All are fitted with grouped aggregates - medians and ratio estimators
 per segment, drawn towards coarser segments where rows are few - so training is a couple of
 distributed aggregations and scoring a join against small model tables.
 """
@@ -190,3 +190,45 @@ def revenue_anomaly_flags(series: DataFrame, threshold: float = 4.0, min_spread:
     return scored.filter(F.abs(F.col("score")) > threshold).select(
         "organization_id", "hour_start", "revenue", "baseline", "spread", "score"
     )
+
+
+# --- ad-server revenue at the deadline -----------------------------------------------------
+
+
+def deadline_projection(
+    events: DataFrame, actuals: DataFrame, history_start: dt.date, start: dt.date, end: dt.date, deadline_hour: int = 10
+) -> DataFrame:
+    """Ad-server revenue per date of ``[start, end]`` and property, foretold at the next morning's deadline.
+
+    The estimate of the events known by then is raised by the median ratio of actual to estimated revenue
+    over all properties on the earlier dates since ``history_start``, weighted by events: a few very dear
+    impressions would sway a ratio of sums.  Each date's ratio uses the events known at its own deadline and
+    the prices of that date, so nothing later enters.  Without earlier dates the estimate stands.
+    """
+    known = F.date_trunc("day", "timestamp") + F.expr(f"INTERVAL {24 + int(deadline_hour)} HOURS")
+    day = X.event_date("timestamp").alias("date")
+    session = X.case_fold("sessionid").alias("_session")
+    within = X.in_timestamp_dates("timestamp", history_start, end)
+    per_key = events.filter(within & X.gam_events("network") & (F.col("ingested_at") < known)).groupBy(
+        day, "organization_id", session, "line_item"
+    ).agg(F.count(F.lit(1)).alias("_n"), F.sum("cpm").alias("_cpm"))
+    prices = actuals.filter(within).groupBy(day, X.case_fold("session_id").alias("_session"), F.col("line_item_id").alias("line_item")).agg(
+        F.sum("cpm_usd").alias("_price")
+    )
+    paid = F.coalesce(F.col("_n") * F.col("_price"), F.col("_cpm"))
+    daily = stage_table(
+        per_key.join(prices, ["date", "_session", "line_item"], "left").groupBy("date", "organization_id").agg(
+            F.sum("_n").alias("events"), X.cpm_to_revenue(F.sum("_cpm")).alias("estimated_revenue"), X.cpm_to_revenue(F.sum(paid)).alias("_paid")
+        ),
+        "daily-ratios",
+    )
+    later = F.explode(F.sequence(F.date_add("date", 1), F.lit(end))).alias("date")
+    ratios = (
+        daily.filter((F.col("estimated_revenue") > 0) & (F.col("date") < F.lit(end)))
+        .select(later, (F.col("_paid") / F.col("estimated_revenue")).alias("_ratio"), "events")
+        .groupBy("date").agg(F.percentile("_ratio", 0.5, F.col("events")).alias("_ratio"))
+    )
+    raised = F.col("estimated_revenue") * F.coalesce("_ratio", F.lit(1.0))
+    return daily.filter(X.in_dates("date", start, end)).join(ratios, "date", "left").select(
+        "date", "organization_id", "events", "estimated_revenue", F.greatest(raised, F.lit(0.0)).alias("projected_revenue")
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions import expressions as X
 from adtally.operators import conform, reconcile
-from adtally.plans import audience, build, comparisons, upkeep
+from adtally.plans import audience, build, comparisons, models, upkeep
 from adtally.plans.jobs import RUN_DATE, SPAN_END, SPAN_START, fresh_ledger, inputs_of
 from adtally.plans.revisions import FigureHistory
 from adtally.session import new_work_dir, use_utc
@@ -160,6 +160,12 @@ def conformed_ledger(spark: SparkSession, tables_dir: str, start=SPAN_START, end
     return ledger.read()
 
 
+def deadline_revenue_projection(spark: SparkSession, tables_dir: str, start=SPAN_START + dt.timedelta(days=7), end=SPAN_END) -> DataFrame:
+    """Each property's actual ad-server revenue, projected at the next morning's deadline, hours before its prices arrive."""
+    inputs = inputs_of(spark, tables_dir)
+    return models.deadline_projection(inputs.events, inputs.actuals, SPAN_START, X.as_date(start), X.as_date(end))
+
+
 def ssp_external_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """External SSP revenue that in-house SSP events may already carry, per date, property and placement."""
     inputs = inputs_of(spark, tables_dir)
