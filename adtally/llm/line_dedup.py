@@ -9,6 +9,9 @@ Units are normalised (ASCII lower case, single spaces) and hashed to 128 bits;
 equal digests are grouped over all documents.  The occurrence with the smallest
 (document id, offset) stays, whatever its partition; every other one is cut
 out, and its place in the original UTF-8 bytes is reported.  Line breaks stay.
+Units overlap, so a first occurrence may lose a sentence to a unit that came
+earlier still.  No sentence is lost: whatever is cut has an earlier place, and the
+earliest place of a sentence is never cut.
 
 A null text counts as empty.  A null id ranks first.  Rows that repeat both id
 and text are one document and are cut alike.

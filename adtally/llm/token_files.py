@@ -72,10 +72,12 @@ class Segment:
         return ((ones - np.arange(self.documents)) << self.low_bits) + low.reshape(self.documents, self.low_bits) @ weights
 
     def end(self, i: int) -> int:
-        """The boundary of document ``i``: select the i-th set bit from the nearest sample on."""
-        at, left = int(self.samples[i // SAMPLE]), i % SAMPLE
+        """The boundary of document ``i``: select the i-th set bit between the two samples around it."""
+        block, left = divmod(i, SAMPLE)
+        at = int(self.samples[block])
+        until = int(self.samples[block + 1]) if block + 1 < len(self.samples) else 8 * len(self.high)
         byte = at // 8
-        bits = np.unpackbits(self.high[byte : byte + (SAMPLE + self.size // (1 << self.low_bits)) // 8 + 2], bitorder="little")
+        bits = np.unpackbits(self.high[byte : until // 8 + 1], bitorder="little")
         one = byte * 8 + int(np.flatnonzero(bits[at % 8 :])[left]) + at % 8
         first = i * self.low_bits
         low = np.unpackbits(self.low[first // 8 : (first + self.low_bits) // 8 + 1], bitorder="little")[first % 8 :][: self.low_bits]

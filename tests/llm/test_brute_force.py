@@ -56,3 +56,21 @@ def test_each_unit_stays_where_it_came_first(spark):
         expected[i] = "\n".join(kept)
     found = line_dedup.remove_repeated_units(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {r.doc_id: r.text for r in found} == expected
+
+
+def test_no_sentence_is_lost_where_units_overlap(spark):
+    rng = random.Random(7)
+    sentences = ["Yes.", "No!", "So be it.", "It rains.", "Nobody came to see it.", "The bridge was closed for weeks.", "Why?"]
+    texts = ["\n".join(" ".join(rng.choices(sentences, k=rng.randint(1, 5))) for _ in range(rng.randint(1, 4))) for _ in range(80)]
+    found = line_dedup.remove_repeated_units(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+
+    def first_places(rows):
+        places = {}
+        for i, text in rows:
+            for s in re.findall(r"[^.!?\n]+[.!?]", text):
+                places.setdefault(s.strip(), i)
+        return places
+
+    kept = sorted((r.doc_id, r.text) for r in found)
+    assert first_places(kept) == first_places(enumerate(texts))
+    assert sum(len(t) for _, t in kept) < sum(map(len, texts)) / 2
