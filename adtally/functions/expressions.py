@@ -94,9 +94,13 @@ def pro_rata_share(amount: Column, weight: Column, total: Column) -> Column:
     return amount * F.try_divide(weight.cast("double"), total.cast("double"))
 
 
-def in_dates(c: str | Column, start: dt.date, end: dt.date) -> Column:
-    """Inclusive date range on a DATE column (pushed down to Parquet)."""
-    return _col(c).between(F.lit(start), F.lit(end))
+def in_dates(c: str | Column, start: dt.date | None, end: dt.date | None) -> Column:
+    """Inclusive date range on a DATE column (pushed down to Parquet); without ``start`` or ``end`` that side is open."""
+    if start is None and end is None:
+        return _col(c).isNotNull()
+    if start is None:
+        return _col(c) <= F.lit(end)
+    return _col(c) >= F.lit(start) if end is None else _col(c).between(F.lit(start), F.lit(end))
 
 
 def in_timestamp_dates(ts: str | Column, start: dt.date, end: dt.date) -> Column:

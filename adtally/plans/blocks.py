@@ -27,10 +27,6 @@ from adtally.sources.schemas import GRAIN, REQUIRED, SOURCES, SSP_EXTERNAL, SYND
 from adtally.sources.store import LedgerTable, PartitionedTable
 
 
-def _lookback():
-    return X.lookback(RUN_DATE)
-
-
 def _span(inputs: build.LedgerInputs, start=None, end=None) -> tuple[dt.date, dt.date]:
     """``start`` and ``end``; one that is None is the first or last date found in the dated tables."""
     if start is None or end is None:
@@ -122,62 +118,64 @@ def schema_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- ledger writes -------------------------------------------------------------------------
 
 
-def ledger_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ledger_append(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
     """Append the LOOKBACK's hourly, SSP and syndication rows to an empty ledger."""
     inputs = inputs_of(spark, tables_dir)
-    start, end = _lookback()
+    start, end = X.lookback(run_date)
     ledger = fresh_ledger(spark)
     for rows in (build.range_rows(inputs, start, end), build.ssp_rows(inputs, start, end), build.syndication_rows(inputs, start, end)):
         ledger.write(rows, "append")
     return ledger.read()
 
 
-def replace_hour_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+def replace_hour_window(spark: SparkSession, tables_dir: str, run_date=RUN_DATE, current_hour: int = CURRENT_HOUR) -> DataFrame:
     """A ledger holding run_date's daily rows and all its hours, after the two-hour refresh."""
     inputs = inputs_of(spark, tables_dir)
+    day = X.as_date(run_date)
     ledger = fresh_ledger(spark)
-    build.run_daily_loads(ledger, inputs, RUN_DATE)
-    ledger.replace_hours(build.range_rows(inputs, RUN_DATE, RUN_DATE), [(RUN_DATE, h) for h in range(24)])
-    build.run_hourly_rollup(ledger, inputs, RUN_DATE, CURRENT_HOUR)
+    build.run_daily_loads(ledger, inputs, day)
+    ledger.replace_hours(build.range_rows(inputs, day, day), [(day, h) for h in range(24)])
+    build.run_hourly_rollup(ledger, inputs, day, current_hour)
     return ledger.read()
 
 
-def _replace_daily(spark, tables_dir, kind) -> DataFrame:
+def _replace_daily(spark, tables_dir, run_date, kind) -> DataFrame:
     inputs = inputs_of(spark, tables_dir)
+    day = X.as_date(run_date)
     ledger = fresh_ledger(spark)
-    ledger.replace_hours(build.range_rows(inputs, RUN_DATE, RUN_DATE), [(RUN_DATE, h) for h in range(24)])
-    build.run_daily_loads(ledger, inputs, RUN_DATE, kinds=(kind,))
-    build.run_daily_loads(ledger, inputs, RUN_DATE, kinds=(kind,))  # a second load replaces, never adds
+    ledger.replace_hours(build.range_rows(inputs, day, day), [(day, h) for h in range(24)])
+    build.run_daily_loads(ledger, inputs, day, kinds=(kind,))
+    build.run_daily_loads(ledger, inputs, day, kinds=(kind,))  # a second load replaces, never adds
     return ledger.read()
 
 
-def replace_ssp_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+def replace_ssp_window(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
     """A ledger after loading the LOOKBACK's SSP rows twice: each row once, hourly rows untouched."""
-    return _replace_daily(spark, tables_dir, SSP_EXTERNAL)
+    return _replace_daily(spark, tables_dir, run_date, SSP_EXTERNAL)
 
 
-def replace_syndication_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+def replace_syndication_window(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
     """A ledger after loading the LOOKBACK's syndication rows twice."""
-    return _replace_daily(spark, tables_dir, SYNDICATION)
+    return _replace_daily(spark, tables_dir, run_date, SYNDICATION)
 
 
-def update_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+def update_revenue(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
     """Every hourly ledger row of the LOOKBACK after both revenue updates (all rows kept)."""
     inputs = inputs_of(spark, tables_dir)
-    start, end = _lookback()
+    start, end = X.lookback(run_date)
     return build.reconciled(inputs, build.span_hours(inputs, start, end), start, end, stage=build.stage_pairs)
 
 
 # --- filters and projections ---------------------------------------------------------------
 
 
-def hour_window_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    start, end = X.hour_window(RUN_DATE, CURRENT_HOUR)
+def hour_window_filter(spark: SparkSession, tables_dir: str, run_date=RUN_DATE, current_hour: int = CURRENT_HOUR) -> DataFrame:
+    start, end = X.hour_window(run_date, current_hour)
     return rollup.events_in_window(inputs_of(spark, tables_dir).events, start, end)
 
 
-def lookback_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    start, end = _lookback()
+def lookback_filter(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
+    start, end = X.lookback(run_date)
     return inputs_of(spark, tables_dir).events.filter(X.in_timestamp_dates("timestamp", start, end))
 
 
@@ -196,9 +194,8 @@ def external_inventory_filter(spark: SparkSession, tables_dir: str) -> DataFrame
 def ledger_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every SSP external and syndication row mapped onto ledger columns (all dates)."""
     inputs = inputs_of(spark, tables_dir)
-    lo, hi = X.as_date("1900-01-01"), X.as_date("2999-12-31")
-    ssp, _ = feeds.ssp_external_rows(inputs.ssp, lo, hi)
-    return ssp.unionByName(feeds.syndication_rows(inputs.syndication, lo, hi))
+    ssp, _ = feeds.ssp_external_rows(inputs.ssp, None, None)
+    return ssp.unionByName(feeds.syndication_rows(inputs.syndication, None, None))
 
 
 # --- joins ---------------------------------------------------------------------------------

@@ -227,13 +227,13 @@ def restatement_before_frame(inputs: LedgerInputs, run_date, opts: Options = DEF
 
 
 def refresh_hours(ledger: DataFrame, inputs: LedgerInputs, run_date, current_hour: int, opts: Options = DEFAULT) -> DataFrame:
-    """W2: the ledger with the refresh window's two hours rolled up again."""
+    """The ledger with the refresh window's two hours rolled up again."""
     rows = hourly_rows(inputs, run_date, current_hour, opts)
     return L.replace_hour_window(ledger, rows, rollup.window_slots(run_date, current_hour, opts.cross_midnight))
 
 
 def reload_daily(ledger: DataFrame, inputs: LedgerInputs, run_date, kinds=(SSP_EXTERNAL, SYNDICATION)) -> DataFrame:
-    """W3 and W4: the ledger with run_date's LOOKBACK daily rows loaded again."""
+    """The ledger with run_date's LOOKBACK daily rows loaded again."""
     start, end = X.lookback(run_date)
     dates = X.date_span(start, end)
     out = ledger

@@ -178,9 +178,9 @@ def ledger_backfill(
     return ledger.read()
 
 
-def backfill_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole-span backfilled ledger as a plan, for reports."""
-    return build.backfill_frame(inputs_of(spark, tables_dir), SPAN_START, SPAN_END)
+def backfill_ledger(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END) -> DataFrame:
+    """The backfilled ledger of the span as a plan, for reports."""
+    return build.backfill_frame(inputs_of(spark, tables_dir), start, end)
 
 
 def late_data_restatement(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
@@ -220,11 +220,11 @@ def rolling_restatement_backfill(spark: SparkSession, tables_dir: str, start=SPA
 
 
 def _ledger_report(fn):
-    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return fn(backfill_ledger(spark, tables_dir))
+    def job(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END) -> DataFrame:
+        return fn(backfill_ledger(spark, tables_dir, start, end))
 
     job.__name__ = fn.__name__
-    job.__doc__ = f"{fn.__doc__ or fn.__name__} Over the whole-span backfilled ledger."
+    job.__doc__ = f"{fn.__doc__ or fn.__name__} Over the backfilled ledger of the span."
     return job
 
 
@@ -240,23 +240,24 @@ grain_merge_conflicts = _ledger_report(reports.grain_merge_conflicts)
 ledger_row_count = _ledger_report(reports.row_counts)
 
 
-def hourly_revenue_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_revenue_series(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END) -> DataFrame:
     """Gap-free hourly revenue per property over the span, with running totals."""
     inputs = inputs_of(spark, tables_dir)
-    ledger = build.backfill_frame(inputs, SPAN_START, SPAN_END)
-    return reports.hourly_revenue_series(ledger, inputs.events, SPAN_START, SPAN_END)
+    start, end = X.as_date(start), X.as_date(end)
+    return reports.hourly_revenue_series(build.backfill_frame(inputs, start, end), inputs.events, start, end)
 
 
-def ledger_control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ledger_control_totals(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END) -> DataFrame:
     """Ledger totals per date and stream against the totals of their sources."""
     inputs = inputs_of(spark, tables_dir)
-    ledger = build.backfill_frame(inputs, SPAN_START, SPAN_END)
-    return reports.ledger_control_totals(ledger, inputs.events, inputs.ssp, inputs.syndication, SPAN_START, SPAN_END)
+    start, end = X.as_date(start), X.as_date(end)
+    ledger = build.backfill_frame(inputs, start, end)
+    return reports.ledger_control_totals(ledger, inputs.events, inputs.ssp, inputs.syndication, start, end)
 
 
-def ledger_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ledger_daily_rollup(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END) -> DataFrame:
     """Compact the backfilled ledger to daily grain and store it partitioned by date."""
-    daily = reports.ledger_daily_rollup(backfill_ledger(spark, tables_dir))
+    daily = reports.ledger_daily_rollup(backfill_ledger(spark, tables_dir, start, end))
     table = PartitionedTable(spark, new_work_dir(spark, "ledger-daily"), DAILY_LEDGER, ["date"], "daily")
     table.overwrite_partitions(daily)
     return table.read()
@@ -272,32 +273,28 @@ def restatement_diff(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) ->
     return reports.restatement_diff(before, after)
 
 
-def _span_hourly_and_corrections(spark, tables_dir):
-    inputs = inputs_of(spark, tables_dir)
-    hourly = build.span_hours(inputs, SPAN_START, SPAN_END)
-    return inputs, hourly
-
-
-def _span_gam_revenue(inputs: LedgerInputs) -> DataFrame:
+def _span_gam_revenue(inputs: LedgerInputs, start: dt.date, end: dt.date) -> DataFrame:
     """Ad-server revenue of the span by grain, staged: reports read it more than once."""
-    graded = build.scoped_events(inputs, SPAN_START, SPAN_END, mapping=True).filter(X.gam_events("network"))
-    prices = reconcile.actual_prices(inputs.actuals, SPAN_START, SPAN_END)
+    graded = build.scoped_events(inputs, start, end, mapping=True).filter(X.gam_events("network"))
+    prices = reconcile.actual_prices(inputs.actuals, start, end)
     return stage_table(reconcile.gam_revenue_by_grain(graded, prices), "gam-revenue")
 
 
-def unreconciled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def unreconciled_rows(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END) -> DataFrame:
     """Hourly rows of the backfilled ledger left at their estimate, with the reason."""
-    inputs, hourly = _span_hourly_and_corrections(spark, tables_dir)
-    gam = _span_gam_revenue(inputs)
-    partner = build.partner_corrections(inputs, hourly, SPAN_START, SPAN_END, stage=build.stage_pairs)
+    inputs, start, end = inputs_of(spark, tables_dir), X.as_date(start), X.as_date(end)
+    hourly = build.span_hours(inputs, start, end)
+    gam = _span_gam_revenue(inputs, start, end)
+    partner = build.partner_corrections(inputs, hourly, start, end, stage=build.stage_pairs)
     return reports.unreconciled_rows(hourly, gam, partner)
 
 
-def partner_allocation_conservation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def partner_allocation_conservation(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END) -> DataFrame:
     """How much of each summed partner report the backfill allocates to ledger rows."""
-    inputs, hourly = _span_hourly_and_corrections(spark, tables_dir)
-    payers = reconcile.payer_groups(build.scoped_events(inputs, SPAN_START, SPAN_END, mapping=False))
-    summed = reconcile.summed_reports(inputs.partner_reports, SPAN_START, SPAN_END)
+    inputs, start, end = inputs_of(spark, tables_dir), X.as_date(start), X.as_date(end)
+    hourly = build.span_hours(inputs, start, end)
+    payers = reconcile.payer_groups(build.scoped_events(inputs, start, end, mapping=False))
+    summed = reconcile.summed_reports(inputs.partner_reports, start, end)
     allocations = reconcile.partner_allocations(hourly, payers, summed, stage=build.stage_pairs)
     return reports.partner_allocation_conservation(hourly, allocations, summed)
 
@@ -434,7 +431,8 @@ GROUP BY date, event
 
 
 def parameterized_ledger_query(
-    spark: SparkSession, tables_dir: str, sql: str = DEFAULT_LEDGER_QUERY, params: dict | None = None, ledger_path: str | None = None
+    spark: SparkSession, tables_dir: str, sql: str = DEFAULT_LEDGER_QUERY, params: dict | None = None, ledger_path: str | None = None,
+    start=SPAN_START, end=SPAN_END,
 ) -> DataFrame:
     """Run caller SQL with named ``:markers`` over the ledger and the source tables (as views).
 
@@ -442,7 +440,7 @@ def parameterized_ledger_query(
     """
     inputs = inputs_of(spark, tables_dir)
     views = {
-        "ledger": LedgerTable(spark, ledger_path).read() if ledger_path else build.backfill_frame(inputs, SPAN_START, SPAN_END),
+        "ledger": LedgerTable(spark, ledger_path).read() if ledger_path else build.backfill_frame(inputs, start, end),
         "ad_events": inputs.events,
         "line_items_mapping": inputs.mapping,
         "gam_data_transfer": inputs.actuals,
@@ -450,7 +448,7 @@ def parameterized_ledger_query(
         "demand_partner_reports": inputs.partner_reports,
         "syndication_revenue": inputs.syndication,
     }
-    return run_query(spark, views, sql, params if params is not None else {"start": SPAN_START, "end": SPAN_END})
+    return run_query(spark, views, sql, params if params is not None else {"start": X.as_date(start), "end": X.as_date(end)})
 
 
 def run_query(spark: SparkSession, views: dict[str, DataFrame], sql: str, params: dict) -> DataFrame:
@@ -544,16 +542,17 @@ def partner_revenue_nowcast(spark: SparkSession, tables_dir: str, train_before=H
     return models.partner_revenue_nowcast(src.events, src.partner_reports, X.as_date(train_before))
 
 
-def revenue_anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+def revenue_anomaly_flags(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END) -> DataFrame:
     """Property-hours of the backfilled ledger whose revenue departs sharply from the usual level."""
-    return models.revenue_anomaly_flags(stage_table(hourly_revenue_series(spark, tables_dir), "revenue-series"))
+    return models.revenue_anomaly_flags(stage_table(hourly_revenue_series(spark, tables_dir, start, end), "revenue-series"))
 
 
-def ledger_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ledger_freshness(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END) -> DataFrame:
     """Per date of the backfilled span: revenue at estimate versus backed by actual or reported figures."""
-    inputs, hourly = _span_hourly_and_corrections(spark, tables_dir)
-    gam = _span_gam_revenue(inputs)
-    partner = build.partner_corrections(inputs, hourly, SPAN_START, SPAN_END, stage=build.stage_pairs)
-    daily = build.ssp_rows(inputs, SPAN_START, SPAN_END).unionByName(build.syndication_rows(inputs, SPAN_START, SPAN_END))
+    inputs, start, end = inputs_of(spark, tables_dir), X.as_date(start), X.as_date(end)
+    hourly = build.span_hours(inputs, start, end)
+    gam = _span_gam_revenue(inputs, start, end)
+    partner = build.partner_corrections(inputs, hourly, start, end, stage=build.stage_pairs)
+    daily = build.ssp_rows(inputs, start, end).unionByName(build.syndication_rows(inputs, start, end))
     reconciled = reconcile.update_revenue(hourly, gam.select(*GRAIN_COLUMNS, "revenue").unionByName(partner))
     return reports.ledger_freshness(reconciled, daily, gam, partner)

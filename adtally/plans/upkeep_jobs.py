@@ -17,6 +17,7 @@ from adtally.plans import audience, build, comparisons, models, upkeep
 from adtally.plans.jobs import RUN_DATE, SPAN_END, SPAN_START, fresh_ledger, inputs_of
 from adtally.plans.revisions import FigureHistory
 from adtally.session import new_work_dir, use_utc
+from adtally.sources import ingest
 from adtally.sources.scan import Sources
 
 
@@ -70,21 +71,13 @@ def actual_revenue_upkeep(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     src = Sources(spark, tables_dir)
     revenue = upkeep.ActualRevenue(spark, new_work_dir(spark, "actual-revenue"))
-    for day in delivery_days(src.events, src.actuals):
-        events = src.events.filter(X.in_timestamp_dates("ingested_at", day, day))
-        prices = src.actuals.filter(X.in_timestamp_dates("timestamp", day - dt.timedelta(days=1), day - dt.timedelta(days=1)))
-        revenue.deliver(day, events, prices, src.mapping)
+    events = ingest.split_deliveries(src.events, X.event_date("ingested_at"))
+    prices = ingest.split_deliveries(src.actuals, F.date_add(X.event_date("timestamp"), 1))
+    for day in ingest.delivery_dates(events, prices):
+        revenue.deliver(day, ingest.one_delivery(events, day), ingest.one_delivery(prices, day), src.mapping)
     return revenue.read()
 
 
-def delivery_days(events: DataFrame, actuals: DataFrame) -> list[dt.date]:
-    """The dates on which events or prices are delivered."""
-    days = events.select(X.event_date("ingested_at").alias("day")).unionByName(
-        actuals.select(F.date_add(X.event_date("timestamp"), 1).alias("day"))
-    )
-    return sorted(r["day"] for r in days.distinct().collect())
-
-
 def rolling_session_reach(spark: SparkSession, tables_dir: str, days: int = 7, start=SPAN_START, end=SPAN_END) -> DataFrame:
     """Distinct sessions per property over the ``days`` up to each date, from stored daily sketches."""
     use_utc(spark)

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings for large runs; shuffle partitions are best sized so each holds
 # about the advisory size (total shuffle bytes / 256 MB), and adaptive
@@ -60,15 +61,17 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{root}/adtally/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def stage_table(df: DataFrame, label: str) -> DataFrame:
+def stage_table(df: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
 
     Used where one intermediate result feeds several consumers: the plan
     runs once, later stages read the written table, and the lineage is cut
-    (a lost executor recomputes nothing upstream).
+    (a lost executor recomputes nothing upstream).  With ``partition_by``, a reader
+    that filters on this column reads only the rows it asks for.
     """
     spark = df.sparkSession
     folder = f"{checkpoint_root(spark)}/adtally-staging/{label}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(folder)
+    writer = df.hint("rebalance", F.col(partition_by)).write.partitionBy(partition_by) if partition_by else df.write
+    writer.mode("errorifexists").parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 

@@ -12,6 +12,7 @@ partitioned by event date and delivery date: late rows add to an earlier day.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adtally.functions import expressions as X
+from adtally.session import stage_table
 from adtally.sources import validate
 from adtally.sources.scan import read_source, source_path
 from adtally.sources.schemas import REQUIRED, SOURCES
@@ -110,11 +112,26 @@ def ingest(raw: DataFrame, name: str, tables: SourceTables) -> None:
         table.overwrite_partitions(rows, owned=(last, deliveries))
 
 
+def split_deliveries(rows: DataFrame, delivered: Column) -> DataFrame:
+    """``rows`` staged by delivery date: one pass over the input, however many deliveries it holds."""
+    return stage_table(rows.withColumn(DELIVERY_DATE, delivered), "deliveries", DELIVERY_DATE)
+
+
+def delivery_dates(*deliveries: DataFrame) -> list[dt.date]:
+    """The dates on which one of the split inputs brings something, in order."""
+    return sorted({r[0] for split in deliveries for r in split.select(DELIVERY_DATE).distinct().collect()})
+
+
+def one_delivery(deliveries: DataFrame, date: dt.date) -> DataFrame:
+    """What a split input brings on ``date``."""
+    return deliveries.filter(F.col(DELIVERY_DATE) == F.lit(date)).drop(DELIVERY_DATE)
+
+
 def deliver_in_turn(raw: DataFrame, tables: SourceTables) -> None:
     """Ingest ``raw`` one delivery after the other, in date order."""
-    day = X.event_date(INGEST[tables.name].delivered)
-    for date in sorted(r[0] for r in raw.select(day).distinct().collect()):
-        ingest(raw.filter(day == F.lit(date)), tables.name, tables)
+    deliveries = split_deliveries(raw, X.event_date(INGEST[tables.name].delivered))
+    for date in delivery_dates(deliveries):
+        ingest(one_delivery(deliveries, date), tables.name, tables)
 
 
 def ingest_file(spark: SparkSession, tables_dir: str, name: str, out_path: str) -> SourceTables:
