@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from adtally.functions import expressions as X
 from adtally.operators import feeds, reconcile, rollup
 from adtally.operators import ledger as L
-from adtally.session import stage_table
+from adtally.session import removed_staging, stage_table
 from adtally.sources import validate
 from adtally.sources.schemas import DAILY_EVENTS, GRAIN, REQUIRED, SSP_EXTERNAL, SSP_REPORT, SYNDICATION
 from adtally.sources.store import LedgerTable, PartitionedTable, hour_slot
@@ -346,6 +346,7 @@ def run_daily_loads(ledger: LedgerTable, inputs: LedgerInputs, run_date, kinds=(
     ledger.replace_slots(L.revenue_stream_union(*rows), [(d, k) for d in dates for k in kinds])
 
 
+@removed_staging()
 def run_reconciliation(
     ledger: LedgerTable, inputs: LedgerInputs, start, end, opts: Options = DEFAULT, actuals_range=None, kinds=RECONCILIATIONS
 ) -> None:
@@ -355,6 +356,7 @@ def run_reconciliation(
     ledger.rewrite(reconciled(inputs, hourly, start, end, opts, actuals_range, kinds, stage_pairs))
 
 
+@removed_staging()
 def run_ledger_build(
     ledger: LedgerTable,
     inputs: LedgerInputs,
@@ -374,6 +376,7 @@ def run_ledger_build(
     apply_to_dates(ledger, dates, lambda cur: build_transition(cur, inputs, run_date, current_hour, opts, stage_pairs, steps))
 
 
+@removed_staging()
 def run_restatement(ledger: LedgerTable, inputs: LedgerInputs, run_date, opts: Options = DEFAULT, validated: bool = False) -> None:
     """Restate run_date's LOOKBACK after late reports and actuals land."""
     start, end = X.lookback(run_date)
@@ -412,13 +415,14 @@ def run_backfill(
     for batch in batches:
         b_start, b_end = batch[0], batch[-1]
         quarantine_ssp(ledger, inputs, b_start, b_end)
-        hourly = span_hours(inputs, b_start, b_end, opts)
-        rows = (
-            reconciled(inputs, hourly, b_start, b_end, opts, actuals_range=(start, end), stage=stage_pairs)
-            .unionByName(ssp_rows(inputs, b_start, b_end))
-            .unionByName(syndication_rows(inputs, b_start, b_end))
-        )
-        ledger.replace_slots(rows, _slot_scope(batch))
+        with removed_staging():
+            hourly = span_hours(inputs, b_start, b_end, opts)
+            rows = (
+                reconciled(inputs, hourly, b_start, b_end, opts, actuals_range=(start, end), stage=stage_pairs)
+                .unionByName(ssp_rows(inputs, b_start, b_end))
+                .unionByName(syndication_rows(inputs, b_start, b_end))
+            )
+            ledger.replace_slots(rows, _slot_scope(batch))
         if progress is not None:
             progress.mark(batch)
 
@@ -456,6 +460,7 @@ def run_scheduled_day(ledger: LedgerTable, inputs: LedgerInputs, run_date, opts:
         run_scheduled_hour(ledger, inputs.arrived_before(X.utc_instant(d, h + 1)), d, h, opts=opts, validated=True)
 
 
+@removed_staging()
 def run_daily_restatement(ledger: LedgerTable, inputs: LedgerInputs, run_date, opts: Options = DEFAULT) -> None:
     """run_date's 24 hours rolled up, then its LOOKBACK restated; the inputs have been validated."""
     d = X.as_date(run_date)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adtally.functions import expressions as X
-from adtally.session import stage_table
+from adtally.session import removed_staging, stage_table
 from adtally.sources.schemas import LEDGER
 from adtally.sources.store import PartitionedTable
 
@@ -41,6 +41,7 @@ class FigureHistory:
     def __init__(self, spark: SparkSession, path: str):
         self.table = PartitionedTable(spark, path, VERSIONS, ["valid_from"], "figure_versions")
 
+    @removed_staging()
     def record(self, ledger: DataFrame, run_date: dt.date, start: dt.date, end: dt.date) -> None:
         """Add a version for each figure of ``[start, end]`` that is new or differs after run_date's run.
 

@@ -19,7 +19,7 @@ from adtally.operators import ledger as L
 from adtally.operators import reconcile, rollup
 from adtally.plans import build
 from adtally.plans.build import LedgerInputs, Options
-from adtally.session import stage_table
+from adtally.session import removed_staging, stage_table
 from adtally.sources import validate
 from adtally.sources.schemas import GRAIN, LEDGER, LEDGER_COLUMNS
 from adtally.sources.store import LedgerTable, PartitionedTable, hour_slot
@@ -60,6 +60,7 @@ def slots_that_differ(before: DataFrame, after: DataFrame) -> Slots:
     return sorted((r["date"], r["rounded_hour"]) for r in sums.filter("n <> 0 OR c <> 0").collect())
 
 
+@removed_staging()
 def run_late_events(ledger: LedgerTable, inputs: LedgerInputs, run_date, opts: Options = build.DEFAULT) -> Slots:
     """Roll up again the hours of run_date's LOOKBACK that gained events, then reconcile; returns those hours.
 
@@ -84,6 +85,7 @@ def run_late_events(ledger: LedgerTable, inputs: LedgerInputs, run_date, opts: O
 # --- corrected advertisers -----------------------------------------------------------------
 
 
+@removed_staging()
 def run_reattribution(ledger: LedgerTable, mapping: DataFrame) -> None:
     """Give stored rows the advertiser that ``mapping`` names for their line item; raw events are not needed.
 
@@ -197,6 +199,7 @@ class SessionReach:
     def __init__(self, spark: SparkSession, path: str):
         self.table = PartitionedTable(spark, path, REACH, ["date"], "session_reach")
 
+    @removed_staging()
     def add(self, events: DataFrame) -> None:
         """Merge events into the sketches of their dates; events that are already in change nothing."""
         new = stage_table(

@@ -16,7 +16,7 @@ from adtally.operators import conform, reconcile
 from adtally.plans import audience, build, comparisons, models, upkeep
 from adtally.plans.jobs import RUN_DATE, SPAN_END, SPAN_START, fresh_ledger, inputs_of
 from adtally.plans.revisions import FigureHistory
-from adtally.session import new_work_dir, use_utc
+from adtally.session import new_work_dir, removed_staging, use_utc
 from adtally.sources import ingest
 from adtally.sources.scan import Sources
 
@@ -71,10 +71,11 @@ def actual_revenue_upkeep(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     src = Sources(spark, tables_dir)
     revenue = upkeep.ActualRevenue(spark, new_work_dir(spark, "actual-revenue"))
-    events = ingest.split_deliveries(src.events, X.event_date("ingested_at"))
-    prices = ingest.split_deliveries(src.actuals, F.date_add(X.event_date("timestamp"), 1))
-    for day in ingest.delivery_dates(events, prices):
-        revenue.deliver(day, ingest.one_delivery(events, day), ingest.one_delivery(prices, day), src.mapping)
+    with removed_staging():
+        events = ingest.split_deliveries(src.events, X.event_date("ingested_at"))
+        prices = ingest.split_deliveries(src.actuals, F.date_add(X.event_date("timestamp"), 1))
+        for day in ingest.delivery_dates(events, prices):
+            revenue.deliver(day, ingest.one_delivery(events, day), ingest.one_delivery(prices, day), src.mapping)
     return revenue.read()
 
 

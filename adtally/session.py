@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +64,10 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{root}/adtally/{label}-{uuid.uuid4().hex[:12]}"
 
 
+# The tables staged so far in the innermost removed_staging() block, each with its session.
+_staged: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("staged", default=None)
+
+
 def stage_table(df: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
 
@@ -73,5 +80,25 @@ def stage_table(df: DataFrame, label: str, partition_by: str | None = None) -> D
     folder = f"{checkpoint_root(spark)}/adtally-staging/{label}-{uuid.uuid4().hex}"
     writer = df.hint("rebalance", F.col(partition_by)).write.partitionBy(partition_by) if partition_by else df.write
     writer.mode("errorifexists").parquet(folder)
+    if (staged := _staged.get()) is not None:
+        staged.append((spark, folder))
     return spark.read.schema(df.schema).parquet(folder)
 
+
+@contextmanager
+def removed_staging() -> Iterator[None]:
+    """Remove the tables that :func:`stage_table` wrote within the block (or decorated function) once it ends.
+
+    For runs that have stored their result by then.  Nothing else is touched: what
+    jobs stage for a result that is still to be read stays in the checkpoint folder.
+    """
+    made: list[tuple[SparkSession, str]] = []
+    outer = _staged.set(made)
+    try:
+        yield
+    finally:
+        _staged.reset(outer)
+        for spark, folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adtally.functions import expressions as X
-from adtally.session import stage_table
+from adtally.session import removed_staging, stage_table
 from adtally.sources import validate
 from adtally.sources.scan import read_source, source_path
 from adtally.sources.schemas import REQUIRED, SOURCES
@@ -127,6 +127,7 @@ def one_delivery(deliveries: DataFrame, date: dt.date) -> DataFrame:
     return deliveries.filter(F.col(DELIVERY_DATE) == F.lit(date)).drop(DELIVERY_DATE)
 
 
+@removed_staging()
 def deliver_in_turn(raw: DataFrame, tables: SourceTables) -> None:
     """Ingest ``raw`` one delivery after the other, in date order."""
     deliveries = split_deliveries(raw, X.event_date(INGEST[tables.name].delivered))
