@@ -100,8 +100,9 @@ def near_pairs(prints: DataFrame) -> DataFrame:
     third = F.lit(False)
     for i in range(SEGMENTS):
         third = third | ((F.col("a.start") == i) & (_distance(a, b, [i, i + 1, i + 2]) <= 2))
+    # Each fingerprint has many more keys than Spark's size estimate counts, so neither side may be broadcast.
     return (
-        keys(False).alias("a")
+        keys(False).hint("merge").alias("a")
         .join(keys(True).alias("b"), (F.col("a.start") == F.col("b.start")) & (F.col("a.chain") == F.col("b.chain")) & (a < b))
         .filter(third)
         .filter(_distance(a, b) <= MAX_BITS)

@@ -170,6 +170,13 @@ def test_near_pairs_find_every_close_pair(spark):
     assert {tuple(r) for r in found} == expected
 
 
+def test_join_keys_of_fingerprints_are_never_broadcast(spark, capsys):
+    # Few fingerprints by Spark's estimate, but dozens of keys for each.
+    simhash.near_pairs(spark.range(10).select(F.col("id").alias("fingerprint")).localCheckpoint()).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_probabilities_add_up(docs):
     train = [b"the cat sat on the mat", b"the dog sat on the log"]
     pairs, _ = ppm.pair_keys(train)
