@@ -19,20 +19,15 @@ def landing_page_revenue(events: DataFrame, prices: DataFrame) -> DataFrame:
     Rows without a session, and sessions without a page view, count under NULL.  Events are summed
     per session, page and impression key before the prices join, so the no-consent session stays small.
     """
-    gam = X.gam_events("network")
     viewed = F.when((F.col("event") == "pageView") & F.col("url").isNotNull(), F.col("timestamp"))
-    per_key = events.groupBy(
-        "sessionid", "organization_id", page_of().alias("page"),
-        F.when(gam, X.case_fold("sessionid")).alias("_session"), F.when(gam, F.col("line_item")).alias("_line_item"),
-    ).agg(
+    sums = [
         F.count_if(F.col("event") == "pageView").alias("page_views"), F.count_if(F.col("event") == "served").alias("served"),
-        F.count(F.lit(1)).alias("_n"), F.sum("cpm").alias("_cpm"), F.min(viewed).alias("_viewed"),
-    )
-    same = (per_key["_session"] == prices[reconcile.SESSION_KEY]) & (per_key["_line_item"] == prices[reconcile.LINE_ITEM_KEY])
+        F.min(viewed).alias("_viewed"),
+    ]
+    groups = [F.col("sessionid"), F.col("organization_id"), page_of().alias("page")]
     identified = F.col("sessionid") != NO_CONSENT
-    priced = per_key.join(prices, same, "left").select(
-        F.when(identified, F.col("sessionid")).alias("session"), "page_views", "served",
-        F.coalesce(F.col("_n") * F.col("price_mean"), F.col("_cpm")).alias("price"),
+    priced = reconcile.sums_at_mean_prices(events, prices, groups, sums).select(
+        F.when(identified, F.col("sessionid")).alias("session"), "page_views", "served", "price",
         F.when(identified & F.col("_viewed").isNotNull(), F.struct("_viewed", "organization_id", "page")).alias("view"),
     )
     totals = [F.sum(c).alias(c) for c in ("page_views", "served", "price")]
