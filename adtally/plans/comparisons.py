@@ -86,18 +86,10 @@ def page_daily_revenue(events: DataFrame, prices: DataFrame) -> DataFrame:
 
     Events are summed per page and impression key before they meet the prices, so a common session is combined first.
     """
-    gam = X.gam_events("network")
-    per_key = events.groupBy(
-        X.event_date("timestamp").alias("date"), "organization_id", page_of().alias("page"),
-        F.when(gam, X.case_fold("sessionid")).alias("_session"), F.when(gam, F.col("line_item")).alias("_line_item"),
-    ).agg(
-        F.count_if(F.col("event") == "pageView").alias("page_views"), F.count_if(F.col("event") == "served").alias("served"),
-        F.count(F.lit(1)).alias("_n"), F.sum("cpm").alias("_cpm"),
-    )
-    same = (per_key["_session"] == prices[reconcile.SESSION_KEY]) & (per_key["_line_item"] == prices[reconcile.LINE_ITEM_KEY])
-    price = F.coalesce(F.col("_n") * F.col("price_mean"), F.col("_cpm"))
-    return per_key.join(prices, same, "left").groupBy("date", "organization_id", "page").agg(
-        F.sum("page_views").alias("page_views"), F.sum("served").alias("served"), X.cpm_to_revenue(F.sum(price)).alias("revenue")
+    groups = [X.event_date("timestamp").alias("date"), F.col("organization_id"), page_of().alias("page")]
+    counts = [F.count_if(F.col("event") == "pageView").alias("page_views"), F.count_if(F.col("event") == "served").alias("served")]
+    return reconcile.sums_at_mean_prices(events, prices, groups, counts).groupBy("date", "organization_id", "page").agg(
+        F.sum("page_views").alias("page_views"), F.sum("served").alias("served"), X.cpm_to_revenue(F.sum("price")).alias("revenue")
     )
 
 

@@ -3,11 +3,11 @@
 import pytest
 
 from adtally.operators import reconcile
-from adtally.plans import audience
+from adtally.plans import audience, comparisons
 
 from frames import actual, event, inputs, ts
 
-REPORTS = [audience.landing_page_revenue]
+REPORTS = [audience.landing_page_revenue, comparisons.page_daily_revenue]
 
 
 @pytest.mark.parametrize("report", REPORTS)
