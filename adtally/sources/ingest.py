@@ -128,10 +128,10 @@ def one_delivery(deliveries: DataFrame, date: dt.date) -> DataFrame:
 
 
 @removed_staging()
-def deliver_in_turn(raw: DataFrame, tables: SourceTables) -> None:
-    """Ingest ``raw`` one delivery after the other, in date order."""
+def deliver_in_turn(raw: DataFrame, tables: SourceTables, times: int = 1) -> None:
+    """Ingest ``raw`` one delivery after the other, in date order, and all of them ``times`` times."""
     deliveries = split_deliveries(raw, X.event_date(INGEST[tables.name].delivered))
-    for date in delivery_dates(deliveries):
+    for date in delivery_dates(deliveries) * times:
         ingest(one_delivery(deliveries, date), tables.name, tables)
 
 

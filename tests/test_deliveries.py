@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from adtally.sources import ingest as loading
 from adtally.sources.ingest import SourceTables, ingest, ingest_file
 from adtally.sources.schemas import AD_EVENTS
 
@@ -37,6 +38,17 @@ def test_deliveries_keep_each_other_and_replace_themselves(spark):
     assert tables.table.read().filter(F.col("url") == "late").first()["cpm"] == 0.0
 
 
+def test_repeated_deliveries_are_split_once_and_stored_once(spark, monkeypatch):
+    tables = SourceTables(spark, "ad_events", tempfile.mkdtemp(prefix="deliveries-"))
+    rows = _events(spark, [(at(4), at(4), "a", 1.0), (at(4), at(5), "late", 2.0), (at(5), at(5), "bad", None)])
+    taken, split = [], loading.split_deliveries
+    monkeypatch.setattr(loading, "ingest", lambda raw, *to: (taken.append(raw.count()), ingest(raw, *to)))
+    monkeypatch.setattr(loading, "split_deliveries", lambda *args: (taken.append("split"), split(*args))[1])
+    loading.deliver_in_turn(rows, tables, times=2)
+    assert taken == ["split", 1, 2, 1, 2]
+    assert sorted(r.url for r in tables.table.read().collect()) == ["a", "late"] and tables.quarantine.read().count() == 1
+
+
 def test_measures_that_a_file_lacks_are_zero(spark):
     folder = tempfile.mkdtemp(prefix="partial-")
     report = spark.createDataFrame([(dt.date(2026, 5, 4), "pub", "display", 3)], "report_date date, publisher_id string, placement_type string, impressions bigint")
