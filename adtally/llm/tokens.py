@@ -9,6 +9,7 @@ cache; the ids equal those of encoding the whole text at once.
 from __future__ import annotations
 
 import os
+import string
 import struct
 
 import numpy as np
@@ -24,6 +25,10 @@ _SPELLING = {b: chr(b) for b in _VISIBLE} | {
     b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in set(_VISIBLE))
 }
 
+_PUNCTUATION = string.punctuation.encode()
+_TEXTS = 8  # split at a time, so that their words stay in the processor's cache
+_PACK = [struct.Struct(f"<{n}I").pack for n in range(16)]
+
 _ENCODERS: dict[str, WordEncoder] = {}
 
 
@@ -42,35 +47,34 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.ids: dict[bytes, bytes] = {}
 
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode words that the cache lacks, in one call.
+    def _learn(self, words: set[bytes]) -> None:
+        """Encode words that the cache lacks.
 
-        Words come split at white space, which the vocabulary drops; a final
-        full stop or comma after an ASCII letter is a token run of its own,
-        so only the stem is encoded afresh.
+        Words come split at white space, which the vocabulary drops; ASCII
+        punctuation behind a Latin-1 letter or a digit is a token run of its
+        own, so only the stem is encoded afresh.
         """
-        tails = {}
-        stems = {}
+        known, tails, fresh = self.ids, {}, []
+        stems = set()
         for w in words:
-            if len(w) > 1 and w[-1] in b".," and (65 <= w[-2] <= 90 or 97 <= w[-2] <= 122):
-                tails[w] = (w[:-1], w[-1:])
-                stems[w[:-1]] = stems[w[-1:]] = None
+            stem = w.rstrip(_PUNCTUATION)
+            if stem and len(stem) < len(w) and (stem[-1:].isalnum() or (last := stem.decode()[-1]).isalpha() and last < "\u0100"):
+                tails[w] = stem, w[len(stem) :]
+                stems.update(tails[w])
             else:
-                stems[w] = None
-        model, fresh = self.tokenizer.model, []
-        for w in stems:
-            if w in self.ids:
-                continue
-            text = w.decode()
-            if text.isalpha() and max(text) < "\u0100":
-                # One run of Latin-1 letters: normalising only lower-cases it, so the BPE can start at once.
-                spelled = text.lower()
-                if not w.isascii():
-                    spelled = "".join([_SPELLING[b] for b in spelled.encode()])
-                ids = [t.id for t in model.tokenize(spelled)]
-                self.ids[w] = struct.pack(f"<{len(ids)}I", *ids)
+                stems.add(w)
+        model = self.tokenizer.model
+        for w in stems.difference(known):
+            # One run of Latin-1 letters: normalising only lower-cases it, so the BPE can start at once.
+            if w.isalpha():
+                spelled = w.lower().decode()
+            elif not w.isascii() and (text := w.decode()).isalpha() and max(text) < "\u0100":
+                spelled = "".join([_SPELLING[b] for b in text.lower().encode()])
             else:
                 fresh.append(w)
+                continue
+            ids = [t.id for t in model.tokenize(spelled)]
+            known[w] = _PACK[len(ids)](*ids) if len(ids) < len(_PACK) else struct.pack(f"<{len(ids)}I", *ids)
         for at in range(0, len(fresh), 4096):
             part = fresh[at : at + 4096]
             coded = self.tokenizer.encode([w.decode() for w in part], is_pretokenized=True, add_special_tokens=False)
@@ -79,21 +83,22 @@ class WordEncoder:
             ends = (4 * np.searchsorted(owner, np.arange(len(part)), side="right")).tolist()
             start = 0
             for w, end in zip(part, ends):
-                self.ids[w] = flat[start:end]
+                known[w] = flat[start:end]
                 start = end
         for w, (stem, tail) in tails.items():
-            self.ids[w] = self.ids[stem] + self.ids[tail]
+            known[w] = known[stem] + known[tail]
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """The ids of each text as bytes, without an end id; a null text has none."""
         if len(self.ids) > CACHE_WORDS:
             self.ids.clear()
-        split = [(t or b"").split() for t in texts]
-        known = self.ids
-        fresh = {w for words in split for w in words if w not in known}
-        if fresh:
-            self._learn(list(fresh))
-        return [b"".join([known[w] for w in words]) for words in split]
+        out: list[bytes] = []
+        for at in range(0, len(texts), _TEXTS):
+            split = [(t or b"").split() for t in texts[at : at + _TEXTS]]
+            if fresh := set().union(*split).difference(self.ids):
+                self._learn(fresh)
+            out += [b"".join(map(self.ids.__getitem__, words)) for words in split]
+        return out
 
 
 def encoder(path: str) -> WordEncoder:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from adtally.llm import (
     exact_dedup, line_dedup, mixing, packing, ppm, quality, queries, simhash, suffix_dedup, token_files, url_filter,
 )
-from adtally.llm.tokens import tokenizer_path
+from adtally.llm.tokens import WordEncoder, tokenizer_path
 
 SCHEMA = "doc_id bigint, text string, source string, digest string, copy string, removed string"
 needs_vocabulary = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
@@ -246,6 +246,18 @@ def test_url_rules(spark):
     assert rows[6] == rows[7] == ("", "", None, "allow")
 
 
+@needs_vocabulary
+def test_words_encode_like_whole_texts():
+    from tokenizers import Tokenizer
+
+    # Made-up words with punctuation, digits, accents and combining marks at their ends.
+    text = "stem stem. stem,*** It's (a) don't. x2!! 3... Größe### é́!! e\u0301?? 漢字。 漢字.. --- a.b.c; 'll ll'' i\u0307.. İ! \u0301!"
+    coder, whole = WordEncoder(tokenizer_path()), Tokenizer.from_file(tokenizer_path())
+    texts = [text, "", *text.split()] * 2
+    ids = [np.frombuffer(ids, "<u4").tolist() for ids in coder.encode([t.encode() for t in texts])]
+    assert ids == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 @needs_vocabulary
 def test_packing_and_token_files_agree_with_the_tokenizer(spark, docs, texts):
     from tokenizers import Tokenizer
