@@ -24,6 +24,7 @@ of their text.
 """
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,7 @@ LABEL = 96  # bytes of the strings whose smallest hash labels a window
 HEAD = 8  # bytes of a suffix that travel as they are
 WIDTH = HEAD + 8  # with the digest that stands for all SPAN bytes
 PIECE = 1 << 20  # longer texts are hashed piece by piece
+WINDOW, RUN, SEARCHED = range(3)  # what a block is told: a repeated window, a repeated run, a run to look for repeated windows in
 SAMPLE_EVERY = 64  # runs of windows per beginning that the ranges are cut by
 MAX_RANGES = 1 << 16
 _SPREAD = SPAN - LABEL + 1
@@ -81,7 +83,7 @@ class Piece:
         self.data, self.windows = data, len(data) - SPAN + 1
         self.sums = np.zeros(len(data) + 1, dtype="u8")
         np.cumsum((data.astype("u8") + np.uint64(1)) * powers[: len(data)], out=self.sums[1:])
-        short = hashes = _mix((self.sums[LABEL:] - self.sums[:-LABEL]) * inverses[: len(data) - LABEL + 1])
+        self.hashes = short = _mix((self.sums[LABEL:] - self.sums[:-LABEL]) * inverses[: len(data) - LABEL + 1])
         width = 1
         while 2 * width <= _SPREAD:
             short = np.minimum(short[:-width], short[width:])
@@ -94,11 +96,19 @@ class Piece:
         size = self.count + SPAN - 1
         text = (self.sums[self.first + size] - self.sums[self.first]) * inverses[self.first]
         self.runs = _mix(text + size.astype("u8") * _INVERSE).view("i8")
-        # A run may hold equal windows itself, if its first window and its last have the label in different places.
+
+    @cached_property
+    def again(self) -> np.ndarray:
+        """Which runs may hold equal windows themselves: those whose first window and last have the label in different places."""
         near, last = np.arange(_SPREAD), self.first + self.count - 1
-        left = self.first + hashes[self.first[:, None] + near].argmin(axis=1)
-        right = last + _SPREAD - 1 - hashes[last[:, None] + near[::-1]].argmin(axis=1)
-        self.again = left != right
+        left = self.first + self.hashes[self.first[:, None] + near].argmin(axis=1)
+        right = last + _SPREAD - 1 - self.hashes[last[:, None] + near[::-1]].argmin(axis=1)
+        return left != right
+
+    def places(self, runs: np.ndarray) -> np.ndarray:
+        """The places of all windows in the runs with the given numbers, which ascend."""
+        first, count = self.first[runs], self.count[runs]
+        return np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
 
     def heads(self, at: np.ndarray) -> np.ndarray:
         """The first HEAD bytes of the windows at the given places, as numbers that sort alike."""
@@ -269,8 +279,7 @@ def _send_runs(texts: pa.Table, suspects: pa.Table, cuts: np.ndarray) -> Iterato
         for _, piece in pieces(text):
             at = np.flatnonzero(_among(piece.runs, wanted))
             if len(at):
-                places = np.repeat(piece.first[at] - np.cumsum(piece.count[at]) + piece.count[at], piece.count[at])
-                places = places + np.arange(len(places))
+                places = piece.places(at)
                 heads.append(piece.heads(places))
                 digests.append(piece.digests(places).view("u8"))
     if not heads:
@@ -309,19 +318,19 @@ def _merge_bucket(group: pa.Table) -> pa.Table:
     keys = [np.frombuffer(b"".join(f), ">i8").astype(np.int64) for f in found]
     return pa.table({
         "block": pa.array(np.repeat([r["block"] for r in rows], [len(k) for k in keys]).astype(np.int32)),
-        "key": np.concatenate(keys), "whole": np.zeros(sum(map(len, keys)), dtype=bool),
+        "key": np.concatenate(keys), "kind": np.full(sum(map(len, keys)), WINDOW, dtype=np.int32),
     })
 
 
-def repeated_spans(text: bytes, runs: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    """Rows (start, end) of the maximal repeated stretches, given repeated runs and windows (both ascending)."""
+def repeated_spans(text: bytes, runs: np.ndarray, searched: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """Rows (start, end) of the maximal repeated stretches, given repeated runs, runs to search and repeated windows (all ascending)."""
     covered = np.zeros(len(text) + 1, dtype=np.int32)
     for at, piece in pieces(text):
-        whole = _among(piece.runs, runs)
-        hit = np.repeat(whole, piece.count)
-        open_places = np.flatnonzero(~hit)
-        if len(windows) and len(open_places):
-            hit[open_places] = _among(piece.digests(open_places), windows)
+        hit = np.repeat(_among(piece.runs, runs), piece.count)
+        partly = np.flatnonzero(_among(piece.runs, searched)) if len(windows) else ()
+        if len(partly):
+            places = piece.places(partly)
+            hit[places] |= _among(piece.digests(places), windows)
         starts = np.flatnonzero(hit) + at
         covered[starts] += 1
         covered[starts + SPAN] -= 1
@@ -331,11 +340,11 @@ def repeated_spans(text: bytes, runs: np.ndarray, windows: np.ndarray) -> np.nda
 
 
 def _cut(texts: pa.Table, answers: pa.Table) -> pa.Table:
-    keys, whole = answers["key"].to_numpy(), answers["whole"].to_numpy()
-    runs, windows = np.unique(keys[whole]), np.unique(keys[~whole])
+    keys, kinds = answers["key"].to_numpy(), answers["kind"].to_numpy()
+    runs, searched, windows = (np.unique(keys[kinds == kind]) for kind in (RUN, SEARCHED, WINDOW))
     removed, kept = [], []
     for text in texts["t"].to_pylist():
-        spans = repeated_spans(text, runs, windows) if len(keys) and len(text) >= SPAN else np.zeros((0, 2), np.int64)
+        spans = repeated_spans(text, runs, searched, windows) if len(keys) and len(text) >= SPAN else np.zeros((0, 2), np.int64)
         removed.append([{"start": a, "end": b} for a, b in spans.tolist()])
         edges = [0, *spans.ravel().tolist(), len(text)]
         kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
@@ -366,8 +375,10 @@ def remove_repeated_spans(docs: DataFrame, text: str = "text", doc_id: str = "do
     sent = rows.groupBy("block").cogroup(suspects.filter("sorted").groupBy("block")).applyInArrow(
         send, "bucket int, block int, shared binary, rest binary, twice binary"
     )
-    windows = sent.groupBy("bucket").applyInArrow(_merge_bucket, "block int, key bigint, whole boolean")
-    runs = suspects.filter("repeated").select("block", F.col("run").alias("key"), F.lit(True).alias("whole"))
+    windows = sent.groupBy("bucket").applyInArrow(_merge_bucket, "block int, key bigint, kind int")
+    # A run that occurs once was sorted by its own block, so only there can single windows be repeated.
+    kind = F.when(F.col("repeated"), RUN).otherwise(SEARCHED)
+    runs = suspects.filter("repeated or sorted").select("block", F.col("run").alias("key"), kind.alias("kind"))
     return rows.groupBy("block").cogroup(windows.unionByName(runs).groupBy("block")).applyInArrow(
         _cut, "doc_id bigint, n_bytes bigint, removed array<struct<start:bigint,end:bigint>>, kept binary"
     )

@@ -99,6 +99,17 @@ def test_repeated_spans_match_brute_force(docs, texts):
     assert all(r.n_bytes - sum(s.end - s.start for s in r.removed) == len(r.kept) for r in rows)
 
 
+def test_repeated_windows_are_looked_for_in_the_named_runs_only():
+    text = _prose(random.Random(8), 300).encode()
+    (_, piece), = suffix_dedup.pieces(text)
+    windows, none = np.sort(piece.digests(np.arange(piece.windows))), np.array([], dtype="i8")
+    middle = len(piece.runs) // 2
+    start = int(piece.first[middle])
+    found = suffix_dedup.repeated_spans(text, none, piece.runs[middle : middle + 1], windows)
+    assert found.tolist() == [[start, start + int(piece.count[middle]) + suffix_dedup.SPAN - 1]]
+    assert not len(suffix_dedup.repeated_spans(text, none, none, windows))
+
+
 def test_ranges_follow_the_global_order():
     rng = np.random.default_rng(6)
     heads = rng.choice(np.array([0, 5, 1 << 62, (1 << 63) + 9, (1 << 64) - 1], dtype="u8"), 2000, p=[0.1, 0.6, 0.1, 0.1, 0.1])
