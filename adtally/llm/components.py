@@ -4,7 +4,8 @@ Each round links every node to the smallest of its neighbours, first upwards
 (larger neighbours) and then downwards, until only stars around the smallest
 node of each component are left.  Rounds grow with the logarithm of the longest
 path.  Each round is staged as a table in the shared checkpoint folder, so a
-lost executor repeats one round at most.
+lost executor repeats one round at most.  Tables of nodes grow with the graph and
+are always joined by shuffles, never through the driver.
 """
 
 from __future__ import annotations
@@ -20,14 +21,14 @@ def _contract(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
     least = both.groupBy("high").agg(F.least(F.min("low"), F.col("high")).alias("least"))
     up = (
-        both.join(least, "high")
+        both.join(least.hint("merge"), "high")
         .filter("low > high")
         .select(F.col("low").alias("high"), F.col("least").alias("low"))
         .distinct()
     )
     up = stage_table(up, "stars")
     least = up.groupBy("high").agg(F.min("low").alias("least"))
-    down = up.join(least, "high").select(F.explode(F.array("high", "low")).alias("high"), F.col("least").alias("low"))
+    down = up.join(least.hint("merge"), "high").select(F.explode(F.array("high", "low")).alias("high"), F.col("least").alias("low"))
     return down.filter("high > low").distinct()
 
 

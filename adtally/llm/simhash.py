@@ -10,7 +10,8 @@ at most 3k/4 bits together, for every k: none in the first, one in the first
 two, two in the first three.  The join key is therefore a whole segment plus
 the next one with at most one bit turned, 32 bits in all; the longer chain is
 checked before the full distance.  Fingerprints are made distinct first, so
-copies never meet each other in the join.
+copies never meet each other in the join.  All joins are sort-merge joins, since
+both sides grow with the documents and a broadcast would pass through the driver.
 
 Null and empty texts have fingerprint zero, which is linked like any other.
 A null id ranks last.  Repeated rows share their group.
@@ -27,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.llm.components import component_roots
-from adtally.llm.frames import free_name, utf8
+from adtally.llm.frames import free_name, parts_by_size, utf8
 from adtally.session import stage_table
 
 SHINGLE_WORDS = 3
@@ -62,7 +63,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, text: str
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = [fingerprint(t, shingle_words) for t in batch.column(2).to_pylist()]
+            prints = [fingerprint(t, shingle_words) for part in parts_by_size(batch, "t") for t in part["t"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(prints, pa.int64())], ["doc_id", "text_hash", "fingerprint"]
             )
@@ -100,7 +101,6 @@ def near_pairs(prints: DataFrame) -> DataFrame:
     third = F.lit(False)
     for i in range(SEGMENTS):
         third = third | ((F.col("a.start") == i) & (_distance(a, b, [i, i + 1, i + 2]) <= 2))
-    # Each fingerprint has many more keys than Spark's size estimate counts, so neither side may be broadcast.
     return (
         keys(False).hint("merge").alias("a")
         .join(keys(True).alias("b"), (F.col("a.start") == F.col("b.start")) & (F.col("a.chain") == F.col("b.chain")) & (a < b))
@@ -116,7 +116,7 @@ def near_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, text: str =
     # Each fingerprint gives 72 join keys; dealing them out first spreads that work over all tasks.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     roots = component_roots(near_pairs(prints.select("fingerprint").distinct().repartition(tasks)))
-    linked = prints.join(roots, prints["fingerprint"] == roots["node"], "left")
+    linked = prints.join(roots.hint("merge"), prints["fingerprint"] == roots["node"], "left")
     return linked.select("doc_id", "text_hash", "fingerprint", F.coalesce("root", "fingerprint").alias("root"))
 
 
@@ -124,7 +124,7 @@ def near_duplicate_report(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, t
     """Per document: doc_id, fingerprint (16 hex digits) and component_id, the smallest id of its group."""
     groups = stage_table(near_groups(docs, shingle_words, text, doc_id), "near-groups")
     least = groups.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return groups.join(least, "root").select(
+    return groups.join(least.hint("merge"), "root").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
@@ -141,7 +141,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, te
     )
     copies = free_name(docs, "n_rows")
     kept = docs.alias("d").join(
-        first.alias("k"),
+        first.hint("merge").alias("k"),
         F.col(f"d.{doc_id}").eqNullSafe(F.col("k.kept_id")) & (F.xxhash64(F.coalesce(F.col(f"d.{text}"), F.lit("")).cast("binary")) == F.col("k.kept_hash")),
     ).select("d.*", F.col("k.n_rows").alias(copies))
     once, again = kept.filter(F.col(copies) == 1), kept.filter(F.col(copies) > 1)

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adtally.llm import (
-    exact_dedup, line_dedup, mixing, packing, ppm, quality, queries, simhash, suffix_dedup, token_files, url_filter,
+    components, exact_dedup, line_dedup, mixing, packing, ppm, quality, queries, simhash, suffix_dedup, token_files, url_filter,
 )
 from adtally.llm.tokens import WordEncoder, tokenizer_path
 
@@ -188,6 +188,14 @@ def test_join_keys_of_fingerprints_are_never_broadcast(spark, capsys):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_tables_of_documents_are_never_broadcast(docs, capsys):
+    edges = docs.select((F.col("doc_id") + 1).alias("high"), F.col("doc_id").alias("low"))
+    for joined in (components._contract(edges), simhash.near_duplicate_report(docs), simhash.drop_near_duplicates(docs)):
+        joined.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_probabilities_add_up(docs):
     train = [b"the cat sat on the mat", b"the dog sat on the log"]
     pairs, _ = ppm.pair_keys(train)
