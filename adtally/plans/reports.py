@@ -324,13 +324,12 @@ def unreconciled_rows(hourly: DataFrame, gam_by_grain: DataFrame, partner_correc
 def partner_allocation_conservation(hourly: DataFrame, allocations: DataFrame, reports_summed: DataFrame) -> DataFrame:
     """Per summed report key: revenue reported, revenue allocated, rows updated and their ratio."""
     key_cols = ["report_date", "partner_name", "property_code", "geo"]
-    keyed = reconcile.grain_key(allocations, "_c_")
-    best = keyed.groupBy(*[f"_c_{c}" for c in GRAIN]).agg(
+    names = [f"_c_{c}" for c in ("hash", *GRAIN)]
+    best = allocations.groupBy(*[part.alias(name) for part, name in zip(reconcile.match_key(), names)]).agg(
         F.max_by(F.struct(*key_cols), F.col("revenue")).alias("_key"), F.max("revenue").alias("_revenue")
     )
-    rows = reconcile.grain_key(hourly, "_k_")
-    cond = [rows[f"_k_{c}"] == best[f"_c_{c}"] for c in GRAIN]
-    assigned = rows.join(best, cond, "inner").select(
+    cond = [part == F.col(name) for part, name in zip(reconcile.match_key(), names)]
+    assigned = hourly.filter(reconcile.partner_paid()).join(best, cond).select(
         *[F.col(f"_key.{c}").alias(c) for c in key_cols], F.col("_revenue").alias("revenue")
     )
     per_key = assigned.groupBy(*key_cols).agg(
