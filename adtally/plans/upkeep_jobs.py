@@ -131,13 +131,16 @@ def ledger_revision_history(spark: SparkSession, tables_dir: str, start=SPAN_STA
     """Every version of the daily figures over a sequence of daily runs, each of which sees only what has arrived."""
     inputs = inputs_of(spark, tables_dir)
     start, end = X.as_date(start), X.as_date(end)
-    build.validate_inputs(inputs, X.lookback(start)[0], end)
+    first = X.lookback(start)[0]
+    build.validate_inputs(inputs, first, end)
     ledger = fresh_ledger(spark)
     history = FigureHistory(spark, new_work_dir(spark, "figure-history"))
-    for day in X.date_span(start, end):
-        build.run_daily_restatement(ledger, inputs.known_on(day), day)
-        changed = X.lookback(day)
-        history.record(ledger.read_dates(*changed), day, *changed)
+    with removed_staging():
+        inputs = build.for_repeated_runs(inputs, first, end, "day")
+        for day in X.date_span(start, end):
+            build.run_daily_restatement(ledger, inputs.known_on(day), day)
+            changed = X.lookback(day)
+            history.record(ledger.read_dates(*changed), day, *changed)
     return history.read()
 
 
